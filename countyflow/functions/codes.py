@@ -5,6 +5,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,7 +79,6 @@ def norm_name(c) -> Column:
 def _make_nfc_udf():
     # Spark has no built-in Unicode normaliser, so NFC runs in an Arrow-batched pandas
     # function; it is a per-value helper and keeps no state.
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("string")
