@@ -17,7 +17,7 @@ from .codes import _col
 def round_exact(c, digits: int) -> Column:
     """A double rounded to ``digits`` places by its exact value, halves to even."""
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.format_number(_col(c), pattern).cast("double")
+    return F.call_function("format_number", _col(c), F.lit(pattern)).cast("double")
 
 
 def prevalence(cases, pop, digits: int = 6) -> Column:
@@ -29,7 +29,7 @@ def prevalence(cases, pop, digits: int = 6) -> Column:
 
 def prevalence_label(prev) -> Column:
     """The prevalence rounded to one decimal, written with one decimal, then ' (-)'."""
-    return F.concat(F.format_number(_col(prev), "0.0"), F.lit(presets.PREVALENCE_LABEL_SUFFIX))
+    return F.concat(F.call_function("format_number", _col(prev), F.lit("0.0")), F.lit(presets.PREVALENCE_LABEL_SUFFIX))
 
 
 def prevalence_category(prev, bounds=presets.CATEGORY_BOUNDS, labels=presets.CATEGORY_LABELS) -> Column:
