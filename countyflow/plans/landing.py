@@ -266,17 +266,29 @@ def _newest_table_page(fetch_log: DataFrame, source: str) -> DataFrame:
     """Cells of the newest accepted page of a source that holds a wikitable."""
     pages = one_copy(_page_texts(fetch_log, (source,)))
     cells = html_tables.html_cells(pages)
-    with_table = pages.join(cells.select("fetch_id").distinct(), "fetch_id", "left_semi")
-    newest = with_table.agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    dated = cells.select("fetch_id").distinct().join(pages.select("fetch_id", "fetched_at"), "fetch_id")
+    newest = dated.agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
     return cells.join(newest, "fetch_id", "left_semi")
 
 
-def _checked_mapping(headers: DataFrame, mapping: dict[str, str]) -> None:
-    """Fail, listing the headers found, when an expected header is missing."""
-    found = [r["header"] for r in headers.select("header").distinct().collect()]
-    missing = [h for h in mapping if h not in found]
-    if found and missing:
-        raise KeyError(f"headers {missing} not found; available headers: {sorted(found)}")
+def require_headers(rows: DataFrame, headers: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """``rows``, failing the job when a page lacks an expected header.
+
+    The failure is a union branch whose filter raises, inside the job, an error listing
+    the headers the page has; it runs whether or not the page has body rows, and nothing
+    is collected to the driver.
+    """
+    found = headers.groupBy("fetch_id").agg(F.array_sort(F.collect_set("header")).alias("_found"))
+    expected = F.array(*[F.lit(h) for h in mapping])
+    missing = F.array_except(expected, F.col("_found"))
+    message = F.concat(
+        F.lit("expected headers "), F.to_json(missing), F.lit(" not found; available headers: "), F.to_json(F.col("_found"))
+    )
+    # the raise sits in the filter, so column pruning downstream cannot drop it
+    failing = found.where(F.when(F.size(missing) > 0, F.raise_error(message)).otherwise(F.lit(False))).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
+    )
+    return rows.unionByName(failing)
 
 
 def to_count(c) -> F.Column:
@@ -293,10 +305,10 @@ def ingest_state_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_population_from_log(fetch_log: DataFrame) -> DataFrame:
     """State population rows of the newest state population page in ``fetch_log``."""
-    cells = _newest_table_page(fetch_log, presets.SOURCE_STATE_POPULATION).cache()
+    cells = _newest_table_page(fetch_log, presets.SOURCE_STATE_POPULATION)
     headers = html_tables.flattened_headers(cells)
-    _checked_mapping(headers, presets.STATE_POPULATION_HEADERS)
     rows = html_tables.pivot_columns(html_tables.body_rows(cells), headers, presets.STATE_POPULATION_HEADERS)
+    rows = require_headers(rows, headers, presets.STATE_POPULATION_HEADERS)
     return rows.select(
         "row_no",
         "region",
@@ -313,7 +325,7 @@ def ingest_peer_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_population_from_log(fetch_log: DataFrame) -> DataFrame:
     """Peer population rows of the newest peer population page in ``fetch_log``."""
-    cells = _newest_table_page(fetch_log, presets.SOURCE_PEER_POPULATION).cache()
+    cells = _newest_table_page(fetch_log, presets.SOURCE_PEER_POPULATION)
     top = cells.where("is_header").groupBy("fetch_id").agg(F.min("row_idx").alias("_top"))
     headers = (
         cells.where("is_header")
@@ -321,8 +333,8 @@ def peer_population_from_log(fetch_log: DataFrame) -> DataFrame:
         .where(F.col("row_idx") == F.col("_top"))
         .select("fetch_id", "col_idx", F.col("text").alias("header"))
     )
-    _checked_mapping(headers, presets.PEER_POPULATION_HEADERS)
     rows = html_tables.pivot_columns(html_tables.body_rows(cells), headers, presets.PEER_POPULATION_HEADERS)
+    rows = require_headers(rows, headers, presets.PEER_POPULATION_HEADERS)
     return rows.select("row_no", "position", "territorial_unit", "pop_2030", "percent")
 
 

@@ -214,3 +214,17 @@ def test_county_upsert_rerun_changes_nothing(spark, tiny_dir, tmp_path):
 def test_landing_jobs_run(spark, data_dir, job):
     df = getattr(landing, job)(spark, data_dir)
     df.collect()
+
+
+def test_missing_header_fails_listing_available(spark, tmp_path):
+    import datetime as dt
+
+    # a made-up state page whose table lacks the expected population columns
+    html = '<table class="wikitable"><tr><th>Region or district</th><th>Other</th></tr><tr><td>A</td><td>1</td></tr></table>'
+    log = spark.createDataFrame(
+        [(1, "state_population_page", "u", 200, dt.datetime(2031, 1, 1), "text/html", html.encode())],
+        "fetch_id long, source string, url string, status int, fetched_at timestamp, content_type string, body binary",
+    )
+    with pytest.raises(Exception) as err:
+        landing.state_population_from_log(log).collect()
+    assert "available headers" in str(err.value) and "Other" in str(err.value)
