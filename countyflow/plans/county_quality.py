@@ -43,36 +43,52 @@ def validate_county_docs(spark: SparkSession, data_dir: str, out_root: str | Non
     return read_collection(spark, root, "county_quarantine").select("_id", "issues")
 
 
-def history_versions(docs: DataFrame) -> DataFrame:
+def history_versions(docs: DataFrame, block_us: int = 86_400_000_000) -> DataFrame:
     """Versions of each (code5, survey_year) record with validity intervals.
 
     Documents are ordered by storing time, then id; one starts a new version when its
     tracked values differ (NULL equal to NULL) from the previous document's.
+
+    A county-year can hold a large share of all documents, so no step orders a whole
+    key in one task: documents are cut into blocks of ``block_us`` of storing time;
+    each block's first document takes its predecessor from a small per-block table,
+    version numbers are a per-block running count plus the counts of earlier blocks,
+    and each version's end is found by joining version v with version v + 1.
     """
-    m = with_measures(docs).where(F.col("code5").isNotNull() & F.col("survey_year").isNotNull())
     key = ["code5", "survey_year"]
-    w = Window.partitionBy(*key).orderBy("ingested_at", "_id")
-    same = None
-    for c in TRACKED:
-        t = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = t if same is None else same & t
-    started = F.when(F.lag("_id").over(w).isNull() | ~same, 1).otherwise(0)
-    flagged = m.select(*key, *TRACKED, "ingested_at", "_id", started.alias("_start"))
-    numbered = flagged.withColumn(
-        "version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    m = with_measures(docs).where(F.col("code5").isNotNull() & F.col("survey_year").isNotNull())
+    m = m.select(*key, *TRACKED, "ingested_at", "_id", F.floor(F.unix_micros("ingested_at") / F.lit(block_us)).alias("_b"))
+    order = F.struct("ingested_at", "_id")
+    values = F.struct(*TRACKED)
+    blocks = m.groupBy(*key, "_b").agg(F.max_by(values, order).alias("_last"))
+    bw = Window.partitionBy(*key).orderBy("_b")
+    carry = blocks.select(*key, "_b", F.lag("_last").over(bw).alias("_carry"))
+    w = Window.partitionBy(*key, "_b").orderBy("ingested_at", "_id")
+    prev = F.coalesce(F.lag(values).over(w), F.col("_carry"))
+    first_overall = F.lag("_id").over(w).isNull() & F.col("_carry").isNull()
+    flagged = m.join(carry, [*key, "_b"]).select(
+        *key, *TRACKED, "ingested_at", "_id", "_b",
+        F.when(first_overall | ~values.eqNullSafe(prev), 1).otherwise(0).alias("_start"),
+    )
+    local = flagged.withColumn(
+        "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    starts = flagged.groupBy(*key, "_b").agg(F.sum("_start").alias("_n"))
+    before = starts.select(
+        *key, "_b", F.coalesce(F.sum("_n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base")
+    )
+    numbered = local.join(before, [*key, "_b"]).withColumn("version", (F.col("_base") + F.col("_local")).cast("int"))
     versions = numbered.groupBy(*key, "version").agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in TRACKED],
+        F.min_by(values, order).alias("_v"),
         F.min("ingested_at").alias("valid_from"),
         F.count("*").alias("docs"),
     )
-    # every document of a version carries the same tracked values, so any row's values do
-    v = Window.partitionBy(*key).orderBy("version")
-    out = versions.withColumn("valid_to", F.lead("valid_from").over(v))
+    nxt = versions.select(*key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    out = versions.join(nxt, [*key, "version"], "left")
     return out.select(
         *key,
         "version",
-        *TRACKED,
+        *[F.col(f"_v.{c}").alias(c) for c in TRACKED],
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

@@ -28,3 +28,12 @@ CASES = [
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, data_dir, job, query):
     assert_same_rows(job(spark, data_dir), data_dir, query)
+
+
+def test_history_versions_do_not_depend_on_block_size(spark, data_dir):
+    import os
+
+    docs = spark.read.parquet(os.path.join(data_dir, "county_docs.parquet"))
+    whole = sorted(map(tuple, county_quality.history_versions(docs, block_us=10**15).collect()))
+    for block in (3_600_000_000, 86_400_000_000 * 7):
+        assert sorted(map(tuple, county_quality.history_versions(docs, block_us=block).collect())) == whole
