@@ -107,3 +107,8 @@ def compared_name(c) -> Column:
     """
     s = F.upper(collapse_spaces(strip_footnotes(_col(c))))
     return F.when(s != "", s)
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))

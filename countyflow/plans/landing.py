@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..functions.codes import strip_footnotes
+from ..functions.codes import strip_footnotes, utc_date
 from ..sources import county_api, fips_listing, html_tables
 from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads
 from ..tables import read_table
@@ -37,7 +37,7 @@ def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = log.select(
         "fetch_id",
         "source",
-        F.to_date("fetched_at").alias("day"),
+        utc_date("fetched_at").alias("day"),
         "url",
         "status",
         ok.alias("ok"),

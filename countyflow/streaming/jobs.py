@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.codes import utc_date
 from ..operators.enrich import latest_lookup, state_dimension
 from ..session import new_run_dir
 from ..sources.collections import read_collection
@@ -86,7 +87,7 @@ def daily_category_counts(stream: DataFrame, out_root: str) -> None:
         F.coalesce(F.sum("cases_asd"), F.lit(0)).cast("bigint").alias("cases_total"),
         F.coalesce(F.sum("pop"), F.lit(0)).cast("bigint").alias("pop_total"),
     )
-    rows = agg.select(F.to_date(F.col("w.start")).alias("day"), "map_category", "messages", "cases_total", "pop_total")
+    rows = agg.select(utc_date(F.col("w.start")).alias("day"), "map_category", "messages", "cases_total", "pop_total")
     _run_upsert(rows, out_root, "daily", ["day", "map_category"])
 
 
@@ -149,7 +150,7 @@ def state_daily_prevalence(stream: DataFrame, codes: DataFrame, out_root: str) -
         F.coalesce(F.sum(F.when(both, F.col("cases_asd"))), F.lit(0)).cast("bigint").alias("cases_total"),
         F.coalesce(F.sum(F.when(both, F.col("pop"))), F.lit(0)).cast("bigint").alias("pop_total"),
     )
-    rows = agg.select(F.to_date(F.col("w.start")).alias("day"), "state_name", "messages", "cases_total", "pop_total")
+    rows = agg.select(utc_date(F.col("w.start")).alias("day"), "state_name", "messages", "cases_total", "pop_total")
     _run_upsert(rows, out_root, "state_daily", ["day", "state_name"])
 
 
