@@ -37,3 +37,17 @@ def test_history_versions_do_not_depend_on_block_size(spark, data_dir):
     whole = sorted(map(tuple, county_quality.history_versions(docs, block_us=10**15).collect()))
     for block in (3_600_000_000, 86_400_000_000 * 7):
         assert sorted(map(tuple, county_quality.history_versions(docs, block_us=block).collect())) == whole
+
+
+def test_merge_history_equals_full_rebuild(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    docs = spark.read.parquet(os.path.join(data_dir, "county_docs.parquet"))
+    median = docs.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    early = docs.where(F.unix_micros("ingested_at") <= median)
+    late = docs.where(F.unix_micros("ingested_at") > median)
+    merged = county_quality.merge_history(county_quality.history_versions(early), late)
+    full = county_quality.history_versions(docs)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))

@@ -253,3 +253,15 @@ def test_retry_flags_split_by_chunks_match_unsplit(spark, tiny_dir):
     a = {r.offset: r._retry for r in streams.retry_flags(log, 600_000_000).collect()}
     b = {r.offset: r._retry for r in streams.retry_flags(log, 600_000_000, chunk_us=900_000_000).collect()}
     assert a == b
+
+
+def test_published_messages_decode_to_accepted_rows(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from countyflow.sources.messages import accepted_messages
+
+    out = messages.publish_county_messages(spark, data_dir, str(tmp_path / "pub"))
+    framed = out.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), "value")
+    back = Counter(tuple(r)[4:] for r in accepted_messages(framed).collect())
+    assert back == Counter(f for _, f in _accepted(data_dir))
