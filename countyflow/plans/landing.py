@@ -10,6 +10,7 @@ from .. import presets
 from ..functions.codes import strip_footnotes, utc_date
 from ..sources import county_api, fips_listing, html_tables
 from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads
+from ..session import shared_dir
 from ..tables import read_table
 
 
@@ -268,7 +269,11 @@ def _newest_table_page(fetch_log: DataFrame, source: str) -> DataFrame:
     cells = html_tables.html_cells(pages)
     dated = cells.select("fetch_id").distinct().join(pages.select("fetch_id", "fetched_at"), "fetch_id")
     newest = dated.agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    return cells.join(newest, "fetch_id", "left_semi")
+    chosen = cells.join(newest, "fetch_id", "left_semi")
+    # the page's cells feed headers, body rows and checks; parse once and keep them in
+    # the shared checkpoint folder rather than re-running the parser in every branch
+    shared_dir(fetch_log.sparkSession)
+    return chosen.checkpoint(eager=True)
 
 
 def require_headers(rows: DataFrame, headers: DataFrame, mapping: dict[str, str]) -> DataFrame:
