@@ -3,7 +3,7 @@ and the HTML population pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
@@ -11,6 +11,7 @@ from ..functions.codes import strip_footnotes, utc_date
 from ..sources import county_api, fips_listing, html_tables
 from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads
 from ..session import shared_dir
+from ..operators.ordering import time_block, with_previous, with_running_count
 from ..tables import read_table
 
 
@@ -69,20 +70,12 @@ def unchanged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("body", 256).alias("_digest"),
     )
     per_fetch = one_copy(narrow)
-    w = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
-    prev = F.lag("_digest").over(w)
-    changed = prev.isNull() | (prev != F.col("_digest"))
-    flagged = per_fetch.withColumn("changed", changed)
-    return flagged.select(
-        "fetch_id",
-        "url",
-        "fetched_at",
-        "bytes",
-        "changed",
-        F.sum(F.col("changed").cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(
-            "version"
-        ),
-    )
+    order = ["fetched_at", "fetch_id"]
+    block = time_block("fetched_at")
+    prev = with_previous(per_fetch, ["url"], order, ["_digest"], block)
+    flagged = prev.withColumn("changed", ~F.col("_has_prev") | (F.col("prev__digest") != F.col("_digest")))
+    counted = with_running_count(flagged, ["url"], order, "changed", "version", block)
+    return counted.select("fetch_id", "url", "fetched_at", "bytes", "changed", "version")
 
 
 # ---------------------------------------------------------------- county API
@@ -220,9 +213,9 @@ def ingest_fips_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fips_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes added, removed or renamed between successive accepted code listings."""
     texts = one_copy(_texts(_log(spark, data_dir), presets.SOURCE_FIPS_LISTING))
-    listings = texts.select("fetch_id", "fetched_at")
-    order = Window.orderBy("fetched_at", "fetch_id")
-    listings = listings.select("fetch_id", "fetched_at", F.lag("fetch_id").over(order).alias("prev_id"))
+    listings = texts.select("fetch_id", "fetched_at", F.lit(0).alias("_all"))
+    listings = with_previous(listings, ["_all"], ["fetched_at", "fetch_id"], ["fetch_id"], time_block("fetched_at"))
+    listings = listings.select("fetch_id", "fetched_at", F.col("prev_fetch_id").alias("prev_id"))
     pairs = fips_listing.split_code_name(fips_listing.text_section(texts))
     pairs = pairs.groupBy("fetch_id", "fips_code").agg(F.max_by("state_name", "line_no").alias("name"))
     succ = listings.where(F.col("prev_id").isNotNull())
@@ -367,10 +360,7 @@ def population_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame
     first = named.groupBy("name", "fetch_id").agg(
         F.min_by(F.struct("fetched_at", "pop_2030"), "row_no").alias("_r")
     ).select("name", "fetch_id", "_r.fetched_at", F.col("_r.pop_2030").alias("pop"))
-    w = Window.partitionBy("name").orderBy("fetched_at", "fetch_id")
-    out = first.withColumn("prev_pop", F.lag("pop").over(w)).withColumn(
-        "_has_prev", F.lag("fetch_id").over(w).isNotNull()
-    )
+    out = with_previous(first, ["name"], ["fetched_at", "fetch_id"], ["pop"], time_block("fetched_at"))
     out = out.where("_has_prev")
     change = F.col("pop") - F.col("prev_pop")
     return out.select(

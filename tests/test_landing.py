@@ -228,3 +228,71 @@ def test_missing_header_fails_listing_available(spark, tmp_path):
     with pytest.raises(Exception) as err:
         landing.state_population_from_log(log).collect()
     assert "available headers" in str(err.value) and "Other" in str(err.value)
+
+
+def _py_history(data_dir):
+    hist = []
+    rows = {r["fetch_id"]: r for r in _accepted(_log_rows(data_dir), "state_population_page")}
+    for fid, r in rows.items():
+        cells = table_cells(_decode(r))
+        heads = {}
+        for ri, ci, h, t in cells:
+            if h:
+                heads.setdefault(ci, []).append((ri, t))
+        names = {ci: " ".join(t for _, t in sorted(v)).strip() for ci, v in heads.items()}
+        nh = len({ri for ri, _, h, _ in cells if h})
+        col = {v: k for k, v in names.items()}
+        body = {}
+        for ri, ci, h, t in cells:
+            if not h:
+                body.setdefault(ri - nh, {})[ci] = t
+        for rn, vals in body.items():
+            region = vals.get(col.get("Region or district Region or district"))
+            raw = (vals.get(col.get("Resident estimate[6][c] July 1, 2030 (est.)")) or "").replace(",", "")
+            hist.append((fid, r["fetched_at"], rn, region, int(raw) if raw.isdigit() else None))
+    return hist
+
+
+def test_population_snapshot_changes_match_python(spark, data_dir):
+    best = {}
+    for fid, at, rn, region, pop in _py_history(data_dir):
+        if region is None:
+            continue
+        name = re.sub(r"\[[^\W_]+\]", "", region).strip(" ").upper()
+        if name in ("", "TOTAL"):
+            continue
+        if (name, fid) not in best or rn < best[(name, fid)][1]:
+            best[(name, fid)] = (at, rn, pop)
+    per_name = {}
+    for (name, fid), (at, rn, pop) in best.items():
+        per_name.setdefault(name, []).append((at, fid, pop))
+    want = {}
+    for name, snaps in per_name.items():
+        snaps.sort()
+        for (a0, f0, p0), (a1, f1, p1) in zip(snaps, snaps[1:]):
+            want[(name, f1)] = (p0, p1, None if p0 is None or p1 is None else p1 - p0)
+    got = {(r.name, r.fetch_id): (r.prev_pop, r.pop, r.change)
+           for r in landing.population_snapshot_changes(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_fips_listing_changes_match_python(spark, data_dir):
+    rows = {r["fetch_id"]: r for r in _accepted(_log_rows(data_dir), "fips_listing")}
+    listings = sorted(rows.values(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+    pairs = []
+    for r in listings:
+        d = {}
+        for n, line in _py_section(r["body"].decode("utf-8", "replace")):
+            tok = line.split()
+            if len(tok) >= 2:
+                d[tok[0]] = " ".join(tok[1:])
+        pairs.append((r["fetch_id"], d))
+    want = set()
+    for (_, old), (fid, new) in zip(pairs, pairs[1:]):
+        for code in set(old) | set(new):
+            o, n = old.get(code), new.get(code)
+            if o != n:
+                want.add((fid, code, o, n, "added" if o is None else "removed" if n is None else "renamed"))
+    got = {(r.fetch_id, r.fips_code, r.old_name, r.new_name, r.change)
+           for r in landing.fips_listing_changes(spark, data_dir).collect()}
+    assert got == want
