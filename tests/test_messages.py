@@ -265,3 +265,52 @@ def test_published_messages_decode_to_accepted_rows(spark, data_dir, tmp_path):
                         F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), "value")
     back = Counter(tuple(r)[4:] for r in accepted_messages(framed).collect())
     assert back == Counter(f for _, f in _accepted(data_dir))
+
+
+def _split_log(spark, tmp_path, data_dir):
+    log = spark.read.parquet(os.path.join(data_dir, "county_messages.parquet"))
+    src = tmp_path / "split"
+    src.mkdir()
+    cut = log.selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    # offsets rise with time, so the second part arrives later, as in a live log
+    log.where(f"offset <= {cut}").write.parquet(str(src / "a"))
+    return log, src, cut
+
+
+def test_dedup_stream_resumes_across_restart(spark, data_dir, tmp_path):
+    log, src, cut = _split_log(spark, tmp_path, data_dir)
+    out = str(tmp_path / "dedup")
+    window_us = 600_000_000
+
+    def run():
+        q = (spark.readStream.schema(log.schema).parquet(str(src / "*"))
+             .writeStream.option("checkpointLocation", f"{out}/_chk")
+             .foreachBatch(lambda df, bid: streams.dedup_retries_batch(df, bid, out, window_us))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    log.where(f"offset > {cut}").write.parquet(str(src / "b"))
+    run()
+    run()
+    two = sorted(r.offset for r in spark.read.parquet(f"{out}/kept").collect())
+    one = sorted(r.offset for r in streams.stream_dedup_messages(spark, data_dir, str(tmp_path / "one")).collect())
+    assert two == one
+
+
+def test_keyed_upserts_resume_across_restart(spark, data_dir, tmp_path):
+    log, src, cut = _split_log(spark, tmp_path, data_dir)
+    out = str(tmp_path / "latest")
+
+    def stream():
+        return spark.readStream.schema(log.schema).parquet(str(src / "*"))
+
+    streams.latest_per_county(stream(), out)
+    log.where(f"offset > {cut}").write.parquet(str(src / "b"))
+    streams.latest_per_county(stream(), out)
+    streams.latest_per_county(stream(), out)
+    from countyflow.sources.collections import read_collection
+
+    two = sorted(map(tuple, read_collection(spark, out, "latest").collect()))
+    one = sorted(map(tuple, streams.stream_latest_per_county(spark, data_dir, str(tmp_path / "one")).collect()))
+    assert two == one
