@@ -40,8 +40,8 @@ def find(
 
     With ``position`` set, a 1-based row number in that order is added in front. A
     limited result is cut with a top-k per partition before anything is gathered; an
-    unlimited numbered result is sorted by range and numbered per partition with
-    offsets, so no step holds all rows in one task.
+    unlimited numbered result is numbered per range partition with offsets, so no step
+    holds all rows in one task.
     """
     cond = equality_filter(where)
     if cond is not None:
@@ -55,13 +55,26 @@ def find(
         return top.select(F.row_number().over(w).alias(position), *df.columns)
     if position is None:
         return df.orderBy(*order) if order else df
-    ordered = df.orderBy(*order) if order else df
-    schema = ordered.schema
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1,) + tuple(pair[0]))
-    from pyspark.sql.types import IntegerType, StructField, StructType
+    return number_rows(df, order, position)
 
-    out_schema = StructType([StructField(position, IntegerType(), False)] + schema.fields)
-    return df.sparkSession.createDataFrame(numbered.map(lambda r: (int(r[0]),) + r[1:]), out_schema)
+
+def number_rows(df: DataFrame, order: list[Column], position: str) -> DataFrame:
+    """All rows in order with a 1-based position, without gathering them in one task.
+
+    The sort range-partitions the rows; each range partition numbers its own rows, and a
+    small table of per-partition counts gives each partition its offset.
+    """
+    if not order:
+        order = [F.monotonically_increasing_id()]
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    local = ordered.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = ordered.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.select((F.col("_off") + F.col("_rn")).cast("int").alias(position), *df.columns).orderBy(position)
 
 
 def find_one(df: DataFrame, where: dict | Column | None = None, order_by=None) -> DataFrame:

@@ -51,3 +51,16 @@ def test_merge_history_equals_full_rebuild(spark, data_dir):
     merged = county_quality.merge_history(county_quality.history_versions(early), late)
     full = county_quality.history_versions(docs)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_find_without_limit_numbers_every_row_in_order(spark, data_dir):
+    import os
+
+    from countyflow.operators.find import find
+
+    docs = spark.read.parquet(os.path.join(data_dir, "county_docs.parquet")).repartition(7)
+    got = find(docs, {"map_category": "1-5%"}, ["ingested_at", "_id"], 0, position="pos").collect()
+    want = sorted((r for r in docs.collect() if r.map_category == "1-5%"), key=lambda r: (r.ingested_at, r._id))
+    assert [r.pos for r in got] == list(range(1, len(want) + 1))
+    assert [r._id for r in got] == [r._id for r in want]
+    assert find(docs, {"map_category": None}, ["_id"], 0).count() == sum(1 for r in docs.collect() if r.map_category is None)
