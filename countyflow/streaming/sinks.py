@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.collections import committed_version, read_collection, replace_collection
@@ -55,11 +54,3 @@ def upsert_stream(
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def keyed_table(root: str, name: str, spark) -> DataFrame:
-    return read_collection(spark, root, name)
-
-
-def nothing(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pyarrow.parquet as pq
-import pytest
 
 from countyflow.plans import messages
 from countyflow.streaming import jobs as streams
