@@ -313,3 +313,57 @@ def test_keyed_upserts_resume_across_restart(spark, data_dir, tmp_path):
     two = sorted(map(tuple, read_collection(spark, out, "latest").collect()))
     one = sorted(map(tuple, streams.stream_latest_per_county(spark, data_dir, str(tmp_path / "one")).collect()))
     assert two == one
+
+
+def _dims(data_dir):
+    def rows(name):
+        return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
+
+    latest = {}
+    for r in rows("fips_states"):
+        if r["fips_code"] not in latest or r["line_no"] > latest[r["fips_code"]][0]:
+            latest[r["fips_code"]] = (r["line_no"], r["state_name"].upper())
+    names = {k: v[1] for k, v in latest.items()}
+    usa = defaultdict(list)
+    for r in rows("state_population"):
+        if r["region"] is not None:
+            usa[r["region"].upper()].append(r["pop_2030"])
+    peers = defaultdict(list)
+    for r in rows("state_peers"):
+        peers[r["us_state"]].append(r["peer_state"].upper())
+    br = defaultdict(list)
+    for r in rows("peer_population"):
+        if r["territorial_unit"] is not None:
+            br[r["territorial_unit"].upper()].append(r["pop_2030"])
+    return names, usa, peers, br
+
+
+def test_stream_enrichment_matches_python_joins(spark, data_dir, tmp_path):
+    names, usa, peers, br = _dims(data_dir)
+    want = Counter()
+    for r, f in _accepted(data_dir):
+        code = None if f[0] is None else str(f[0])
+        fs = None if code is None else code[:2]
+        name = names.get(fs)
+        for up in (usa.get(name) or [None]) if name else [None]:
+            for peer in (peers.get(name) or [None]) if name else [None]:
+                for bp in (br.get(peer) or [None]) if peer else [None]:
+                    want[(r["offset"], fs, name, up, peer, bp)] += 1
+    got = Counter((r.offset, r.fips_state, r.state_name, r.usa_state_pop, r.br_state, r.br_state_pop)
+                  for r in streams.stream_enriched_messages(spark, data_dir, str(tmp_path / "e")).collect())
+    assert got == want
+
+
+def test_stream_state_daily_matches_python(spark, data_dir, tmp_path):
+    names, _, _, _ = _dims(data_dir)
+    want = defaultdict(lambda: [0, 0, 0])
+    for r, f in _accepted(data_dir):
+        fs = None if f[0] is None else str(f[0])[:2]
+        w = want[(r["timestamp"].date(), names.get(fs))]
+        w[0] += 1
+        if f[2] is not None and f[3] is not None:
+            w[1] += f[2]
+            w[2] += f[3]
+    got = {(r.day, r.state_name): [r.messages, r.cases_total, r.pop_total]
+           for r in streams.stream_state_daily_prevalence(spark, data_dir, str(tmp_path / "s")).collect()}
+    assert got == dict(want)
