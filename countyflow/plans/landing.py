@@ -301,18 +301,22 @@ def ingest_state_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_population_from_log(_log(spark, data_dir))
 
 
-def state_population_from_log(fetch_log: DataFrame) -> DataFrame:
-    """State population rows of the newest state population page in ``fetch_log``."""
+def state_population_from_log(
+    fetch_log: DataFrame,
+    headers: dict[str, str] = presets.STATE_POPULATION_HEADERS,
+    count_columns: tuple[str, ...] = ("pop_2030", "pop_2020"),
+) -> DataFrame:
+    """State population rows of the newest state population page in ``fetch_log``.
+
+    ``headers`` maps flattened header texts to column names; ``count_columns`` are typed
+    as integers (commas removed, anything else NULL) and the rest stay text.
+    """
     cells = _newest_table_page(fetch_log, presets.SOURCE_STATE_POPULATION)
-    headers = html_tables.flattened_headers(cells)
-    rows = html_tables.pivot_columns(html_tables.body_rows(cells), headers, presets.STATE_POPULATION_HEADERS)
-    rows = require_headers(rows, headers, presets.STATE_POPULATION_HEADERS)
+    flat = html_tables.flattened_headers(cells)
+    rows = html_tables.pivot_columns(html_tables.body_rows(cells), flat, headers)
+    rows = require_headers(rows, flat, headers)
     return rows.select(
-        "row_no",
-        "region",
-        to_count("pop_2030").alias("pop_2030"),
-        to_count("pop_2020").alias("pop_2020"),
-        "resident_share",
+        "row_no", *[(to_count(c) if c in count_columns else F.col(c)).alias(c) for c in headers.values()]
     )
 
 
@@ -321,19 +325,20 @@ def ingest_peer_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return peer_population_from_log(_log(spark, data_dir))
 
 
-def peer_population_from_log(fetch_log: DataFrame) -> DataFrame:
-    """Peer population rows of the newest peer population page in ``fetch_log``."""
+def peer_population_from_log(fetch_log: DataFrame, headers: dict[str, str] = presets.PEER_POPULATION_HEADERS) -> DataFrame:
+    """Peer population rows of the newest peer population page in ``fetch_log``; the
+    header is the top header row, not flattened, and every column stays text."""
     cells = _newest_table_page(fetch_log, presets.SOURCE_PEER_POPULATION)
     top = cells.where("is_header").groupBy("fetch_id").agg(F.min("row_idx").alias("_top"))
-    headers = (
+    heads = (
         cells.where("is_header")
         .join(top, "fetch_id")
         .where(F.col("row_idx") == F.col("_top"))
         .select("fetch_id", "col_idx", F.col("text").alias("header"))
     )
-    rows = html_tables.pivot_columns(html_tables.body_rows(cells), headers, presets.PEER_POPULATION_HEADERS)
-    rows = require_headers(rows, headers, presets.PEER_POPULATION_HEADERS)
-    return rows.select("row_no", "position", "territorial_unit", "pop_2030", "percent")
+    rows = html_tables.pivot_columns(html_tables.body_rows(cells), heads, headers)
+    rows = require_headers(rows, heads, headers)
+    return rows.select("row_no", *headers.values())
 
 
 def state_population_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,18 +65,25 @@ def _with_row_id(df: DataFrame) -> DataFrame:
     return df.select(F.lower(_doc_id(F.lit(0).cast("bigint"), F.col("row_no").cast("bigint"))).alias("_id"), "*")
 
 
-def ingest_sources_into(spark: SparkSession, fetch_log: DataFrame, root: str) -> DataFrame:
+def ingest_sources_into(
+    spark: SparkSession,
+    fetch_log: DataFrame,
+    root: str,
+    state_headers: dict[str, str] = presets.STATE_POPULATION_HEADERS,
+    peer_headers: dict[str, str] = presets.PEER_POPULATION_HEADERS,
+) -> DataFrame:
     """Load the four landed sources into their collections under ``root``.
 
     Each target is replaced whole, only by a non-empty result; a source that fails or
-    yields nothing keeps its previous collection and does not stop the others.
+    yields nothing keeps its previous collection and does not stop the others. The
+    header maps name the population table columns to keep.
     Returns (collection, rows) with the rows each target holds afterwards.
     """
     jobs = {
         COUNTY: lambda: county_source_rows(fetch_log),
         FIPS: lambda: fips_source_rows(spark, fetch_log),
-        STATE_POPULATION: lambda: _with_row_id(_state_population_rows(fetch_log)),
-        PEER_POPULATION: lambda: _with_row_id(_peer_population_rows(fetch_log)),
+        STATE_POPULATION: lambda: _with_row_id(landing.state_population_from_log(fetch_log, state_headers)),
+        PEER_POPULATION: lambda: _with_row_id(landing.peer_population_from_log(fetch_log, peer_headers)),
     }
     results = []
     for name, job in jobs.items():
@@ -88,14 +95,6 @@ def ingest_sources_into(spark: SparkSession, fetch_log: DataFrame, root: str) ->
     return spark.createDataFrame(results, "collection string, rows bigint")
 
 
-def _state_population_rows(fetch_log: DataFrame) -> DataFrame:
-    return landing.state_population_from_log(fetch_log)
-
-
-def _peer_population_rows(fetch_log: DataFrame) -> DataFrame:
-    return landing.peer_population_from_log(fetch_log)
-
-
 def ingest_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the landed sources of ``data_dir`` into collections under ``root``."""
     root = root or new_run_dir(spark, "collections")
