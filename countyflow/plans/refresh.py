@@ -8,6 +8,8 @@ contents, because every stored id and time is derived from the input.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +87,16 @@ def ingest_sources_into(
         STATE_POPULATION: lambda: _with_row_id(landing.state_population_from_log(fetch_log, state_headers)),
         PEER_POPULATION: lambda: _with_row_id(landing.peer_population_from_log(fetch_log, peer_headers)),
     }
-    results = []
-    for name, job in jobs.items():
+    def run(name: str) -> tuple[str, int]:
         try:
-            rows = replace_collection(job(), root, name)
+            return name, int(replace_collection(jobs[name](), root, name))
         except Exception:  # a failed source keeps its old collection
-            rows = collection_rows(spark, root, name)
-        results.append((name, int(rows)))
+            return name, int(collection_rows(spark, root, name))
+
+    # the four sources are independent; submitting them together lets the small page
+    # jobs run beside the county job instead of after it
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        results = list(pool.map(run, list(jobs)))
     return spark.createDataFrame(results, "collection string, rows bigint")
 
 
