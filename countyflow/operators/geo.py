@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 EARTH_RADIUS_KM = 6371.0088
 
 
@@ -59,10 +61,11 @@ def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
     Returns id, rank (1..k), neighbor, distance_km; ties go to the smaller neighbour id.
     Fewer rows come out for a point when fewer other points exist.
     """
+    shared_dir(points.sparkSession)
     base = _unit_vectors(points).persist()
     size = start_cell_size(points)
     pending = base.select("id", "lat", "lon", "_x", "_y", "_z")
-    done = []
+    done, pendings = [], []
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     while True:
         final = size >= 2.0
@@ -101,6 +104,7 @@ def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
         if final:
             break
         next_pending = pending.join(resolved, "id", "left_anti").persist()
+        pendings.append(next_pending)
         if next_pending.limit(1).count() == 0:
             break
         pending = next_pending
@@ -108,4 +112,9 @@ def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
     out = done[0]
     for extra in done[1:]:
         out = out.unionByName(extra)
-    return out
+    # keep the (small) result in the shared checkpoint folder and release the caches
+    result = out.checkpoint(eager=True)
+    for df in done + pendings:
+        df.unpersist()
+    base.unpersist()
+    return result

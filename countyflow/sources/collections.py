@@ -63,6 +63,22 @@ def collection_rows(spark: SparkSession, root: str, name: str) -> int:
     return spark.read.parquet(version).count()
 
 
+def _next_version(spark: SparkSession, root: str, name: str) -> str:
+    """A version name that sorts after every existing one: microseconds since the epoch,
+    at least one more than the newest version present, plus a random suffix."""
+    fs, hpath = _fs(spark, collection_path(root, name))
+    newest = 0
+    if fs.exists(hpath):
+        for st in fs.listStatus(hpath):
+            n = st.getPath().getName()
+            if n.startswith(COMMIT_PREFIX):
+                n = n[len(COMMIT_PREFIX):]
+            if n.startswith("v") and "-" in n and n[1:n.index("-")].isdigit():
+                newest = max(newest, int(n[1:n.index("-")]))
+    stamp = max(time.time_ns() // 1000, newest + 1)
+    return f"v{stamp:017d}-{uuid.uuid4().hex[:8]}"
+
+
 def replace_collection(
     df: DataFrame,
     root: str,
@@ -78,7 +94,7 @@ def replace_collection(
     current; a failed write raises after leaving the old version in place.
     """
     spark = df.sparkSession
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = _next_version(spark, root, name)
     target = f"{collection_path(root, name)}/{version}"
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
