@@ -391,7 +391,12 @@ def typed_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     when every one is a number, else 'string'. Columns are named by their flattened
     headers.
     """
-    pages = one_copy(_page_texts(_log(spark, data_dir)))
+    return typed_from_log(_log(spark, data_dir))
+
+
+def typed_from_log(fetch_log: DataFrame) -> DataFrame:
+    """Typed long-format cells of every accepted population page in ``fetch_log``."""
+    pages = one_copy(_page_texts(fetch_log))
     cells = html_tables.html_cells(pages)
     headers = html_tables.flattened_headers(cells)
     body = html_tables.body_rows(cells)

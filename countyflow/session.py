@@ -38,12 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
     fresh local folder is created and registered.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not path and jdir.isDefined():
+        path = jdir.get()
     if not path:
         path = tempfile.mkdtemp(prefix="countyflow-")
         spark.conf.set(CHECKPOINT_CONF, path)
+    if not jdir.isDefined():
+        # DataFrame.checkpoint writes below the context's folder; point it at the same place
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -296,3 +296,133 @@ def test_fips_listing_changes_match_python(spark, data_dir):
     got = {(r.fetch_id, r.fips_code, r.old_name, r.new_name, r.change)
            for r in landing.fips_listing_changes(spark, data_dir).collect()}
     assert got == want
+
+
+def _json_array(text):
+    try:
+        v = json.loads(text)
+    except ValueError:
+        return None
+    return v if isinstance(v, list) else None
+
+
+def _unique_by_fetch(rows):
+    seen = {}
+    for r in rows:
+        seen.setdefault(r["fetch_id"], r)
+    return list(seen.values())
+
+
+def test_county_page_coverage_matches_python(spark, data_dir):
+    rows = _unique_by_fetch([r for r in _log_rows(data_dir) if r["source"] == "county_api"])
+    per = {}
+    for r in rows:
+        m = re.search(r"\$offset=([0-9]+)", r["url"])
+        if not m:
+            continue
+        off = int(m.group(1))
+        arr = _json_array(_decode(r)) if r["status"] == 200 and r["body"] is not None else None
+        p = per.setdefault(off, [0, 0, None])
+        p[0] += 1
+        if arr is not None:
+            p[1] += 1
+            if p[2] is None or (r["fetched_at"], r["fetch_id"]) > p[2][0]:
+                p[2] = ((r["fetched_at"], r["fetch_id"]), len(arr))
+    top = max(per)
+    want = {o: (per.get(o, [0, 0, None])[0], per.get(o, [0, 0, None])[1],
+                per[o][2][1] if o in per and per[o][2] else None) for o in range(0, top + 1, 500)}
+    got = {r.page_offset: (r.fetches, r.ok_fetches, r.records) for r in landing.county_page_coverage(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_payload_schema_profile_matches_python(spark, data_dir):
+    recs, pages = Counter(), {}
+    for r in _unique_by_fetch(_accepted(_log_rows(data_dir), "county_api")):
+        arr = _json_array(_decode(r))
+        if arr is None:
+            continue
+        for o in arr:
+            if not isinstance(o, dict):
+                continue
+            for k, v in o.items():
+                t = ("null" if v is None else "boolean" if isinstance(v, bool) else "integer" if isinstance(v, int)
+                     else "number" if isinstance(v, float) else "string" if isinstance(v, str)
+                     else "object" if isinstance(v, dict) else "array")
+                recs[(k, t)] += 1
+                pages.setdefault((k, t), set()).add(r["fetch_id"])
+    got = {(r.key_name, r.json_type): (r.records, r.pages) for r in landing.payload_schema_profile(spark, data_dir).collect()}
+    assert got == {k: (n, len(pages[k])) for k, n in recs.items()}
+
+
+def test_population_ingests_match_python(spark, data_dir):
+    rows = _log_rows(data_dir)
+
+    def newest_table(source):
+        cands = []
+        for r in _unique_by_fetch(_accepted(rows, source)):
+            cells = table_cells(_decode(r))
+            if cells:
+                cands.append(((r["fetched_at"], r["fetch_id"]), cells))
+        return max(cands, key=lambda c: c[0])[1] if cands else []
+
+    cells = newest_table("peer_population_page")
+    top = min(ri for ri, _, h, _ in cells if h)
+    head = {ci: t for ri, ci, h, t in cells if h and ri == top}
+    nh = len({ri for ri, _, h, _ in cells if h})
+    col = {t: ci for ci, t in head.items()}
+    body = {}
+    for ri, ci, h, t in cells:
+        if not h:
+            body.setdefault(ri - nh, {})[ci] = t
+    names = ["Posição", "Unidade territorial", "População (Estimativa 2030)[5]", "Percentual"]
+    want = {rn: tuple(v.get(col[n]) for n in names) for rn, v in body.items()}
+    got = {r.row_no: (r.position, r.territorial_unit, r.pop_2030, r.percent)
+           for r in landing.ingest_peer_population(spark, data_dir).collect()}
+    assert got == want
+
+    cells = newest_table("state_population_page")
+    heads = {}
+    for ri, ci, h, t in cells:
+        if h:
+            heads.setdefault(ci, []).append((ri, t))
+    flat = {" ".join(t for _, t in sorted(v)).strip(): ci for ci, v in heads.items()}
+    nh = len({ri for ri, _, h, _ in cells if h})
+    body = {}
+    for ri, ci, h, t in cells:
+        if not h:
+            body.setdefault(ri - nh, {})[ci] = t
+
+    def count(t):
+        t = (t or "").replace(",", "")
+        return int(t) if t.isascii() and t.isdigit() else None
+
+    want = {}
+    for rn, v in body.items():
+        want[rn] = (v.get(flat["Region or district Region or district"]),
+                    count(v.get(flat["Resident estimate[6][c] July 1, 2030 (est.)"])),
+                    count(v.get(flat["Resident estimate[6][c] April 1, 2020"])),
+                    v.get(flat["Share of residents Share of residents"]))
+    got = {r.row_no: (r.region, r.pop_2030, r.pop_2020, r.resident_share)
+           for r in landing.ingest_state_population(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_typed_tables_recognise_numbers_and_missing(spark):
+    import datetime as dt
+
+    # made-up page: one integer column, one with a dash, one float column
+    html = ('<table class="wikitable"><tr><th>N</th><th>A</th><th>B</th><th>C</th></tr>'
+            "<tr><td>x</td><td>1,234</td><td>5</td><td>1.5</td></tr>"
+            "<tr><td>y</td><td>N/A</td><td>—</td><td>2</td></tr></table>")
+    log = spark.createDataFrame(
+        [(1, "state_population_page", "u", 200, dt.datetime(2031, 1, 1), "text/html", html.encode())],
+        "fetch_id long, source string, url string, status int, fetched_at timestamp, content_type string, body binary",
+    )
+    import countyflow.plans.landing as L
+
+    got = {(r.column_name, r.row_no): (r.kind, r.int_value, r.float_value, r.string_value)
+           for r in L.typed_from_log(log).collect()}
+    assert got[("A", 0)] == ("integer", 1234, 1234.0, "1234")
+    assert got[("A", 1)] == ("integer", None, None, None)
+    assert got[("B", 0)][0] == "string" and got[("B", 1)][3] == "—"
+    assert got[("C", 0)] == ("float", None, 1.5, "1.5")
