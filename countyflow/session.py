@@ -35,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
     executor can reach. Only when the session names none (local runs and tests) a
-    fresh local folder is created and registered.
+    fresh local folder is created and registered as the context's checkpoint folder.
+    ``spark.checkpoint.dir`` itself is a core setting that cannot change at run time.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
@@ -43,7 +44,6 @@ def shared_dir(spark: SparkSession) -> str:
         path = jdir.get()
     if not path:
         path = tempfile.mkdtemp(prefix="countyflow-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if not jdir.isDefined():
         # DataFrame.checkpoint writes below the context's folder; point it at the same place
         spark.sparkContext.setCheckpointDir(path)

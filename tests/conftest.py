@@ -14,9 +14,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="countyflow-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="countyflow-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countyflow-test-"))
     yield session
     session.stop()
 
