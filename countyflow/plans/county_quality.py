@@ -145,6 +145,37 @@ def merge_history(history: DataFrame, new_docs: DataFrame) -> DataFrame:
     return untouched.unionByName(closed).unionByName(recomputed)
 
 
-def county_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned history of every county-year record in the stored collection."""
-    return history_versions(read_table(spark, data_dir, "county_docs"))
+HISTORY = "county_history"
+HISTORY_MARK = "county_history_mark"
+
+
+def maintain_history(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Bring the history table under ``root`` up to date with ``docs``.
+
+    The first run builds it from every document; later runs merge only documents stored
+    after the recorded mark (storing time, then id). The table version is committed
+    before the mark, so a run stopped in between is redone with the same result.
+    """
+    from ..sources.collections import committed_version
+
+    us = F.unix_micros("ingested_at")
+    if committed_version(spark, root, HISTORY) is None or committed_version(spark, root, HISTORY_MARK) is None:
+        fresh, history = docs, history_versions(docs)
+    else:
+        mark = read_collection(spark, root, HISTORY_MARK).first()
+        after = (us > F.lit(mark["us"])) | ((us == F.lit(mark["us"])) & (F.col("_id") > F.lit(mark["_id"])))
+        fresh = docs.where(after)
+        history = merge_history(read_collection(spark, root, HISTORY), fresh)
+    top = fresh.select(F.max(F.struct(us.alias("us"), F.col("_id").alias("_id"))).alias("m")).first()["m"]
+    if top is None:
+        return read_collection(spark, root, HISTORY)
+    replace_collection(history, root, HISTORY, allow_empty=True)
+    replace_collection(spark.createDataFrame([(top["us"], top["_id"])], "us bigint, _id string"), root, HISTORY_MARK)
+    return read_collection(spark, root, HISTORY)
+
+
+def county_history_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Versioned history of every county-year record, kept as a table under ``root``
+    (a new folder by default) and merged with newly stored documents on each run."""
+    root = root or new_run_dir(spark, "history")
+    return maintain_history(spark, read_table(spark, data_dir, "county_docs"), root)

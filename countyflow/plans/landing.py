@@ -10,7 +10,8 @@ from .. import presets
 from ..functions.codes import strip_footnotes, utc_date
 from ..sources import county_api, fips_listing, html_tables
 from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads
-from ..session import shared_dir
+from ..session import new_run_dir, shared_dir
+from ..sources.collections import read_collection_or, replace_collection
 from ..operators.ordering import time_block, with_previous, with_running_count
 from ..tables import read_table
 
@@ -99,10 +100,20 @@ def newest_county_pages(fetch_log: DataFrame) -> DataFrame:
     return one_copy(texts.join(winners, "fetch_id", "left_semi"))
 
 
-def ingest_county_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest parsable JSON array of every county API page, one row per record."""
+def replaced(rows: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Replace collection ``name`` under ``root`` (a new folder by default) with ``rows``
+    when they are not empty, and return what the collection holds afterwards."""
+    spark = rows.sparkSession
+    root = root or new_run_dir(spark, "collections")
+    replace_collection(rows, root, name)
+    return read_collection_or(spark, root, name, rows)
+
+
+def ingest_county_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The newest parsable JSON array of every county API page, one row per record,
+    stored as the county record collection (replaced only by a non-empty result)."""
     pages = newest_county_pages(_log(spark, data_dir))
-    return county_api.explode_records(pages)
+    return replaced(county_api.explode_records(pages), root, "county_records")
 
 
 def county_page_coverage(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
@@ -204,10 +215,12 @@ def newest_fetch(texts: DataFrame) -> DataFrame:
     return one_copy(texts.join(newest, "fetch_id", "left_semi"))
 
 
-def ingest_fips_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code and name rows of the state section of the newest code listing."""
+def ingest_fips_codes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Code and name rows of the state section of the newest code listing, stored as the
+    state-code collection (replaced only by a non-empty result)."""
     texts = _texts(_log(spark, data_dir), presets.SOURCE_FIPS_LISTING)
-    return fips_listing.split_code_name(fips_listing.text_section(newest_fetch(texts)))
+    rows = fips_listing.split_code_name(fips_listing.text_section(newest_fetch(texts)))
+    return replaced(rows, root, "fips_codes")
 
 
 def fips_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,10 +308,11 @@ def to_count(c) -> F.Column:
     return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
 
 
-def ingest_state_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_state_population(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The first wikitable of the newest state population page, headers flattened and
-    numbers typed."""
-    return state_population_from_log(_log(spark, data_dir))
+    numbers typed, stored as the state-population collection (replaced only by a
+    non-empty result)."""
+    return replaced(state_population_from_log(_log(spark, data_dir)), root, "state_population_rows")
 
 
 def state_population_from_log(
@@ -320,9 +334,10 @@ def state_population_from_log(
     )
 
 
-def ingest_peer_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first wikitable of the newest peer population page, all columns as text."""
-    return peer_population_from_log(_log(spark, data_dir))
+def ingest_peer_population(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The first wikitable of the newest peer population page, all columns as text,
+    stored as the peer-population collection (replaced only by a non-empty result)."""
+    return replaced(peer_population_from_log(_log(spark, data_dir)), root, "peer_population_rows")
 
 
 def peer_population_from_log(fetch_log: DataFrame, headers: dict[str, str] = presets.PEER_POPULATION_HEADERS) -> DataFrame:

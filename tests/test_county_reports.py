@@ -64,3 +64,19 @@ def test_find_without_limit_numbers_every_row_in_order(spark, data_dir):
     assert [r.pos for r in got] == list(range(1, len(want) + 1))
     assert [r._id for r in got] == [r._id for r in want]
     assert find(docs, {"map_category": None}, ["_id"], 0).count() == sum(1 for r in docs.collect() if r.map_category is None)
+
+
+def test_maintained_history_equals_full_rebuild(spark, data_dir, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    docs = spark.read.parquet(os.path.join(data_dir, "county_docs.parquet"))
+    median = docs.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    root = str(tmp_path / "h")
+    county_quality.maintain_history(spark, docs.where(F.unix_micros("ingested_at") <= median), root)
+    merged = county_quality.maintain_history(spark, docs, root)
+    again = county_quality.maintain_history(spark, docs, root)
+    full = county_quality.history_versions(docs)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
