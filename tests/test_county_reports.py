@@ -80,3 +80,59 @@ def test_maintained_history_equals_full_rebuild(spark, data_dir, tmp_path):
     full = county_quality.history_versions(docs)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+
+
+def _py_docs(data_dir):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(data_dir, "county_docs.parquet")).to_pylist()
+    out = []
+    for r in rows:
+        f = r["fips_county"]
+        code = None
+        if f is not None:
+            t = re.sub(r"\.0$", "", f.strip(" "))
+            if re.fullmatch(r"[0-9]{1,5}", t):
+                code = t.rjust(5, "0")
+        c = (r["asd_cases"] or "").strip(" ")
+        p = (r["population"] or "").replace(",", "")
+        out.append((r, code, int(c) if r["asd_cases"] is not None and re.fullmatch(r"[0-9]+", c) else None,
+                    int(p) if r["population"] is not None and re.fullmatch(r"[0-9]+", p) else None))
+    return out
+
+
+def test_sampled_audit_is_stratified_and_repeatable(spark, data_dir):
+    from collections import Counter
+
+    per_state = Counter(code[:2] for _, code, _, _ in _py_docs(data_dir) if code)
+    a = county_reports.sampled_county_audit(spark, data_dir, k=3, seed=1).collect()
+    b = county_reports.sampled_county_audit(spark, data_dir, k=3, seed=1).collect()
+    c = county_reports.sampled_county_audit(spark, data_dir, k=3, seed=2).collect()
+    got = Counter(r.state_code for r in a)
+    assert got == Counter({s: min(3, n) for s, n in per_state.items()})
+    assert len({r._id for r in a}) == len(a)
+    assert sorted(r._id for r in a) == sorted(r._id for r in b)
+    assert sorted(r._id for r in a) != sorted(r._id for r in c) or all(n <= 3 for n in per_state.values())
+
+
+def test_approx_quantiles_are_within_rank_bound(spark, data_dir):
+    seen, values = set(), {}
+    for r, code, cases, pop in _py_docs(data_dir):
+        key = tuple(v for k, v in r.items() if k not in ("_id", "ingested_at") and k != "geo") + (
+            tuple(r["geo"].values()) if r["geo"] else None,)
+        if key in seen:
+            continue
+        seen.add(key)
+        if code and cases is not None and pop:
+            values.setdefault(code[:2], []).append(cases / pop)
+    for row in county_reports.approx_prevalence_quantiles(spark, data_dir).collect():
+        vals = sorted(values[row.state_code])
+        n = len(vals)
+        assert row.n == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert v in vals
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(rk - q * n) <= 0.01 * n + 1 for rk in ranks)
