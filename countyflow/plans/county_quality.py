@@ -179,3 +179,42 @@ def county_history_versions(spark: SparkSession, data_dir: str, root: str | None
     (a new folder by default) and merged with newly stored documents on each run."""
     root = root or new_run_dir(spark, "history")
     return maintain_history(spark, read_table(spark, data_dir, "county_docs"), root)
+
+
+# 'lo-hi' or 'p (lo-hi)': optional point estimate, then the interval, decimals allowed
+INTERVAL_PATTERN = r"^\s*(?:([0-9]+(?:\.[0-9]+)?)\s*\(\s*)?([0-9]+(?:\.[0-9]+)?)\s*-\s*([0-9]+(?:\.[0-9]+)?)\s*\)?\s*$"
+
+
+def interval_checks(docs: DataFrame) -> DataFrame:
+    """Each document's published prevalence interval parsed, with a status.
+
+    status: 'no_interval' (missing or not in either form), 'no_prevalence' (prevalence is
+    not a number), 'inverted' (low above high), 'point_mismatch' (the point in
+    'p (lo-hi)' differs from the prevalence), 'outside' (prevalence not within the
+    bounds), else 'ok'. Values are in percent, as published.
+    """
+    ci = F.col("prevalence_ci")
+    parsed = F.coalesce(ci.rlike(INTERVAL_PATTERN), F.lit(False))
+
+    def part(i):
+        return F.when(parsed, F.regexp_extract(ci, INTERVAL_PATTERN, i)).try_cast("double")
+
+    prev = F.when(F.trim("prevalence").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.trim("prevalence").try_cast("double"))
+    m = with_measures(docs).select(
+        "_id", "code5", "survey_year", prev.alias("prevalence"), part(1).alias("ci_point"),
+        part(2).alias("ci_low"), part(3).alias("ci_high"), parsed.alias("_parsed"),
+    )
+    status = (
+        F.when(~F.col("_parsed"), "no_interval")
+        .when(F.col("prevalence").isNull(), "no_prevalence")
+        .when(F.col("ci_low") > F.col("ci_high"), "inverted")
+        .when(F.col("ci_point").isNotNull() & (F.col("ci_point") != F.col("prevalence")), "point_mismatch")
+        .when((F.col("prevalence") < F.col("ci_low")) | (F.col("prevalence") > F.col("ci_high")), "outside")
+        .otherwise("ok")
+    )
+    return m.withColumn("status", status).drop("_parsed")
+
+
+def prevalence_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published confidence interval of every stored county record, checked."""
+    return interval_checks(read_table(spark, data_dir, "county_docs"))

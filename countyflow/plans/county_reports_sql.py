@@ -225,3 +225,29 @@ SELECT k.code5, count(*) AS docs, count(DISTINCT county_name) AS raw_names, coun
        any_value(top.top_name) AS top_name, any_value(top.top_rows) / count(*) AS top_share
 FROM k JOIN top ON k.code5 = top.code5 GROUP BY k.code5
 """
+
+PREVALENCE_INTERVAL_CHECK_SQL = r"""
+WITH m AS (
+  SELECT _id, survey_year,
+    CASE WHEN regexp_full_match(regexp_replace(trim(fips_county), '\.0$', ''), '[0-9]{1,5}')
+         THEN lpad(regexp_replace(trim(fips_county), '\.0$', ''), 5, '0') END AS code5,
+    CASE WHEN regexp_full_match(trim(prevalence), '[0-9]+(\.[0-9]+)?') THEN CAST(trim(prevalence) AS DOUBLE) END AS prevalence,
+    coalesce(regexp_full_match(prevalence_ci,
+      '\s*(?:([0-9]+(?:\.[0-9]+)?)\s*\(\s*)?([0-9]+(?:\.[0-9]+)?)\s*-\s*([0-9]+(?:\.[0-9]+)?)\s*\)?\s*'), false) AS parsed,
+    regexp_extract(prevalence_ci,
+      '^\s*(?:([0-9]+(?:\.[0-9]+)?)\s*\(\s*)?([0-9]+(?:\.[0-9]+)?)\s*-\s*([0-9]+(?:\.[0-9]+)?)\s*\)?\s*$',
+      ['p', 'lo', 'hi']) AS g
+  FROM county_docs),
+v AS (
+  SELECT _id, code5, survey_year, prevalence,
+    CASE WHEN parsed THEN TRY_CAST(nullif(g.p, '') AS DOUBLE) END AS ci_point,
+    CASE WHEN parsed THEN TRY_CAST(g.lo AS DOUBLE) END AS ci_low,
+    CASE WHEN parsed THEN TRY_CAST(g.hi AS DOUBLE) END AS ci_high, parsed
+  FROM m)
+SELECT _id, code5, survey_year, prevalence, ci_point, ci_low, ci_high,
+  CASE WHEN NOT parsed THEN 'no_interval' WHEN prevalence IS NULL THEN 'no_prevalence'
+       WHEN ci_low > ci_high THEN 'inverted'
+       WHEN ci_point IS NOT NULL AND ci_point <> prevalence THEN 'point_mismatch'
+       WHEN prevalence < ci_low OR prevalence > ci_high THEN 'outside' ELSE 'ok' END AS status
+FROM v
+"""

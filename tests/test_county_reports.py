@@ -136,3 +136,20 @@ def test_approx_quantiles_are_within_rank_bound(spark, data_dir):
             assert v in vals
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(rk - q * n) <= 0.01 * n + 1 for rk in ranks)
+
+
+def test_prevalence_interval_check_matches_sql(spark, data_dir):
+    assert_same_rows(county_quality.prevalence_interval_check(spark, data_dir), data_dir,
+                     sql.PREVALENCE_INTERVAL_CHECK_SQL)
+
+
+def test_interval_forms(spark):
+    # made-up records covering each status
+    rows = [("a", "1.2", "1.0-1.5"), ("b", "1.2", "1.2 (1.0-1.5)"), ("c", "1.2", "1.3 (1.0-1.5)"), ("d", "2.0", "1.0-1.5"),
+            ("e", "1.2", "1.5-1.0"), ("f", None, "1.0-1.5"), ("g", "1.2", None), ("h", "1.2", "n/a")]
+    df = spark.createDataFrame([(i, "01001", "2030", p, c) for i, p, c in rows],
+                               "_id string, fips_county string, survey_year string, prevalence string, prevalence_ci string")
+    df = df.selectExpr("*", "CAST(NULL AS STRING) AS asd_cases", "CAST(NULL AS STRING) AS population")
+    got = {r._id: r.status for r in county_quality.interval_checks(df).collect()}
+    assert got == {"a": "ok", "b": "ok", "c": "point_mismatch", "d": "outside", "e": "inverted",
+                   "f": "no_prevalence", "g": "no_interval", "h": "no_interval"}
