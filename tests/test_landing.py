@@ -426,3 +426,31 @@ def test_typed_tables_recognise_numbers_and_missing(spark):
     assert got[("A", 1)] == ("integer", None, None, None)
     assert got[("B", 0)][0] == "string" and got[("B", 1)][3] == "—"
     assert got[("C", 0)] == ("float", None, 1.5, "1.5")
+
+
+def test_county_upsert_matches_python_merge(spark, data_dir, tmp_path):
+    import pyarrow.parquet as pq_
+
+    log = _accepted(_log_rows(data_dir), "county_api")
+    src = {}
+    for r in log:
+        for rec in _py_records([r]):
+            fields = rec[2:11]
+            kf, ky = fields[3], fields[0]
+            if kf is None or ky is None:
+                continue
+            key = (kf.strip(" "), ky.strip(" "))
+            rank = (r["fetched_at"], r["fetch_id"], rec[1])
+            if key not in src or rank > src[key][0]:
+                src[key] = (rank, fields, rec[11])
+    want = Counter(("source", None, *f, g) for _, f, g in src.values())
+    for d in pq_.read_table(os.path.join(data_dir, "county_docs.parquet")).to_pylist():
+        kf, ky = d["fips_county"], d["survey_year"]
+        key = None if kf is None or ky is None else (kf.strip(" "), ky.strip(" "))
+        if key is None or key not in src:
+            geo = None if d["geo"] is None else (d["geo"]["latitude"], d["geo"]["longitude"])
+            want[("target", d["_id"], *[d[c] for c in ("survey_year", "state_abbr", "county_name", "fips_county",
+                  "asd_cases", "population", "prevalence", "prevalence_ci", "map_category")], geo)] += 1
+    got = Counter(tuple(r[:-1]) + ((tuple(r[-1]) if r[-1] is not None else None),)
+                  for r in county_sync.county_collection_upsert(spark, data_dir, str(tmp_path / "u")).collect())
+    assert got == want
