@@ -37,7 +37,7 @@ CATEGORY_LABELS = ("<1%", "1-5%", ">5%")
 # Suffix written after the one-decimal prevalence in a message's label.
 PREVALENCE_LABEL_SUFFIX = " (-)"
 
-# The original fixed US-state to peer-state map, used when no stored peer table is given.
+# A fixed US-state to peer-state map, for enrichment without a stored peer table.
 PEER_MAP = {
     "ARIZONA": "SANTA CATARINA",
     "ARKANSAS": "ALAGOAS",

@@ -1,7 +1,7 @@
 """The whole flow on small hand-made inputs: landed payloads -> collections -> final table.
 
-All names and numbers below are made up for the test; the headers and the peer map
-are those of the original pages and application.
+All names and numbers below are made up for the test; the page headers differ from the
+defaults and are passed as header maps, and the peer map is the library's fixed one.
 """
 
 import datetime as dt
