@@ -144,3 +144,29 @@ def test_literal_peer_map_and_find_one_without_match(spark):
     df = spark.createDataFrame([("UTAH",), ("NOWHERE",), (None,)], "s string")
     assert [r.p for r in df.select(map_values("s").alias("p")).collect()] == ["ESPÍRITO SANTO", None, None]
     assert find_one(df, {"s": "ELSEWHERE"}, ["s"]).count() == 0
+
+
+def test_refresh_all_equals_sql_enrichment_of_its_collections(spark, data_dir, tmp_path):
+    import os
+    from collections import Counter
+
+    import duckdb
+
+    from countyflow.plans import enrichment_sql
+    from countyflow.sources.collections import committed_version
+
+    from .helpers import _norm, spark_rows
+
+    root = str(tmp_path / "all")
+    final = refresh.refresh_all(spark, data_dir, root)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    stored = {"county_docs": "county", "fips_states": "fips", "state_population": "state_population",
+              "peer_population": "peer_population"}
+    for view, name in stored.items():
+        version = committed_version(spark, root, name)
+        path = version.replace("file:", "") + "/*.parquet" if version else os.path.join(data_dir, f"{view}.parquet")
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE VIEW state_peers AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'state_peers.parquet')}')")
+    want = Counter(tuple(_norm(x) for x in r) for r in con.sql(enrichment_sql.ENRICH_COUNTIES_SQL).fetchall())
+    assert Counter(spark_rows(final)) == want and sum(want.values()) > 0
