@@ -42,7 +42,7 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
     )
 
 
-def start_cell_size(points: DataFrame, per_cell: float = 4.0) -> float:
+def start_cell_size(points: DataFrame, per_cell: float = 8.0) -> float:
     """A first cell width giving about ``per_cell`` points per cell over the points' extent."""
     b = points.agg(
         F.count("*").alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
