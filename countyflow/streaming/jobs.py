@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.codes import utc_date
 from ..operators.enrich import latest_lookup, state_dimension
 from ..session import new_run_dir
-from ..sources.collections import read_collection
 from ..sources.messages import MESSAGE_KEY, accepted_messages, landed_message_stream, rejected_messages
 from ..tables import bounded_broadcast, read_table
-from .sinks import append_parquet, await_caught_up, upsert_stream
+from .sinks import append_parquet, await_caught_up, read_keyed_table, upsert_stream
 
 # Messages arrive up to 21 days after their event time; state is kept a day longer.
 MAX_LATENESS = "22 days"
@@ -76,7 +75,7 @@ def latest_per_county(stream: DataFrame, out_root: str) -> None:
 def stream_latest_per_county(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or new_run_dir(spark, "stream-latest")
     latest_per_county(landed_message_stream(spark, data_dir), out_root)
-    return read_collection(spark, out_root, "latest")
+    return read_keyed_table(spark, out_root, "latest")
 
 
 def daily_category_counts(stream: DataFrame, out_root: str) -> None:
@@ -94,7 +93,7 @@ def daily_category_counts(stream: DataFrame, out_root: str) -> None:
 def stream_daily_category_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or new_run_dir(spark, "stream-daily")
     daily_category_counts(landed_message_stream(spark, data_dir), out_root)
-    return read_collection(spark, out_root, "daily")
+    return read_keyed_table(spark, out_root, "daily")
 
 
 def county_name_totals(stream: DataFrame, out_root: str) -> None:
@@ -118,7 +117,7 @@ def county_name_totals(stream: DataFrame, out_root: str) -> None:
 def stream_county_totals(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or new_run_dir(spark, "stream-totals")
     county_name_totals(landed_message_stream(spark, data_dir), out_root)
-    per_name = read_collection(spark, out_root, "totals")
+    per_name = read_keyed_table(spark, out_root, "totals")
     return per_name.groupBy("fips_county").agg(
         F.sum("messages").cast("bigint").alias("messages"),
         F.sum("cases_total").cast("bigint").alias("cases_total"),
@@ -157,7 +156,7 @@ def state_daily_prevalence(stream: DataFrame, codes: DataFrame, out_root: str) -
 def stream_state_daily_prevalence(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or new_run_dir(spark, "stream-state-daily")
     state_daily_prevalence(landed_message_stream(spark, data_dir), _code_names(spark, data_dir), out_root)
-    t = read_collection(spark, out_root, "state_daily")
+    t = read_keyed_table(spark, out_root, "state_daily")
     return t.withColumn("prevalence", F.when(F.col("pop_total") != 0, F.col("cases_total") / F.col("pop_total")))
 
 

@@ -1,9 +1,10 @@
 """Sinks for streaming queries: append-only Parquet tables and keyed upsert tables.
 
-A keyed table is a collection (see ``sources.collections``) that each micro-batch
-replaces with the previous contents, minus the batch's keys, plus the batch's rows.
-Streaming aggregations in update mode emit complete new values for the keys they
-touch, so replaying a batch after a failure writes the same contents again.
+A keyed table is a Parquet table partitioned by a hash bucket of its key. Each
+micro-batch rewrites only the buckets holding its keys: their previous rows minus the
+batch's keys, plus the batch's rows. Streaming aggregations in update mode emit complete
+new values for the keys they touch, so replaying a batch after a failure writes the
+same contents again.
 """
 
 from __future__ import annotations
@@ -11,10 +12,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.collections import committed_version, read_collection, replace_collection
-
 
 def await_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, raising its failure if any."""
@@ -31,16 +31,45 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, once: bool = T
     return writer.start(path)
 
 
-def upsert_batch(batch: DataFrame, root: str, name: str, keys: list[str]) -> None:
-    """Merge one micro-batch into the keyed table ``<root>/<name>`` (NULL keys match NULL)."""
+BUCKET = "_bucket"
+
+
+def keyed_table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def read_keyed_table(spark, root: str, name: str) -> DataFrame:
+    """The current rows of a keyed table, without its bucket column."""
+    return spark.read.parquet(keyed_table_path(root, name)).drop(BUCKET)
+
+
+def upsert_batch(batch: DataFrame, root: str, name: str, keys: list[str], batch_id: int = 0, buckets: int = 16) -> None:
+    """Merge one micro-batch into the keyed table ``<root>/<name>`` (NULL keys match NULL).
+
+    The table is partitioned by a hash bucket of the key. Only the buckets the batch
+    touches are read, merged (the batch's rows replace rows with the same key), staged
+    under the batch id and then swapped in by a dynamic partition overwrite; the other
+    buckets are left alone, so a batch costs what it touches, not the table's size.
+    """
     spark = batch.sparkSession
-    if committed_version(spark, root, name) is None:
-        merged = batch
+    path = keyed_table_path(root, name)
+    staged_path = f"{root.rstrip('/')}/_staging/{name}/batch={batch_id}"
+    rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    try:
+        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    except Exception:  # no table yet
+        current = None
+    if current is None:
+        merged = rows
     else:
-        current = read_collection(spark, root, name)
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in keys])
-        merged = current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-    replace_collection(merged, root, name, allow_empty=True)
+        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(rows[k]) for k in keys])
+        merged = current.join(rows.select(*keys), cond, "left_anti").unionByName(rows)
+    merged.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
 def upsert_stream(
@@ -50,7 +79,7 @@ def upsert_stream(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _epoch: upsert_batch(df, root, name, keys))
+        .foreachBatch(lambda df, epoch: upsert_batch(df, root, name, keys, epoch))
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -308,9 +308,9 @@ def test_keyed_upserts_resume_across_restart(spark, data_dir, tmp_path):
     log.where(f"offset > {cut}").write.parquet(str(src / "b"))
     streams.latest_per_county(stream(), out)
     streams.latest_per_county(stream(), out)
-    from countyflow.sources.collections import read_collection
+    from countyflow.streaming.sinks import read_keyed_table
 
-    two = sorted(map(tuple, read_collection(spark, out, "latest").collect()))
+    two = sorted(map(tuple, read_keyed_table(spark, out, "latest").collect()))
     one = sorted(map(tuple, streams.stream_latest_per_county(spark, data_dir, str(tmp_path / "one")).collect()))
     assert two == one
 
@@ -367,3 +367,27 @@ def test_stream_state_daily_matches_python(spark, data_dir, tmp_path):
     got = {(r.day, r.state_name): [r.messages, r.cases_total, r.pop_total]
            for r in streams.stream_state_daily_prevalence(spark, data_dir, str(tmp_path / "s")).collect()}
     assert got == dict(want)
+
+
+def test_keyed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    import glob
+
+    from countyflow.streaming.sinks import read_keyed_table, upsert_batch
+
+    root = str(tmp_path)
+    schema = "k long, v string"
+    upsert_batch(spark.createDataFrame([(i, "a") for i in range(40)] + [(None, "n")], schema), root, "t", ["k"], 0)
+    def files_by_bucket():
+        out = {}
+        for f in glob.glob(f"{root}/t/_bucket=*/*.parquet"):
+            out.setdefault(os.path.dirname(f), set()).add((os.path.basename(f), os.path.getmtime(f)))
+        return out
+
+    before = files_by_bucket()
+    upsert_batch(spark.createDataFrame([(3, "b"), (None, "m")], schema), root, "t", ["k"], 1)
+    upsert_batch(spark.createDataFrame([(3, "b"), (None, "m")], schema), root, "t", ["k"], 1)  # replayed batch
+    rows = dict((r.k, r.v) for r in read_keyed_table(spark, root, "t").collect())
+    assert len(rows) == 41 and rows[3] == "b" and rows[None] == "m" and rows[4] == "a"
+    after = files_by_bucket()
+    unchanged = [b for b in before if after.get(b) == before[b]]
+    assert len(unchanged) == len(before) - 2
