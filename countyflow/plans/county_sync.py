@@ -13,6 +13,7 @@ from ..session import new_run_dir
 from ..sources import county_api
 from ..sources.collections import committed_version, read_collection, read_collection_or, replace_collection
 from ..tables import read_table
+from ..streaming.sinks import keyed_table_exists, read_keyed_table, upsert_batch
 from . import landing
 
 FIELDS = list(presets.COUNTY_FIELDS)
@@ -90,10 +91,10 @@ def _after(mark) -> F.Column:
 def incremental_run(spark: SparkSession, fetch_log: DataFrame, root: str, max_fetches: int | None = None) -> int:
     """Process county API fetches landed after the stored mark; returns fetches read.
 
-    Pages whose newer fetch parses as a JSON array have their rows replaced. The new
-    collection version is committed before the mark advances, so a run stopped in
-    between is simply redone: replacing a page by the same fetch twice gives the same
-    rows. A run with no new fetches changes nothing.
+    Pages whose newer fetch parses as a JSON array have their rows replaced. The
+    collection is updated before the mark advances, so a run stopped in between is
+    simply redone: replacing a page by the same fetch twice gives the same rows. A run
+    with no new fetches changes nothing.
     """
     county = fetch_log.where(F.col("source") == presets.SOURCE_COUNTY_API)
     mark = _mark(spark, root)
@@ -109,12 +110,8 @@ def incremental_run(spark: SparkSession, fetch_log: DataFrame, root: str, max_fe
     batch = county.where(~_after(hi))
     pages = landing.newest_county_pages(batch)
     fresh = county_api.explode_records(pages, keep=("fetch_id", "url", "fetched_at"))
-    if committed_version(spark, root, INCREMENTAL) is None:
-        merged = fresh
-    else:
-        current = read_collection(spark, root, INCREMENTAL)
-        merged = current.join(pages.select("url").distinct(), "url", "left_anti").unionByName(fresh)
-    replace_collection(merged, root, INCREMENTAL, allow_empty=True)
+    # the collection is bucketed by URL: a run rewrites only the buckets of its pages
+    upsert_batch(fresh, root, INCREMENTAL, ["url"], f"{hi[0]}-{hi[1]}", replace_keys=pages.select("url"))
     mark_df = spark.createDataFrame([hi], "fetched_us bigint, fetch_id bigint")
     replace_collection(mark_df, root, MARK)
     return int(last["n"])
@@ -132,8 +129,8 @@ def incremental_county_ingest(spark: SparkSession, data_dir: str, root: str | No
     step = max(1, math.ceil(total / max(1, runs)))
     while incremental_run(spark, log, root, step) > 0:
         pass
-    if committed_version(spark, root, INCREMENTAL) is None:
+    if not keyed_table_exists(spark, root, INCREMENTAL):
         empty = log.limit(0).select("fetch_id", F.lit(None).cast("string").alias("body_text"))
         return county_api.explode_records(empty)
-    out = read_collection(spark, root, INCREMENTAL)
+    out = read_keyed_table(spark, root, INCREMENTAL)
     return out.select("fetch_id", "item_no", *FIELDS, "geo")

@@ -43,7 +43,21 @@ def read_keyed_table(spark, root: str, name: str) -> DataFrame:
     return spark.read.parquet(keyed_table_path(root, name)).drop(BUCKET)
 
 
-def upsert_batch(batch: DataFrame, root: str, name: str, keys: list[str], batch_id: int = 0, buckets: int = 16) -> None:
+def keyed_table_exists(spark, root: str, name: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(keyed_table_path(root, name))
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def upsert_batch(
+    batch: DataFrame,
+    root: str,
+    name: str,
+    keys: list[str],
+    batch_id: int | str = 0,
+    buckets: int = 16,
+    replace_keys: DataFrame | None = None,
+) -> None:
     """Merge one micro-batch into the keyed table ``<root>/<name>`` (NULL keys match NULL).
 
     The table is partitioned by a hash bucket of the key. Only the buckets the batch
@@ -54,8 +68,14 @@ def upsert_batch(batch: DataFrame, root: str, name: str, keys: list[str], batch_
     spark = batch.sparkSession
     path = keyed_table_path(root, name)
     staged_path = f"{root.rstrip('/')}/_staging/{name}/batch={batch_id}"
-    rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    def bucket() -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+    rows = batch.withColumn(BUCKET, bucket())
+    gone = rows.select(*keys)
+    if replace_keys is not None:
+        gone = gone.unionByName(replace_keys.select(*keys))
+    touched = [r[0] for r in gone.select(bucket().alias(BUCKET)).distinct().collect()]
     if not touched:
         return
     try:
@@ -65,8 +85,8 @@ def upsert_batch(batch: DataFrame, root: str, name: str, keys: list[str], batch_
     if current is None:
         merged = rows
     else:
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(rows[k]) for k in keys])
-        merged = current.join(rows.select(*keys), cond, "left_anti").unionByName(rows)
+        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(gone[k]) for k in keys])
+        merged = current.join(gone, cond, "left_anti").unionByName(rows)
     merged.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))

@@ -177,7 +177,7 @@ def test_incremental_ingest_equals_full_ingest(spark, data_dir, tmp_path):
     while county_sync.incremental_run(spark, log, root, 6) > 0:
         pass
     assert county_sync.incremental_run(spark, log, root) == 0
-    out = county_sync.read_collection(spark, root, county_sync.INCREMENTAL).select(
+    out = county_sync.read_keyed_table(spark, root, county_sync.INCREMENTAL).select(
         "fetch_id", "item_no", *county_sync.FIELDS, "geo"
     )
     assert _spark_records(out) == full
