@@ -30,21 +30,43 @@ def unique_messages(stream: DataFrame, lateness: str = MAX_LATENESS) -> DataFram
 # ---------------------------------------------------------------- landing
 
 
+def _land_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
+    """Write one micro-batch's accepted rows and rejects, each replacing its batch folder,
+    so a replayed batch leaves exactly one copy of its rows."""
+    rows = batch.persist()
+    try:
+        accepted_messages(rows).write.mode("overwrite").parquet(f"{out_root}/county_measures/batch={batch_id}")
+        rejected_messages(rows).write.mode("overwrite").parquet(f"{out_root}/county_rejects/batch={batch_id}")
+    finally:
+        rows.unpersist()
+
+
 def land_messages(stream: DataFrame, out_root: str, once: bool = True) -> None:
     """Append accepted messages as typed rows to ``<out_root>/county_measures`` and the
-    rest, with a reason, to ``<out_root>/county_rejects``; each has its own checkpoint."""
-    unique = unique_messages(stream)
-    q1 = append_parquet(accepted_messages(unique), f"{out_root}/county_measures", f"{out_root}/_chk/measures", once)
-    q2 = append_parquet(rejected_messages(unique), f"{out_root}/county_rejects", f"{out_root}/_chk/rejects", once)
-    await_caught_up(q1)
-    await_caught_up(q2)
+    rest, with a reason, to ``<out_root>/county_rejects``.
+
+    One query reads the log and removes copies once; each micro-batch writes both
+    tables under its batch id, and the checkpoint records which batches are done.
+    """
+    writer = (
+        unique_messages(stream)
+        .writeStream.option("checkpointLocation", f"{out_root}/_chk/landing")
+        .foreachBatch(lambda df, bid: _land_batch(df, bid, out_root))
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    await_caught_up(writer.start())
+
+
+def read_landed(spark: SparkSession, out_root: str, table: str = "county_measures") -> DataFrame:
+    """A landed table (``county_measures`` or ``county_rejects``) without its batch column."""
+    return spark.read.parquet(f"{out_root}/{table}").drop("batch")
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Land the message log as typed rows; returns the landed measures table."""
     out_root = out_root or new_run_dir(spark, "stream-landing")
     land_messages(landed_message_stream(spark, data_dir), out_root)
-    return spark.read.parquet(f"{out_root}/county_measures")
+    return read_landed(spark, out_root)
 
 
 # ---------------------------------------------------------------- keyed results

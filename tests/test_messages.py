@@ -119,7 +119,7 @@ def test_ingest_stream_lands_accepted_rows_once(spark, data_dir, tmp_path):
     # a restart with no new input adds nothing
     again = streams.ingest_stream(spark, data_dir, out)
     assert again.count() == sum(want.values())
-    rejects = spark.read.parquet(f"{out}/county_rejects")
+    rejects = streams.read_landed(spark, out, "county_rejects")
     assert rejects.count() == len(_unique(data_dir)) - sum(want.values())
 
 
@@ -136,10 +136,10 @@ def test_stream_restart_resumes_without_loss_or_repeats(spark, tmp_path, tiny_di
         return spark.readStream.schema(log.schema).parquet(str(src / "*"))
 
     streams.land_messages(stream(), out)
-    n1 = spark.read.parquet(f"{out}/county_measures").count()
+    n1 = streams.read_landed(spark, out).count()
     second.write.parquet(str(src / "part2"))
     streams.land_messages(stream(), out)
-    landed = spark.read.parquet(f"{out}/county_measures")
+    landed = streams.read_landed(spark, out)
     keys = landed.select("offset").distinct().count()
     assert landed.count() == keys > n1
     assert keys == len(_accepted(tiny_dir))
