@@ -9,4 +9,11 @@ Every job is a plain function over DataFrames, so the same code serves batch run
 Structured Streaming micro-batches.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to executors with their code, so workers need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "presets", "tables"]
