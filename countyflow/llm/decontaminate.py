@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyflow.llm.staging import staged
+from countyflow.llm.staging import staged, with_ids
 from countyflow.tables import bounded_broadcast
 
 SHINGLE = 5
@@ -98,7 +98,7 @@ def benchmark_leaks(
         "benchmark-places",
     )
     windows = (
-        docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+        with_ids(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "doc_id", places.select("doc_id"))
         .join(places, "doc_id")
         .select("doc_id", words_of("text").alias("words"), F.explode("places").alias("place"))
         .select("doc_id", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("window"))

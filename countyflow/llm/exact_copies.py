@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countyflow.llm import golomb
-from countyflow.llm.staging import staged
+from countyflow.llm.staging import staged, with_ids
 
 BITS = 48
 PACKET_ROWS = 1_000_000
@@ -119,7 +119,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = staged(told.select("ids", "shas", "bitmap").mapInArrow(unpack, row_type), "copy-suspects")
 
     suspects = rows.where("suspect").select(F.col("id").alias("suspect_id")).distinct()
-    texts = docs.select(F.col(id_column).alias("id"), text.alias("text")).join(
+    texts = with_ids(docs.select(F.col(id_column).alias("id"), text.alias("text")), "id", suspects).join(
         suspects, F.col("id").eqNullSafe(F.col("suspect_id")), "left_semi"
     )
     groups = (

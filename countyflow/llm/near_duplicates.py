@@ -4,7 +4,8 @@
 2. Two sets with a Jaccard similarity of 0.8 share many of their least shingles. These go to
    the task that owns them, which tells which ones another class has too and how many. Sets
    that share too few of them can't have a partner and are done.
-3. Of the others, the rarest shared shingles tie those together that may be linked.
+3. The others do the same with all their shingles, of which 80 % must be shared. The rarest
+   shared ones tie those together that may be linked.
 4. Each such cluster is joined in a prefix tree that compares the whole sets.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from countyflow.llm.components import connected_components
 from countyflow.llm.prefix_tree import LinkedSets
-from countyflow.llm.staging import staged
+from countyflow.llm.staging import staged, with_ids
 from countyflow.llm.word_codes import WordCoder, mix, shingles
 
 LENGTH = 5
@@ -29,7 +30,7 @@ PACKET = 2_000_000
 
 def shared_at_least(n):
     """Shingles that a set of ``n`` takes beyond the necessary ones when it looks for partners."""
-    return np.maximum((4 * n + 4) // 5 // 4, 1)
+    return np.maximum((4 * n + 4) // 5 // 8, 1)
 
 
 def sets_of(column: pa.Array, coder: WordCoder) -> Iterator[np.ndarray]:
@@ -41,14 +42,19 @@ def sets_of(column: pa.Array, coder: WordCoder) -> Iterator[np.ndarray]:
             yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
+def elements_of(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint64)
+
+
 def set_code(own: np.ndarray) -> np.int64:
     return mix(own).sum(dtype=np.uint64).astype(np.int64) if len(own) else np.int64(0)
 
 
-def shared_shingles(texts: DataFrame) -> DataFrame:
-    """For each class of sets, the shingles that it shares with another one, among its least
-    ones: ``class``, ``n`` (size of the set), ``shared`` (array of count and code)."""
-    owners = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shared_shingles(sets: DataFrame, whole: bool) -> DataFrame:
+    """For each class of sets, the shingles that it shares with another one: ``class``, ``n``
+    (size of the set), ``shared`` (array of count, owner and code). With ``whole``, the column
+    ``elements`` has the sets; else ``text`` has the texts, and only the least shingles count."""
+    owners = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, seen = WordCoder(), set()
@@ -69,11 +75,11 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *[pa.array(x, pa.binary()) for x in row[1:]]], ["owner", "codes", "steps", "classes", "sizes"])
 
         for batch in batches:
-            for own in sets_of(batch["text"], coder):
+            for own in map(elements_of, batch["elements"]) if whole else sets_of(batch["text"], coder):
                 n, code = len(own), set_code(own)
                 if n and code not in seen:
                     seen.add(code)
-                    codes.append(own[: n - (4 * n + 4) // 5 + int(shared_at_least(n))])
+                    codes.append(own if whole else own[: n - (4 * n + 4) // 5 + int(shared_at_least(n))])
                     classes.append(code)
                     sizes.append(n)
                     waiting += len(codes[-1])
@@ -106,11 +112,11 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
         owner = pa.array(np.full(len(starts), table["owner"][0].as_py(), np.int32))
         return pa.table({"class": pa.array(of[order][starts]), "n": pa.array(size[order][starts]), "owner": owner, "shared": lists})
 
-    told = texts.mapInArrow(send, "owner int, codes binary, steps binary, classes binary, sizes binary").groupBy("owner").applyInArrow(
+    told = sets.mapInArrow(send, "owner int, codes binary, steps binary, classes binary, sizes binary").groupBy("owner").applyInArrow(
         answer, "class long, n int, owner int, shared array<struct<count:long,code:long>>"
     )
-    whole = F.transform("shared", lambda s: F.struct(s["count"].alias("count"), F.col("owner").alias("owner"), s["code"].alias("code")))
-    return told.groupBy("class", "n").agg(F.flatten(F.collect_list(whole)).alias("shared"))
+    owned = F.transform("shared", lambda s: F.struct(s["count"].alias("count"), F.col("owner").alias("owner"), s["code"].alias("code")))
+    return told.groupBy("class", "n").agg(F.flatten(F.collect_list(owned)).alias("shared"))
 
 
 def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -140,36 +146,35 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     def needed(n: Column) -> Column:
         """Shared shingles that any partner of a set of ``n`` leaves among its least ones."""
         smallest = F.floor((n * 4 + 4) / 5)
-        return F.greatest(F.floor(F.floor((smallest * 4 + 4) / 5) / 4), F.lit(1)).cast("int")
-
-    rarest = F.slice(F.sort_array("shared"), 1, F.size("shared") - needed(F.col("n")) + 1)
-    ties = staged(
-        shared_shingles(texts.select("text")).where(F.size("shared") >= needed(F.col("n"))).select("class", F.explode(rarest).alias("tie")).select("class", "tie.owner", "tie.code"),
-        "shingle-ties",
-    )
-    heads = ties.groupBy("owner", "code").agg(F.min("class").alias("head"), F.count("*").alias("members")).where("members > 1")
-    clusters = connected_components(ties.join(heads, ["owner", "code"]).select(F.col("class").alias("a"), F.col("head").alias("b")))
+        return F.greatest(F.floor(F.floor((smallest * 4 + 4) / 5) / 8), F.lit(1))
 
-    members = firsts.join(clusters, F.col("class") == F.col("node")).select("first", "component")
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    wanted = staged(members.join(sizes, "component"), "set-clusters")
+    hopeful = shared_shingles(texts.select("text"), whole=False).where(F.size("shared") >= needed(F.col("n"))).select("class")
+    wanted = staged(firsts.join(hopeful, "class", "left_semi").select("first"), "hopeful-sets")
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder()
         for batch in batches:
-            own = pa.array([x.tobytes() for x in sets_of(batch["text"], coder)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["component"], batch["blocks"], own], ["id", "component", "blocks", "elements"])
-
-    sets = (
-        texts.join(wanted, F.col("id") == F.col("first"))
-        .select("id", "text", "component", "blocks")
-        .mapInArrow(read_sets, f"id {kind}, component long, blocks int, elements binary")
-        .dropDuplicates(["id", "elements"])
+            own = list(sets_of(batch["text"], coder))
+            columns = [batch["id"], pa.array([set_code(x) for x in own], pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "class", "elements"])
+
+    read = with_ids(texts, "id", wanted).join(wanted, F.col("id") == F.col("first")).select("id", "text")
+    sets = staged(read.mapInArrow(read_sets, f"id {kind}, class long, elements binary").dropDuplicates(["id", "class"]), "sets")
+
+    alike = F.floor((F.col("n") * 4 + 4) / 5).cast("int")
+    rarest = F.slice(F.sort_array("shared"), 1, F.size("shared") - alike + 1)
+    ties = staged(
+        shared_shingles(sets.select("elements"), whole=True).where(F.size("shared") >= alike).select("class", F.explode(rarest).alias("tie")).select("class", "tie.owner", "tie.code"),
+        "shingle-ties",
     )
+    heads = ties.groupBy("owner", "code").agg(F.min("class").alias("head"), F.count("*").alias("members")).where("members > 1")
+    clusters = connected_components(ties.join(heads, ["owner", "code"]).select(F.col("class").alias("a"), F.col("head").alias("b")))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    clustered = sets.join(clusters.join(sizes, "component"), F.col("class") == F.col("node")).select("id", "component", "blocks", "elements")
     # a cluster too large for one tree is cut into blocks, and each pair of blocks meets in a tree
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pair = lambda other: F.struct(F.least(other, F.col("block")).alias("low"), F.greatest(other, F.col("block")).alias("high"))
-    dealt = sets.withColumn("block", block).withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)))
+    dealt = clustered.withColumn("block", block).withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join_sets(table: pa.Table) -> pa.Table:

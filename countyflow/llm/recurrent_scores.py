@@ -72,6 +72,19 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` words, down to a count that all words with it fit in."""
+    level = F.floor(F.log2("n") * 32).cast("int")
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    held, lowest = 0, None
+    for row in levels:
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row["level"]
+    return counts.where(level >= lowest) if lowest is not None else counts.limit(0)
+
+
 def train(training: DataFrame, listed: tuple, parameters: dict, bounds: np.ndarray, rounds: int, rate: float) -> dict:
     """Network parameters after ``rounds`` rounds, which share out the training texts."""
     spark = training.sparkSession
@@ -143,7 +156,7 @@ def recurrent_scores(
     ends = lessons.count()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     tokens, distinct = totals.n + ends, totals.words + (ends > 0)
-    listed = counts.orderBy(F.desc("n"), "code").limit(listed_words).toPandas()
+    listed = most_frequent(counts, listed_words).toPandas().sort_values(["n", "code"], ascending=[False, True])
     codes, n = listed["code"].to_numpy(np.int64).view(np.uint64), listed["n"].to_numpy(np.int64)
     vocabulary = codes, n, vocabulary_size
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyflow.llm.staging import staged
+from countyflow.llm.staging import staged, with_ids
 from countyflow.llm.word_codes import WordCoder, Words, runs_of
 
 STRETCH, NEAR = 20, 31
@@ -82,7 +82,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     suffixes = staged(texts.mapInArrow(keep, f"id {kind}, start int, code long"), "suffixes")
     repeated = suffixes.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
     places = suffixes.join(repeated, "code").select("id", F.struct("start", F.ceil(F.col("n") / CROWD).cast("int").alias("parts")).alias("place"))
-    wanted = places.groupBy("id").agg(F.array_distinct(F.collect_list("place")).alias("places"))
+    wanted = staged(places.groupBy("id").agg(F.array_distinct(F.collect_list("place")).alias("places")), "repeated-suffixes")
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder()
@@ -112,7 +112,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                     ["code", "parts", "id", "start", "left", "right"],
                 )
 
-    around = texts.join(wanted, "id").select("id", "text", "places").mapInArrow(
+    around = with_ids(texts, "id", wanted.select("id")).join(wanted, "id").select("id", "text", "places").mapInArrow(
         look_around, f"code long, parts int, id {kind}, start int, left binary, right binary"
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
