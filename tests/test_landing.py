@@ -1,5 +1,6 @@
 """Landing jobs checked against plain-Python versions of the same rules."""
 
+import datetime as dt
 import json
 import os
 import re
@@ -97,31 +98,40 @@ def test_ingest_county_records_uses_newest_parsable_page(spark, data_dir):
     assert _spark_records(landing.ingest_county_records(spark, data_dir)) == want
 
 
-def _py_section(text):
-    lines = text.splitlines()
-    out, started = [], False
-    for n, line in enumerate(lines, 1):
-        if START in line:
-            started = True
-            continue
-        if END in line:
-            break
-        if started:
-            out.append((n, line))
-    return out
+def _listing_log(spark, tmp_path, listings):
+    """A fetch log that holds the given code listings, one a day."""
+    rows = [(i, "fips_listing", "http://codes.example/list", 200, dt.datetime(2031, 1, i), "text/plain", body.encode()) for i, body in listings]
+    schema = "fetch_id long, source string, url string, status int, fetched_at timestamp, content_type string, body binary"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "fetch_log.parquet"))
+    return str(tmp_path)
+
+
+LISTINGS = [
+    (1, f"codes\n{START}\n 01   ALDEN\n 02\tNORTH  BAY\n------\n{END}\n 01001 Somewhere\n"),
+    (2, f"{START}\n 01   ALDEN\n 02 NORTH COVE\n 04 CORVA\n{END}\n"),
+    (3, f"{START}\n 02 NORTH COVE\n 04 CORVA\n{END}\n"),
+]
+
+
+def test_fips_lines_and_codes_of_small_listings(spark, tmp_path):
+    folder = _listing_log(spark, tmp_path, LISTINGS)
+    lines = sorted(tuple(r) for r in landing.fips_text_section(spark, folder).collect() if r.fetch_id == 1)
+    assert lines == [(1, 3, " 01   ALDEN"), (1, 4, " 02\tNORTH  BAY"), (1, 5, "------")]
+    codes = sorted(tuple(r) for r in landing.fips_code_names(spark, folder).collect())
+    assert codes == [
+        (1, 3, "01", "ALDEN"),
+        (1, 4, "02", "NORTH BAY"),
+        (2, 2, "01", "ALDEN"),
+        (2, 3, "02", "NORTH COVE"),
+        (2, 4, "04", "CORVA"),
+        (3, 2, "02", "NORTH COVE"),
+        (3, 3, "04", "CORVA"),
+    ]
 
 
-def test_fips_text_section_and_codes_match_python(spark, data_dir):
-    rows = _accepted(_log_rows(data_dir), "fips_listing")
-    want_lines, want_codes = Counter(), Counter()
-    for r in rows:
-        for n, line in _py_section(r["body"].decode("utf-8", "replace")):
-            want_lines[(r["fetch_id"], n, line)] += 1
-            tok = line.split()
-            if len(tok) >= 2:
-                want_codes[(r["fetch_id"], n, tok[0], " ".join(tok[1:]))] += 1
-    assert Counter(tuple(r) for r in landing.fips_text_section(spark, data_dir).collect()) == want_lines
-    assert Counter(tuple(r) for r in landing.fips_code_names(spark, data_dir).collect()) == want_codes
+def test_ingest_fips_codes_takes_the_newest_listing(spark, tmp_path):
+    got = landing.ingest_fips_codes(spark, _listing_log(spark, tmp_path, LISTINGS)).collect()
+    assert sorted((r.fips_code, r.state_name) for r in got) == [("02", "NORTH COVE"), ("04", "CORVA")]
 
 
 def test_text_section_marker_rules(spark):
@@ -276,26 +286,13 @@ def test_population_snapshot_changes_match_python(spark, data_dir):
     assert got == want
 
 
-def test_fips_listing_changes_match_python(spark, data_dir):
-    rows = {r["fetch_id"]: r for r in _accepted(_log_rows(data_dir), "fips_listing")}
-    listings = sorted(rows.values(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
-    pairs = []
-    for r in listings:
-        d = {}
-        for n, line in _py_section(r["body"].decode("utf-8", "replace")):
-            tok = line.split()
-            if len(tok) >= 2:
-                d[tok[0]] = " ".join(tok[1:])
-        pairs.append((r["fetch_id"], d))
-    want = set()
-    for (_, old), (fid, new) in zip(pairs, pairs[1:]):
-        for code in set(old) | set(new):
-            o, n = old.get(code), new.get(code)
-            if o != n:
-                want.add((fid, code, o, n, "added" if o is None else "removed" if n is None else "renamed"))
-    got = {(r.fetch_id, r.fips_code, r.old_name, r.new_name, r.change)
-           for r in landing.fips_listing_changes(spark, data_dir).collect()}
-    assert got == want
+def test_fips_listing_changes_of_small_listings(spark, tmp_path):
+    got = landing.fips_listing_changes(spark, _listing_log(spark, tmp_path, LISTINGS)).collect()
+    assert sorted((r.fetch_id, r.fips_code, r.old_name, r.new_name, r.change) for r in got) == [
+        (2, "02", "NORTH BAY", "NORTH COVE", "renamed"),
+        (2, "04", None, "CORVA", "added"),
+        (3, "01", "ALDEN", None, "removed"),
+    ]
 
 
 def _json_array(text):
