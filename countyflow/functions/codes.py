@@ -47,8 +47,8 @@ def code5(c) -> Column:
     Surrounding spaces and one trailing '.0' are removed; a result of 1 to 5 ASCII
     digits is left-padded to five, anything else (such as 'nan') gives NULL.
     """
-    s = F.regexp_replace(F.trim(_col(c)), r"\.0$", "")
-    return F.when(s.rlike(r"^[0-9]{1,5}$"), F.lpad(s, 5, "0"))
+    s = F.regexp_replace(F.trim(_col(c)), r"\.0\z", "")
+    return F.when(s.rlike(r"^[0-9]{1,5}\z"), F.lpad(s, 5, "0"))
 
 
 def digits_or_null(c, strip_commas: bool = False, trim: bool = False) -> Column:
@@ -58,7 +58,7 @@ def digits_or_null(c, strip_commas: bool = False, trim: bool = False) -> Column:
         s = F.trim(s)
     if strip_commas:
         s = F.regexp_replace(s, ",", "")
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def collapse_spaces(c) -> Column:

@@ -63,7 +63,7 @@ def both_known_sum(value: str) -> F.Column:
 
 def four_digit_year(c: str = "survey_year") -> F.Column:
     """The survey year as int when it is exactly four ASCII digits, else NULL."""
-    return F.when(F.col(c).rlike(r"^[0-9]{4}$"), F.col(c).cast("int"))
+    return F.when(F.col(c).rlike(r"^[0-9]{4}\z"), F.col(c).cast("int"))
 
 
 def category_of(prev) -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..functions.codes import code_prefix, pad_code, upper_key
+from ..functions.codes import code_as_string, code_prefix, upper_key
 from ..tables import bounded_broadcast
 
 
@@ -80,14 +80,15 @@ def enrich(
     """County rows with br_state and state_name in front and the state facts at the end.
 
     ``fips_state`` is the first two characters of the code as stored (after optional
-    zero padding of short codes). The columns of ``counties`` pass through unchanged.
+    zero padding of short codes); a numeric code column becomes text. The other columns of ``counties`` pass through unchanged.
     """
-    if pad_to is not None:
-        counties = counties.withColumn(code_col, pad_code(code_col, pad_to))
+    if dict(counties.dtypes)[code_col] != "string" or pad_to is not None:
+        counties = counties.withColumn(code_col, code_as_string(code_col, pad_to))
     passthrough = [c for c in counties.columns]
     left = counties.withColumn("fips_state", code_prefix(code_col))
-    right = bounded_broadcast(dim) if broadcast_dim else dim
-    joined = left.join(right, left.fips_state == right.fips_code, "left")
+    right = dim.withColumnRenamed("fips_code", "_state_code")
+    right = bounded_broadcast(right) if broadcast_dim else right
+    joined = left.join(right, F.col("fips_state") == F.col("_state_code"), "left")
     return joined.select(
         "br_state",
         "state_name",

@@ -34,13 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
     executor can reach. Only when the session names none (local runs and tests) a
-    fresh local folder is created and registered as the context's checkpoint folder.
+    fresh local folder is created and registered as the context's checkpoint folder;
+    any other master raises an error then.
     ``spark.checkpoint.dir`` itself is a core setting that cannot change at run time.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not path and jdir.isDefined():
         path = jdir.get()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="countyflow-")
     if not jdir.isDefined():

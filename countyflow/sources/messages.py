@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json_text import strict_json
+
 MESSAGE_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary"
 )
@@ -31,7 +33,7 @@ def int_field(v: Column, key: str) -> Column:
     as_text = F.call_function("try_variant_get", x, F.lit("$"), F.lit("string"))
     return (
         F.when(t.isin(*INT_TYPES), F.call_function("try_variant_get", x, F.lit("$"), F.lit("bigint")))
-        .when((t == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+        .when((t == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint"))
     )
 
 
@@ -54,7 +56,7 @@ def parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
     (NULL for a JSON object, else why the message is rejected)."""
     raw = F.col(value_col)
     text = F.call_function("make_valid_utf8", raw.cast("string"))
-    v = F.call_function("try_parse_json", text)
+    v = strict_json(text)
     out = df.withColumn("_v", v)
     reason = (
         F.when(raw.isNull(), "null_value")
