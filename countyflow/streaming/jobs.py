@@ -1,8 +1,8 @@
 """Streaming jobs over the county message log.
 
 Every job reads the log as a stream, drops landed copies of a message (equal topic,
-partition and offset) with state bounded by the lateness the log promises, and runs
-until it has caught up (``availableNow``). Checkpoints live in the shared folder, so a
+partition and offset), however late either arrives, and runs until it has caught up
+(``availableNow``). Checkpoints live in the shared folder, so a
 restart resumes where the last committed batch ended.
 """
 
@@ -16,15 +16,29 @@ from ..operators.enrich import latest_lookup, state_dimension
 from ..session import new_run_dir
 from ..sources.messages import MESSAGE_KEY, accepted_messages, landed_message_stream, rejected_messages
 from ..tables import bounded_broadcast, read_table
-from .sinks import append_parquet, await_caught_up, read_keyed_table, upsert_stream
+from .sinks import append_parquet, await_caught_up, folder_exists, read_keyed_table, upsert_stream
 
-# Messages arrive up to 21 days after their event time; state is kept a day longer.
-MAX_LATENESS = "22 days"
 
+def unique_messages(stream: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once. No message is too late: the keys stay in the
+    state store, which should be the RocksDB one for a long log."""
+    return stream.dropDuplicates(MESSAGE_KEY)
 
-def unique_messages(stream: DataFrame, lateness: str = MAX_LATENESS) -> DataFrame:
-    """Each (topic, partition, offset) once; its state expires after ``lateness``."""
-    return stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+def new_messages(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
+    """The batch's messages that no earlier batch had, each once.
+
+    The keys of every batch are written to ``<out_root>/_offsets``; a batch reads those of
+    earlier ones within its own range of offsets.
+    """
+    spark, path = batch.sparkSession, f"{out_root}/_offsets"
+    own = batch.dropDuplicates(MESSAGE_KEY)
+    if batch_id and folder_exists(spark, path):
+        ends = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+        earlier = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col("offset").between(F.lit(ends.low), F.lit(ends.high)))
+        own = own.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*batch.columns)
+    own.select(*MESSAGE_KEY).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return own
 
 
 # ---------------------------------------------------------------- landing
@@ -33,7 +47,7 @@ def unique_messages(stream: DataFrame, lateness: str = MAX_LATENESS) -> DataFram
 def _land_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Write one micro-batch's accepted rows and rejects, each replacing its batch folder,
     so a replayed batch leaves exactly one copy of its rows."""
-    rows = batch.persist()
+    rows = new_messages(batch, batch_id, out_root).persist()
     try:
         accepted_messages(rows).write.mode("overwrite").parquet(f"{out_root}/county_measures/batch={batch_id}")
         rejected_messages(rows).write.mode("overwrite").parquet(f"{out_root}/county_rejects/batch={batch_id}")
@@ -49,8 +63,7 @@ def land_messages(stream: DataFrame, out_root: str, once: bool = True) -> None:
     tables under its batch id, and the checkpoint records which batches are done.
     """
     writer = (
-        unique_messages(stream)
-        .writeStream.option("checkpointLocation", f"{out_root}/_chk/landing")
+        stream.writeStream.option("checkpointLocation", f"{out_root}/_chk/landing")
         .foreachBatch(lambda df, bid: _land_batch(df, bid, out_root))
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -239,27 +252,22 @@ def retry_flags(rows: DataFrame, window_us: int, chunk_us: int = 86_400_000_000)
 def dedup_retries_batch(batch: DataFrame, batch_id: int, out_root: str, window_us: int) -> None:
     """Write the batch's messages that are neither copies nor retries.
 
-    Earlier batches' messages within ``window_us`` of the newest event time seen are
+    Earlier batches' messages within ``window_us`` of their partition's newest event time are
     kept as a small tail table and take part as candidates; older state is not kept.
     Output and tail are written per batch id, so a replayed batch rewrites them.
     """
     spark = batch.sparkSession
     cols = ["topic", "partition", "offset", "timestamp", "value"]
-    fs_path = f"{out_root}/_tail/batch={batch_id - 1}"
-    try:
-        tail = spark.read.parquet(fs_path).select(*cols)
-    except Exception:
-        tail = batch.select(*cols).where(F.lit(False))
-    mine = batch.select(*cols).dropDuplicates(MESSAGE_KEY).join(tail.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    tail_path = f"{out_root}/_tail/batch={batch_id - 1}"
+    tail = spark.read.parquet(tail_path).select(*cols) if batch_id else batch.select(*cols).where(F.lit(False))
+    mine = new_messages(batch.select(*cols), batch_id, out_root)
     both = mine.withColumn("_prior", F.lit(False)).unionByName(tail.withColumn("_prior", F.lit(True)))
     flagged = retry_flags(both, window_us).cache()
     kept = flagged.where(~F.col("_prior") & ~F.col("_retry")).select(*cols)
     kept.write.mode("overwrite").parquet(f"{out_root}/kept/batch={batch_id}")
-    newest = flagged.agg(F.max("_us")).first()[0]
-    if newest is None:
-        new_tail = tail
-    else:
-        new_tail = flagged.where(F.col("_us") >= F.lit(newest - window_us)).select(*cols)
+    place = ["topic", "partition"]
+    newest = flagged.groupBy(*place).agg(F.max("_us").alias("_newest"))
+    new_tail = flagged.join(newest, place).where(F.col("_us") >= F.col("_newest") - window_us).select(*cols)
     new_tail.write.mode("overwrite").parquet(f"{out_root}/_tail/batch={batch_id}")
     flagged.unpersist()
 

@@ -32,6 +32,9 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, once: bool = T
 
 
 BUCKET = "_bucket"
+# Marks a row without data, which each rewritten bucket holds, so that one that a merge empties
+# is replaced as well.
+FILLER = "_filler"
 
 
 def keyed_table_path(root: str, name: str) -> str:
@@ -40,15 +43,19 @@ def keyed_table_path(root: str, name: str) -> str:
 
 def read_keyed_table(spark, root: str, name: str) -> DataFrame:
     """The current rows of a keyed table, without its bucket column."""
-    return spark.read.parquet(keyed_table_path(root, name)).drop(BUCKET)
+    return spark.read.parquet(keyed_table_path(root, name)).where(~F.col(FILLER)).drop(BUCKET, FILLER)
 
 
-def keyed_table_exists(spark, root: str, name: str) -> bool:
+def folder_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(keyed_table_path(root, name))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def keyed_table_exists(spark, root: str, name: str) -> bool:
+    return folder_exists(spark, keyed_table_path(root, name))
+
+
 def upsert_batch(
     batch: DataFrame,
     root: str,
@@ -78,15 +85,14 @@ def upsert_batch(
     touched = [r[0] for r in gone.select(bucket().alias(BUCKET)).distinct().collect()]
     if not touched:
         return
-    try:
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    except Exception:  # no table yet
-        current = None
-    if current is None:
+    if not keyed_table_exists(spark, root, name):
         merged = rows
     else:
+        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & ~F.col(FILLER)).drop(FILLER)
         cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(gone[k]) for k in keys])
         merged = current.join(gone, cond, "left_anti").unionByName(rows)
+    fillers = spark.createDataFrame([(b, True) for b in touched], f"{BUCKET} int, {FILLER} boolean")
+    merged = merged.withColumn(FILLER, F.lit(False)).unionByName(fillers, allowMissingColumns=True)
     merged.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
