@@ -52,7 +52,7 @@ def set_code(own: np.ndarray) -> np.int64:
 
 def shared_shingles(sets: DataFrame, whole: bool) -> DataFrame:
     """For each class of sets, the shingles that it shares with another one: ``class``, ``n``
-    (size of the set), ``shared`` (array of count, owner and code). With ``whole``, the column
+    (size of the set), ``shared`` (array of ``count`` and ``tie``, its code). With ``whole``, the column
     ``elements`` has the sets; else ``text`` has the texts, and only the least shingles count."""
     owners = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -105,18 +105,13 @@ def shared_shingles(sets: DataFrame, whole: bool) -> DataFrame:
         _, place, count = np.unique(code, return_inverse=True, return_counts=True)
         count = count[place]
         code, of, size, count = (x[count > 1] for x in (code, of, size, count))
-        order = np.argsort(of, kind="stable")
-        starts = np.flatnonzero(np.concatenate([[True], of[order][1:] != of[order][:-1]])) if len(of) else np.zeros(0, np.int64)
-        shared = pa.StructArray.from_arrays([pa.array(count[order].astype(np.int64)), pa.array(code[order].view(np.int64))], ["count", "code"])
-        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(of)).astype(np.int32)), shared)
-        owner = pa.array(np.full(len(starts), table["owner"][0].as_py(), np.int32))
-        return pa.table({"class": pa.array(of[order][starts]), "n": pa.array(size[order][starts]), "owner": owner, "shared": lists})
+        tie = np.uint64(table["owner"][0].as_py()) << np.uint64(40) | code
+        return pa.table({"class": of, "n": size, "count": count.astype(np.int32), "tie": tie.view(np.int64)})
 
     told = sets.mapInArrow(send, "owner int, codes binary, steps binary, classes binary, sizes binary").groupBy("owner").applyInArrow(
-        answer, "class long, n int, owner int, shared array<struct<count:long,code:long>>"
+        answer, "class long, n int, count int, tie long"
     )
-    owned = F.transform("shared", lambda s: F.struct(s["count"].alias("count"), F.col("owner").alias("owner"), s["code"].alias("code")))
-    return told.groupBy("class", "n").agg(F.flatten(F.collect_list(owned)).alias("shared"))
+    return told.groupBy("class", "n").agg(F.collect_list(F.struct("count", "tie")).alias("shared"))
 
 
 def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -164,11 +159,11 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     alike = F.floor((F.col("n") * 4 + 4) / 5).cast("int")
     rarest = F.slice(F.sort_array("shared"), 1, F.size("shared") - alike + 1)
     ties = staged(
-        shared_shingles(sets.select("elements"), whole=True).where(F.size("shared") >= alike).select("class", F.explode(rarest).alias("tie")).select("class", "tie.owner", "tie.code"),
+        shared_shingles(sets.select("elements"), whole=True).where(F.size("shared") >= alike).select("class", F.explode(rarest["tie"]).alias("tie")),
         "shingle-ties",
     )
-    heads = ties.groupBy("owner", "code").agg(F.min("class").alias("head"), F.count("*").alias("members")).where("members > 1")
-    clusters = connected_components(ties.join(heads, ["owner", "code"]).select(F.col("class").alias("a"), F.col("head").alias("b")))
+    heads = ties.groupBy("tie").agg(F.min("class").alias("head"), F.count("*").alias("members")).where("members > 1")
+    clusters = connected_components(ties.join(heads, "tie").select(F.col("class").alias("a"), F.col("head").alias("b")))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     clustered = sets.join(clusters.join(sizes, "component"), F.col("class") == F.col("node")).select("id", "component", "blocks", "elements")
     # a cluster too large for one tree is cut into blocks, and each pair of blocks meets in a tree
