@@ -82,7 +82,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     suffixes = staged(texts.mapInArrow(keep, f"id {kind}, start int, code long"), "suffixes")
     repeated = suffixes.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
     places = suffixes.join(repeated, "code").select("id", F.struct("start", F.ceil(F.col("n") / CROWD).cast("int").alias("parts")).alias("place"))
-    wanted = staged(places.groupBy("id").agg(F.array_distinct(F.collect_list("place")).alias("places")), "repeated-suffixes")
+    wanted = staged(places.groupBy("id").agg(F.collect_set("place").alias("places")), "repeated-suffixes")
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder()
