@@ -65,7 +65,7 @@ def mix_sources(
 
     Returns doc_id, size (words of the text; null has none), source_size, target (of its
     source), taken (words in the mix, repeats counted), first_shard (null if nothing is taken).
-    A source's words come within a block of its target, and no document is taken more than
+    A source's words come within half a block of its target, and no document is taken more than
     ``most`` times, rounded up. Every row gives one row; rows that repeat an id count as
     documents of their own. Reruns agree. Other columns are ignored.
     """
@@ -91,14 +91,15 @@ def mix_sources(
 
     # Sainte-Lague gives seat j (from 0) the quotient target / (2j + 1), so after shard k of the
     # mix a source holds round(target * k / shards / block_words) blocks
-    quota = F.round(F.col("target") / block_words)
-    blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
+    # that follow each other through its words, and from the end through the start again
+    quota = F.least(F.round(F.col("target") / block_words) * block_words, F.floor(F.col("source_size") * most)).cast("long")
+    size = F.greatest("source_size", F.lit(1))
     plan = targets.select(
         F.col("source").alias("from"),
         "source_size",
         "target",
-        F.floor(quota / blocks).alias("rounds"),
-        (F.pmod(quota, blocks) * block_words).cast("long").alias("rest"),
+        F.floor(quota / size).alias("rounds"),
+        F.pmod(quota, size).alias("rest"),
     )
     both = spread.join(plan, F.col("source").eqNullSafe(F.col("from")))
     once_more = F.greatest(F.least(F.col("first") + F.col("size"), F.col("rest")) - F.col("first"), F.lit(0))

@@ -92,7 +92,7 @@ def test_source_mix(spark, tiny_dir, odd_documents, no_documents):
         targets = expected_targets(sizes)
         for r in mixed:
             assert r.source_size == sizes[r.source] and math.isclose(r.target, targets[r.source], rel_tol=1e-9)
-        assert all(abs(taken[s] - targets[s]) <= 32 for s in sizes)
+        assert all(abs(taken[s] - targets[s]) <= 8 for s in sizes)
     assert sorted(map(tuple, mix_sources(docs).collect())) == sorted(map(tuple, mix_sources(docs.repartition(5)).collect()))
     assert mix_sources(no_documents).count() == 0
 
