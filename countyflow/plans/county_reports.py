@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import norm_name
+from ..functions.codes import code5, norm_name
 from ..operators.county_stats import (
     both_known_sum,
     category_of,
@@ -224,6 +224,57 @@ def state_abbr_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes for documents whose own one is missing or of no known state.
+
+    Documents of the same county name and state that have a usable code offer it; where
+    they agree on one, it is the repaired code. Names are compared per distinct spelling, so
+    a hot county is reduced before it is shuffled.
+    """
+    known = read_table(spark, data_dir, "fips_states").select(F.col("fips_code").alias("_state")).distinct()
+    docs = _docs(spark, data_dir).select("_id", "fips_county", "county_name", "state_abbr", code5("fips_county").alias("code5"))
+    docs = docs.join(bounded_broadcast(known), F.substring("code5", 1, 2) == F.col("_state"), "left")
+    place = [
+        F.nullif(norm_name("county_name"), F.lit("")).alias("_name"),
+        F.nullif(F.upper(F.trim("state_abbr")), F.lit("")).alias("_abbr"),
+    ]
+    spellings = docs.where(F.col("_state").isNotNull()).select("county_name", "state_abbr", "code5").distinct()
+    offers = spellings.select(*place, "code5").groupBy("_name", "_abbr").agg(
+        F.countDistinct("code5").alias("_codes"), F.min("code5").alias("_code")
+    )
+    broken = docs.where(F.col("_state").isNull()).select("_id", "fips_county", *place)
+    return broken.join(bounded_broadcast(offers), ["_name", "_abbr"], "left").select(
+        "_id",
+        "fips_county",
+        F.coalesce("_codes", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("_codes") == 1, F.col("_code")).alias("repaired_code"),
+    )
+
+
+def compare_survey_and_stream(docs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each county's prevalence in its latest survey year beside that of its newest message.
+
+    ``latest`` has one row per ``fips_county`` with ``timestamp``, ``cases_asd`` and ``pop``.
+    A county that only one side has keeps NULLs for the other.
+    """
+    surveys = pooled_units(docs).where(four_digit_year().isNotNull()).groupBy("code5").agg(
+        F.max("survey_year").alias("survey_year"), F.max_by("prevalence", "survey_year").alias("survey_prevalence")
+    )
+    streamed = latest.where(F.col("fips_county").between(0, 99_999)).select(
+        F.lpad(F.col("fips_county").cast("string"), 5, "0").alias("code5"),
+        F.col("timestamp").alias("streamed_at"),
+        F.when(F.col("pop") != 0, F.col("cases_asd") / F.col("pop")).alias("stream_prevalence"),
+    )
+    return surveys.join(streamed, "code5", "full_outer").select(
+        "code5",
+        "survey_year",
+        "survey_prevalence",
+        "streamed_at",
+        "stream_prevalence",
+        (F.col("stream_prevalence") - F.col("survey_prevalence")).alias("difference"),
+    )
+
+
 def duplicate_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of re-inserted copies and the copy to keep (earliest stored, then smallest id)."""
     docs = _docs(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import utc_date
 from ..operators.enrich import latest_lookup, state_dimension
+from ..plans.county_reports import compare_survey_and_stream
 from ..session import new_run_dir
 from ..sources.messages import MESSAGE_KEY, accepted_messages, landed_message_stream, rejected_messages
 from ..tables import bounded_broadcast, read_table
@@ -113,6 +114,12 @@ def stream_latest_per_county(spark: SparkSession, data_dir: str, out_root: str |
     return read_keyed_table(spark, out_root, "latest")
 
 
+def survey_stream_comparison(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stored survey prevalence of each county beside its newest streamed measures."""
+    latest = stream_latest_per_county(spark, data_dir, out_root)
+    return compare_survey_and_stream(read_table(spark, data_dir, "county_docs"), latest)
+
+
 def daily_category_counts(stream: DataFrame, out_root: str) -> None:
     """Upsert daily counts per map category (by event time) into ``<out_root>/daily``."""
     acc = accepted_messages(unique_messages(stream))

@@ -153,3 +153,34 @@ def test_interval_forms(spark):
     got = {r._id: r.status for r in county_quality.interval_checks(df).collect()}
     assert got == {"a": "ok", "b": "ok", "c": "point_mismatch", "d": "outside", "e": "inverted",
                    "f": "no_prevalence", "g": "no_interval", "h": "no_interval"}
+
+
+def test_codes_are_repaired_from_records_that_agree(spark, tmp_path):
+    # county records made up for this test
+    rows = [
+        ("a", "01001", "Alden ", "AL"), ("b", "1001.0", "ALDEN", "al "), ("c", "01003", "North Bay", "AL"), ("d", "01005", "north  bay", "AL"),
+        ("e", "nan", "alden", "AL"), ("f", None, "North Bay", "AL"), ("g", "99001", "Alden", "AL"), ("h", None, None, "AL"),
+        ("i", None, "Alden", ""), ("j", None, "\u00c1lden", "AL"), ("k", None, "Alden", "NB"),
+    ]
+    spark.createDataFrame(rows, "_id string, fips_county string, county_name string, state_abbr string").write.parquet(str(tmp_path / "county_docs.parquet"))
+    spark.createDataFrame([("01",), ("01",), (None,)], "fips_code string").write.parquet(str(tmp_path / "fips_states.parquet"))
+    got = sorted(tuple(r) for r in county_reports.repair_county_codes(spark, str(tmp_path)).collect())
+    assert got == [
+        ("e", "nan", 1, "01001"), ("f", None, 2, None), ("g", "99001", 1, "01001"), ("h", None, 0, None),
+        ("i", None, 0, None), ("j", None, 0, None), ("k", None, 0, None),
+    ]
+
+
+def test_survey_beside_stream(spark):
+    import datetime as dt
+
+    at = dt.datetime(2031, 5, 1)
+    docs = [("4013", "2029", "10", "1,000"), ("4013", "2030", "20", "1000"), ("4013", "later", "1", "10"), ("01001", "2030", "1", "100")]
+    docs = spark.createDataFrame([*docs, docs[1]], "fips_county string, survey_year string, asd_cases string, population string")
+    latest = spark.createDataFrame([(4013, at, 30, 1000), (7, at, 5, 0), (-1, at, 1, 1), (100_000, at, 1, 1)], "fips_county long, timestamp timestamp, cases_asd long, pop long")
+    got = {r.code5: tuple(r)[1:] for r in county_reports.compare_survey_and_stream(docs, latest).collect()}
+    assert got == {
+        "04013": ("2030", 0.02, at, 0.03, pytest.approx(0.01)),
+        "01001": ("2030", 0.01, None, None, None),
+        "00007": (None, None, at, None, None),
+    }
