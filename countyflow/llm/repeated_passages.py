@@ -3,7 +3,8 @@
 Only suffixes that begin at minimisers are kept: of every 31 neighbouring 20-word stretches,
 the one with the least hash. A passage of 50 words holds such a place, with 15 more words of
 the passage before or behind it. Suffixes that share these 35 words are sorted, neighbours are
-compared, and their match is extended to the left and right.
+compared, and their match is extended to the left and right. A suffix found in very many
+places isn't sorted in one task: there, the 50-word windows around it are counted instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyflow.llm.staging import staged, with_ids
+from countyflow.llm.staging import join_counted, staged, with_ids
 from countyflow.llm.word_codes import WordCoder, Words, runs_of
 
 STRETCH, NEAR = 20, 31
@@ -24,6 +25,7 @@ SHARED = STRETCH + SIDE
 REACH = 30
 LEAST = 50
 CROWD = 20_000
+TASK_PLACES = 500_000
 
 
 def least_in_reach(values: np.ndarray, width: int, least=np.minimum) -> np.ndarray:
@@ -48,14 +50,15 @@ def minimisers(words: Words) -> np.ndarray:
     return np.flatnonzero(least_in_reach(np.concatenate([edge, lows, edge]), NEAR, np.maximum) == stretches + np.uint64(1))
 
 
-def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowd: int = CROWD) -> DataFrame:
     """Passages of 50 words or more that stand in more than one place.
 
     Returns doc_id, first_word, last_word (from 0), n_words, other_id (a document with the
     passage, maybe the same) for every such place; overlapping ones are joined. Words are
     compared after lower-casing A-Z. Texts that are null or shorter than 50 words give no row,
     nor do clean ones. Rows that repeat an id count as documents of their own if their texts
-    differ in place, and as one document if not. Other columns are ignored.
+    differ in place, and as one document if not. Other columns are ignored. Suffixes in more
+    than ``crowd`` places are matched by counting windows, which finds the same words.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -80,18 +83,25 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 )
 
     suffixes = staged(texts.mapInArrow(keep, f"id {kind}, start int, code long"), "suffixes")
-    repeated = suffixes.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
-    places = suffixes.join(repeated, "code").select("id", F.struct("start", F.ceil(F.col("n") / CROWD).cast("int").alias("parts")).alias("place"))
-    wanted = staged(places.groupBy("id").agg(F.collect_set("place").alias("places")), "repeated-suffixes")
+    repeated = staged(suffixes.groupBy("code").agg(F.count("*").alias("n")).where("n > 1"), "repeated-codes")
+    places = join_counted(suffixes, repeated, "code", ["id", "start"], crowd)
+
+    def texts_with(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Texts with the places found in them, and the places alone."""
+        wanted = staged(found.groupBy("id").agg(F.collect_set("start").alias("places")), "repeated-suffixes")
+        return with_ids(texts, "id", wanted.select("id")).join(wanted, "id").select("id", "text", "places"), wanted
+
+    def places_in(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each place, and the place among all words of the step."""
+        own = batch["places"].slice(words.first_row, len(words.at) - 1)
+        row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy(zero_copy_only=False))
+        return row, own.flatten().to_numpy(zero_copy_only=False) + words.at[row]
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder()
         for batch in batches:
             for words in coder.words(batch["text"]):
-                own = batch["places"].slice(words.first_row, len(words.at) - 1)
-                found = own.flatten()
-                row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy(zero_copy_only=False))
-                start = found.field("start").to_numpy(zero_copy_only=False) + words.at[row]
+                row, start = places_in(batch, words)
                 codes = runs_of(words.codes, SHARED)
                 small = (words.codes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
                 small = np.concatenate([np.zeros(REACH, np.uint32), small, np.zeros(REACH, np.uint32)])
@@ -103,20 +113,31 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(codes[start].view(np.int64)),
-                        found.field("parts"),
                         batch["id"].take(pa.array(row + words.first_row)),
                         pa.array((start - words.at[row]).astype(np.int32)),
                         binary(left),
                         binary(right),
                     ],
-                    ["code", "parts", "id", "start", "left", "right"],
+                    ["code", "id", "start", "left", "right"],
                 )
 
-    around = with_ids(texts, "id", wanted.select("id")).join(wanted, "id").select("id", "text", "places").mapInArrow(
-        look_around, f"code long, parts int, id {kind}, start int, left binary, right binary"
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = WordCoder()
+        for batch in batches:
+            for words in coder.words(batch["text"]):
+                row, start = places_in(batch, words)
+                first = (start[:, None] - np.arange(LEAST - SHARED + 1)).ravel()
+                row = np.repeat(row, LEAST - SHARED + 1)
+                fits = (first >= words.at[row]) & (first + LEAST <= words.at[row + 1])
+                row, first = np.unique(np.stack([row[fits], first[fits]]), axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["id"].take(pa.array(row + words.first_row)),
+                        pa.array((first - words.at[row]).astype(np.int32)),
+                        pa.array(runs_of(words.codes, LEAST)[first].view(np.int64)),
+                    ],
+                    ["id", "first", "code"],
+                )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -144,11 +165,22 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             }
         )
 
-    spans = (
-        around.withColumn("task", F.pmod(F.xxhash64("code", part), F.lit(tasks)))
+    around, sorted_places = texts_with(places.where(F.col("n") <= crowd))
+    n_places = sorted_places.agg(F.sum(F.size("places"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_places // TASK_PLACES)
+    neighbours = (
+        around.mapInArrow(look_around, f"code long, id {kind}, start int, left binary, right binary")
+        .withColumn("task", F.pmod(F.xxhash64("code"), F.lit(tasks)))
         .groupBy("task")
-        .applyInArrow(lambda table: compare(table.drop_columns(["task", "parts"])), f"id {kind}, first int, last int, other {kind}")
+        .applyInArrow(lambda table: compare(table.drop_columns(["task"])), f"id {kind}, first int, last int, other {kind}")
+    )
+    crowded, _ = texts_with(places.where(F.col("n") > crowd))
+    counted = staged(crowded.mapInArrow(windows, f"id {kind}, first int, code long"), "crowded-windows")
+    several = counted.groupBy("code").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.max("id").alias("most")).where("n > 1")
+    in_crowds = join_counted(counted, staged(several, "repeated-windows"), "code", ["id", "first"], crowd).select(
+        "id", "first", (F.col("first") + LEAST - 1).alias("last"), F.when(F.col("least") == F.col("id"), F.col("most")).otherwise(F.col("least")).alias("other")
     )
+    spans = neighbours.unionByName(in_crowds)
     in_text = Window.partitionBy("id").orderBy("first", "last")
     gap = F.col("first") > F.coalesce(F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)) + 1, F.lit(-1))
     joined = spans.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_text))

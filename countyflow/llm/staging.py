@@ -25,3 +25,20 @@ def with_ids(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20)).cast("int")
     buckets = wanted.select(bucket(wanted.columns[0]).alias("_bucket")).distinct()
     return df.join(F.broadcast(buckets), bucket(column) == F.col("_bucket"), "left_semi")
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, spread: list[str], most: int) -> DataFrame:
+    """Join ``rows`` with ``counted``, which holds each key once with its number of rows ``n``.
+
+    A key of more than ``most`` rows is split over several tasks by a hash of the columns
+    ``spread``. Which keys are split is told by hash buckets, a million at most.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(1 << 20)).cast("int")
+    hot = F.broadcast(
+        counted.where(F.col("n") > most).groupBy(bucket.alias("_bucket")).agg(F.max(F.ceil(F.col("n") / most)).cast("int").alias("_parts"))
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    split = lambda df, part: df.withColumn("_bucket", bucket).join(hot, "_bucket", "left").withColumn("_part", part).drop("_bucket", "_parts")
+    left = split(rows, F.pmod(F.xxhash64(*spread), parts).cast("int"))
+    right = split(counted, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.join(right, [key, "_part"]).drop("_part")
