@@ -25,7 +25,7 @@ def county_issues(docs: DataFrame, fips_states: DataFrame) -> DataFrame:
         F.when(F.col("cases").isNull(), F.lit("no_cases")),
         F.when(F.col("pop").isNull() | (F.col("pop") == 0), F.lit("no_pop")),
         F.when(F.col("cases") > F.col("pop"), F.lit("cases_above_pop")),
-        F.when(~F.coalesce(F.trim("survey_year").rlike(r"^[0-9]{4}$"), F.lit(False)), F.lit("no_year")),
+        F.when(~F.coalesce(F.trim("survey_year").rlike(r"^[0-9]{4}\z"), F.lit(False)), F.lit("no_year")),
         F.when(~F.coalesce(F.col("map_category").isin(*CATEGORIES), F.lit(False)), F.lit("bad_category")),
     ]
     issues = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
@@ -199,7 +199,7 @@ def interval_checks(docs: DataFrame) -> DataFrame:
     def part(i):
         return F.when(parsed, F.regexp_extract(ci, INTERVAL_PATTERN, i)).try_cast("double")
 
-    prev = F.when(F.trim("prevalence").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.trim("prevalence").try_cast("double"))
+    prev = F.when(F.trim("prevalence").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.trim("prevalence").try_cast("double"))
     m = with_measures(docs).select(
         "_id", "code5", "survey_year", prev.alias("prevalence"), part(1).alias("ci_point"),
         part(2).alias("ci_low"), part(3).alias("ci_high"), parsed.alias("_parsed"),

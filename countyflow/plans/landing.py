@@ -3,7 +3,7 @@ and the HTML population pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import presets
@@ -266,20 +266,30 @@ def _page_texts(fetch_log: DataFrame, sources=POPULATION_SOURCES) -> DataFrame:
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the first wikitable of every accepted population page, copies kept."""
-    return html_tables.html_cells(_page_texts(_log(spark, data_dir)))
+    cells = html_tables.html_cells(_page_texts(_log(spark, data_dir)))
+    return cells.select("fetch_id", "row_idx", "col_idx", "is_header", "text")
 
 
 def _newest_table_page(fetch_log: DataFrame, source: str) -> DataFrame:
-    """Cells of the newest accepted page of a source that holds a wikitable."""
-    pages = one_copy(_page_texts(fetch_log, (source,)))
-    cells = html_tables.html_cells(pages)
-    dated = cells.select("fetch_id").distinct().join(pages.select("fetch_id", "fetched_at"), "fetch_id")
-    newest = dated.agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    chosen = cells.join(newest, "fetch_id", "left_semi")
-    # the page's cells feed headers, body rows and checks; parse once and keep them in
-    # the shared checkpoint folder rather than re-running the parser in every branch
+    """Cells of the newest accepted page of a source that holds a wikitable.
+
+    Pages are parsed from the newest backwards, more of them at each step, until one has
+    a table; as a rule the first does, whatever the length of the history.
+    """
     shared_dir(fetch_log.sparkSession)
-    return chosen.checkpoint(eager=True)
+    pages = _page_texts(fetch_log, (source,))
+    dated = one_copy(pages.select("fetch_id", "fetched_at"))
+    total, tried = dated.count(), 1
+    while True:
+        newest = dated.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).limit(tried)
+        # the cells feed headers, body rows and checks; parse once and keep them in the
+        # shared checkpoint folder rather than re-running the parser in every branch
+        cells = html_tables.html_cells(one_copy(pages.join(newest.select("fetch_id"), "fetch_id", "left_semi"))).checkpoint(eager=True)
+        if tried >= total or not cells.isEmpty():
+            break
+        tried *= 16
+    found = newest.join(cells.select("fetch_id").distinct(), "fetch_id")
+    return cells.join(found.agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")), "fetch_id", "left_semi")
 
 
 def require_headers(rows: DataFrame, headers: DataFrame, mapping: dict[str, str]) -> DataFrame:
@@ -305,7 +315,7 @@ def require_headers(rows: DataFrame, headers: DataFrame, mapping: dict[str, str]
 def to_count(c) -> F.Column:
     """A population cell as bigint after removing commas; empty, 'N/A', '—' give NULL."""
     s = F.regexp_replace(F.col(c) if isinstance(c, str) else c, ",", "")
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def ingest_state_population(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -326,9 +336,7 @@ def state_population_from_log(
     as integers (commas removed, anything else NULL) and the rest stay text.
     """
     cells = _newest_table_page(fetch_log, presets.SOURCE_STATE_POPULATION)
-    flat = html_tables.flattened_headers(cells)
-    rows = html_tables.pivot_columns(html_tables.body_rows(cells), flat, headers)
-    rows = require_headers(rows, flat, headers)
+    rows = require_headers(html_tables.pivot_columns(cells, headers), cells.where("is_header"), headers)
     return rows.select(
         "row_no", *[(to_count(c) if c in count_columns else F.col(c)).alias(c) for c in headers.values()]
     )
@@ -351,22 +359,21 @@ def peer_population_from_log(fetch_log: DataFrame, headers: dict[str, str] = pre
         .where(F.col("row_idx") == F.col("_top"))
         .select("fetch_id", "col_idx", F.col("text").alias("header"))
     )
-    rows = html_tables.pivot_columns(html_tables.body_rows(cells), heads, headers)
-    rows = require_headers(rows, heads, headers)
+    titled = cells.drop("header").join(heads, ["fetch_id", "col_idx"])
+    rows = require_headers(html_tables.pivot_columns(titled, headers), heads, headers)
     return rows.select("row_no", *headers.values())
 
 
 def state_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """State populations from every accepted snapshot of the state population page.
 
-    Column positions are found per page by joining on the flattened header texts, so
+    Columns are found by each page's own flattened header texts, so
     pages with moved columns are still read right and nothing is collected.
     """
     pages = one_copy(_page_texts(_log(spark, data_dir), (presets.SOURCE_STATE_POPULATION,)))
     cells = html_tables.html_cells(pages)
-    headers = html_tables.flattened_headers(cells)
     wanted = {k: v for k, v in presets.STATE_POPULATION_HEADERS.items() if v in ("region", "pop_2030")}
-    rows = html_tables.pivot_columns(html_tables.body_rows(cells), headers, wanted)
+    rows = html_tables.pivot_columns(cells, wanted)
     out = rows.join(pages.select("fetch_id", "fetched_at"), "fetch_id")
     return out.select("fetch_id", "fetched_at", "row_no", "region", to_count("pop_2030").alias("pop_2030"))
 
@@ -413,20 +420,21 @@ def typed_from_log(fetch_log: DataFrame) -> DataFrame:
     """Typed long-format cells of every accepted population page in ``fetch_log``."""
     pages = one_copy(_page_texts(fetch_log))
     cells = html_tables.html_cells(pages)
-    headers = html_tables.flattened_headers(cells)
-    body = html_tables.body_rows(cells)
+    body = cells.where(~F.col("is_header"))
     value = F.regexp_replace("text", ",", "")
     missing = F.col("text").isin(*NA_TEXTS)
-    is_int = value.rlike(r"^[+-]?[0-9]+$")
-    is_num = value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    is_int = value.rlike(r"^[+-]?[0-9]+\z")
+    is_num = value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     typed = body.select(
-        "fetch_id", "row_no", "col_idx", "text", missing.alias("missing"), value.alias("value"),
+        "fetch_id", "row_no", "col_idx", "column_name", "text", missing.alias("missing"), value.alias("value"),
         is_int.alias("is_int"), is_num.alias("is_num"),
     )
-    kinds = typed.groupBy("fetch_id", "col_idx").agg(
-        F.bool_and(F.col("missing") | F.col("is_int")).alias("_all_int"),
-        F.bool_and(F.col("missing") | F.col("is_num")).alias("_all_num"),
-        F.bool_and("missing").alias("_all_missing"),
+    column = Window.partitionBy("fetch_id", "col_idx")
+    typed = typed.select(
+        "*",
+        F.bool_and(F.col("missing") | F.col("is_int")).over(column).alias("_all_int"),
+        F.bool_and(F.col("missing") | F.col("is_num")).over(column).alias("_all_num"),
+        F.bool_and("missing").over(column).alias("_all_missing"),
     )
     kind = (
         F.when(F.col("_all_missing"), "empty")
@@ -434,14 +442,13 @@ def typed_from_log(fetch_log: DataFrame) -> DataFrame:
         .when(F.col("_all_num"), "float")
         .otherwise("string")
     )
-    out = typed.join(kinds, ["fetch_id", "col_idx"]).join(headers, ["fetch_id", "col_idx"], "left")
-    out = out.join(pages.select("fetch_id", "source"), "fetch_id")
+    out = typed.join(pages.select("fetch_id", "source"), "fetch_id")
     return out.select(
         "fetch_id",
         "source",
         "row_no",
         "col_idx",
-        F.coalesce("header", F.concat(F.lit("Unnamed: "), F.col("col_idx").cast("string"))).alias("column_name"),
+        "column_name",
         kind.alias("kind"),
         "text",
         F.when((kind == "integer") & ~F.col("missing"), F.col("value").try_cast("bigint")).alias("int_value"),
@@ -450,3 +457,33 @@ def typed_from_log(fetch_log: DataFrame) -> DataFrame:
         ),
         F.when(~F.col("missing"), F.col("value")).alias("string_value"),
     )
+
+
+def population_page_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of every accepted population page, with the name that enrichment gives them
+    and how many of their cells are missing or numeric, to notice a changed header."""
+    return page_columns_from_log(_log(spark, data_dir))
+
+
+def page_columns_from_log(fetch_log: DataFrame, names: dict[str, str] = presets.ENRICHMENT_HEADERS) -> DataFrame:
+    """One row per column of every accepted population page in ``fetch_log``; ``names`` maps
+    column names to those that enrichment uses."""
+    pages = one_copy(_page_texts(fetch_log))
+    body = ~F.col("is_header")
+    present = body & ~F.col("text").isin("", "N/A")
+    number = body & F.regexp_replace("text", ",", "").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
+    columns = html_tables.html_cells(pages).groupBy("fetch_id", "col_idx", "column_name", "body_rows").agg(
+        F.count_if(present).alias("present"), F.count_if(number).alias("numeric")
+    )
+    renamed = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return columns.join(pages.select("fetch_id", "source", "fetched_at"), "fetch_id").select(
+        "fetch_id",
+        "source",
+        "fetched_at",
+        "col_idx",
+        "column_name",
+        F.try_element_at(renamed, F.col("column_name")).alias("renamed_to"),
+        F.col("body_rows").cast("bigint").alias("body_rows"),
+        (F.col("body_rows") - F.col("present")).alias("missing"),
+        "numeric",
+    )

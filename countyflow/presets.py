@@ -24,6 +24,14 @@ PEER_POPULATION_HEADERS = {
     "Percentual": "percent",
 }
 
+# Column names of both population pages and the names that enrichment gives them.
+ENRICHMENT_HEADERS = {
+    "Region or district Region or district": "state_name",
+    "Resident estimate[6][c] July 1, 2030 (est.)": "usa_state_pop",
+    "Unidade territorial": "br_state",
+    "População (Estimativa 2030)[5]": "br_state_pop",
+}
+
 # Source names in the fetch log.
 SOURCE_COUNTY_API = "county_api"
 SOURCE_FIPS_LISTING = "fips_listing"

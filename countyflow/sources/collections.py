@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_PREFIX = "_commit_"
 
@@ -40,6 +43,29 @@ def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
     return f"{collection_path(root, name)}/{commits[-1]}"
 
 
+def collection_versions(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Every committed version of a collection, replaced ones included: version (from 1, in
+    order of commit), committed_at, rows, is_current. Reads the collection, changes nothing."""
+    schema = "version int, folder string, committed_at timestamp, is_current boolean"
+    fs, hpath = _fs(spark, collection_path(root, name))
+    markers = [st for st in fs.listStatus(hpath) if st.getPath().getName().startswith(COMMIT_PREFIX)] if fs.exists(hpath) else []
+    times = dict(sorted((st.getPath().getName()[len(COMMIT_PREFIX):], st.getModificationTime()) for st in markers))
+    committed = accumulate(times.values(), max)  # a clock set back doesn't reorder commits
+    listed = [
+        (i, folder, datetime.fromtimestamp(ms / 1000, UTC), i == len(times))
+        for i, (folder, ms) in enumerate(zip(times, committed, strict=True), 1)
+    ]
+    versions = spark.createDataFrame(listed, schema)
+    if not listed:
+        return versions.select("version", "committed_at", F.lit(0).cast("bigint").alias("rows"), "is_current")
+    files = spark.read.format(fmt).option("recursiveFileLookup", True).load([f"{collection_path(root, name)}/{v}" for v in times])
+    folder = F.regexp_extract("_metadata.file_path", r".*/(v[0-9]+-[0-9a-f]+)/", 1)
+    counts = files.groupBy(folder.alias("folder")).agg(F.count("*").alias("rows"))
+    return versions.join(counts, "folder", "left").select(
+        "version", "committed_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "is_current"
+    )
+
+
 def read_collection(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
     """Full scan of the current version of a collection."""
     version = committed_version(spark, root, name)

@@ -2,8 +2,8 @@
 
 Spark has no HTML parser (``xpath`` rejects ordinary HTML such as ``&nbsp;``), so each
 page is parsed by a small standard-library parser inside ``mapInPandas``: Arrow
-batches of pages in, grid cells out. Everything after that (header flattening,
-pivoting to columns, typing) is built-in DataFrame work.
+batches of pages in, grid cells with their column's name out. Everything after that
+(pivoting to columns, typing) is built-in DataFrame work.
 """
 
 from __future__ import annotations
@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from .. import presets
 
-CELL_SCHEMA = "fetch_id bigint, row_idx int, col_idx int, is_header boolean, text string"
+CELL_SCHEMA = (
+    "fetch_id bigint, row_idx int, col_idx int, is_header boolean, text string, "
+    "row_no int, header string, column_name string, body_rows int"
+)
+CELL_COLUMNS = [field.split()[0] for field in CELL_SCHEMA.split(", ")]
 _SPACES = re.compile(r"\s+")
 
 
@@ -124,8 +128,37 @@ class _TableParser(HTMLParser):
         self.row = None
 
 
+def column_names(heads: list[dict[int, str]], columns: list[int]) -> dict[int, str]:
+    """A name for each column from the header rows' texts, top to bottom.
+
+    Header rows without text don't count. A blank or absent header reads ``Unnamed: i``
+    (``Unnamed: i_level_k`` with several header rows), and a repeated name gets ``.1``,
+    ``.2`` and so on. Without header rows a column's name is its number.
+    """
+    heads = [row for row in heads if any(row.values())]
+    if not heads:
+        return {i: str(i) for i in columns}
+    level = (lambda k: f"_level_{k}") if len(heads) > 1 else (lambda k: "")
+    names = {i: " ".join(row.get(i) or f"Unnamed: {i}{level(k)}" for k, row in enumerate(heads)) for i in columns}
+    used, repeats = set(names.values()), {}
+    for i, name in names.items():
+        if name in repeats:
+            while f"{name}.{repeats[name]}" in used:
+                repeats[name] += 1
+            names[i] = f"{name}.{repeats[name]}"
+            used.add(names[i])
+        else:
+            repeats[name] = 1
+    return names
+
+
 def table_cells(html: str, css_class: str = presets.TABLE_CLASS) -> list[tuple[int, int, bool, str]]:
-    """Grid cells (row_idx, col_idx, is_header, text) of the first table with the class.
+    """Grid cells (row_idx, col_idx, is_header, text) of the first table with the class."""
+    return table_grid(html, css_class)[1]
+
+
+def table_grid(html: str, css_class: str = presets.TABLE_CLASS) -> tuple[int, list[tuple[int, int, bool, str]]]:
+    """The number of header rows and the grid cells of the first table with the class.
 
     Rows run header, body, footer. A cell with rowspan or colspan fills every position
     it covers; short rows are not padded. Header rows are the thead rows, or else the
@@ -135,7 +168,7 @@ def table_cells(html: str, css_class: str = presets.TABLE_CLASS) -> list[tuple[i
     parser.feed(html)
     parser.close()
     if parser.state == "searching":
-        return []
+        return 0, []
     if parser.state == "inside":
         parser._close_row()
     head = [r for s, r in parser.rows if s == "head"]
@@ -170,7 +203,7 @@ def table_cells(html: str, css_class: str = presets.TABLE_CLASS) -> list[tuple[i
         for c in sorted(filled):
             out.append((r_idx, c, is_header, filled[c]))
         pending = {k: v for k, v in pending.items() if k[0] > r_idx}
-    return out
+    return n_header, out
 
 
 def _cells_of_batches(batches, css_class: str):
@@ -179,48 +212,32 @@ def _cells_of_batches(batches, css_class: str):
         for fid, html in zip(pdf["fetch_id"], pdf["html"]):
             if html is None:
                 continue
-            for r, c, h, t in table_cells(html, css_class):
-                rows.append((fid, r, c, h, t))
-        yield pd.DataFrame(rows, columns=["fetch_id", "row_idx", "col_idx", "is_header", "text"])
+            n_header, cells = table_grid(html, css_class)
+            heads = [{} for _ in range(n_header)]
+            for r, c, is_header, text in cells:
+                if is_header:
+                    heads[r][c] = text
+            columns = sorted({c for _, c, _, _ in cells})
+            names = column_names(heads, columns)
+            flat = {c: " ".join(row[c] for row in heads if c in row).strip(" ") for c in columns}
+            n_body = len({r for r, _, is_header, _ in cells if not is_header})
+            rows += [(fid, *cell, cell[0] - n_header, flat[cell[1]], names[cell[1]], n_body) for cell in cells]
+        yield pd.DataFrame(rows, columns=CELL_COLUMNS)
 
 
 def html_cells(pages: DataFrame, text_col: str = "body_text", css_class: str = presets.TABLE_CLASS) -> DataFrame:
     """Cells of the first ``css_class`` table of every page.
 
     Input rows carry ``fetch_id`` and the decoded page; pages without such a table give
-    no rows.
+    no rows. Beside its place and text, a cell has ``row_no`` (its row among body rows,
+    negative in header rows), ``header`` (the column's header texts joined by a space),
+    ``column_name`` (see ``column_names``) and ``body_rows`` (the table's body rows).
     """
     src = pages.select(F.col("fetch_id").cast("bigint"), F.col(text_col).alias("html"))
     return src.mapInPandas(lambda it: _cells_of_batches(it, css_class), CELL_SCHEMA)
 
 
-def flattened_headers(cells: DataFrame) -> DataFrame:
-    """Per (fetch_id, col_idx): the header texts top to bottom joined by one space."""
-    heads = cells.where("is_header").groupBy("fetch_id", "col_idx").agg(
-        F.sort_array(F.collect_list(F.struct("row_idx", "text"))).alias("_parts")
-    )
-    return heads.select(
-        "fetch_id", "col_idx", F.trim(F.array_join(F.col("_parts.text"), " ")).alias("header")
-    )
-
-
-def body_rows(cells: DataFrame) -> DataFrame:
-    """Body cells with ``row_no``: the 0-based index of the row among body rows.
-
-    Header rows always come first in the grid, so a body row's number is its index
-    minus the page's number of header rows.
-    """
-    headers = cells.where("is_header").groupBy("fetch_id").agg(F.countDistinct("row_idx").alias("_hrows"))
-    body = cells.where(~F.col("is_header"))
-    out = body.join(headers, "fetch_id", "left").withColumn(
-        "row_no", (F.col("row_idx") - F.coalesce(F.col("_hrows"), F.lit(0))).cast("int")
-    )
-    return out.drop("_hrows")
-
-
-def pivot_columns(body: DataFrame, headers: DataFrame, mapping: dict[str, str]) -> DataFrame:
+def pivot_columns(cells: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Body cells to one row per (fetch_id, row_no) with a column per mapped header."""
-    wanted = headers.where(F.col("header").isin(*mapping.keys()))
-    named = body.join(wanted, ["fetch_id", "col_idx"])
     aggs = [F.max(F.when(F.col("header") == h, F.col("text"))).alias(name) for h, name in mapping.items()]
-    return named.groupBy("fetch_id", "row_no").agg(*aggs)
+    return cells.where(~F.col("is_header") & F.col("header").isin(*mapping)).groupBy("fetch_id", "row_no").agg(*aggs)

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import utc_date
 from ..operators.enrich import latest_lookup, state_dimension
+from ..operators.ordering import with_previous
 from ..plans.county_reports import compare_survey_and_stream
 from ..session import new_run_dir
-from ..sources.messages import MESSAGE_KEY, accepted_messages, landed_message_stream, rejected_messages
+from ..sources.messages import MESSAGE_KEY, accepted_messages, landed_message_stream, read_messages, rejected_messages
 from ..tables import bounded_broadcast, read_table
 from .sinks import append_parquet, await_caught_up, folder_exists, read_keyed_table, upsert_stream
 
 
+# Offsets that one task orders when looking for gaps.
+OFFSET_BLOCK = 1_000_000
+
+
 def unique_messages(stream: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once. No message is too late: the keys stay in the
     state store, which should be the RocksDB one for a long log."""
@@ -83,6 +88,43 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_root: str | None = Non
     return read_landed(spark, out_root)
 
 
+def audit_landing(log: DataFrame, out_root: str) -> DataFrame:
+    """Per partition and day of ``log``: its messages, and how many of them the landed tables
+    under ``out_root`` hold.
+
+    Returns topic, partition, day, messages, copies (log rows beyond each message's first),
+    accepted, rejected, lost (in neither table) and skipped (offsets missing from the log
+    before the day's messages).
+    """
+    spark = log.sparkSession
+    day, absent = utc_date("timestamp").alias("day"), F.lit(None).cast("date").alias("day")
+    places = log.select(*MESSAGE_KEY, day, F.lit("log").alias("place"))
+    for table in ("county_measures", "county_rejects"):
+        places = places.unionByName(read_landed(spark, out_root, table).select(*MESSAGE_KEY, absent, F.lit(table).alias("place")))
+    found = places.groupBy(*MESSAGE_KEY).agg(
+        F.min("day").alias("day"),
+        F.count_if(F.col("place") == "log").alias("seen"),
+        F.bool_or(F.col("place") == "county_measures").alias("accepted"),
+        F.bool_or(F.col("place") == "county_rejects").alias("rejected"),
+    ).where("seen > 0")
+    found = with_previous(found, ["topic", "partition"], ["offset"], ["offset"], F.floor(F.col("offset") / OFFSET_BLOCK))
+    return found.groupBy("topic", "partition", "day").agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("seen") - 1).alias("copies"),
+        F.count_if("accepted").alias("accepted"),
+        F.count_if("rejected").alias("rejected"),
+        F.count_if(~F.col("accepted") & ~F.col("rejected")).alias("lost"),
+        F.sum(F.coalesce(F.col("offset") - F.col("prev_offset") - 1, F.lit(0))).alias("skipped"),
+    )
+
+
+def stream_landing_audit(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land the message log, then compare it with the landed tables to show that no message was lost."""
+    out_root = out_root or new_run_dir(spark, "stream-landing")
+    ingest_stream(spark, data_dir, out_root)
+    return audit_landing(read_messages(spark, data_dir), out_root)
+
+
 # ---------------------------------------------------------------- keyed results
 
 
