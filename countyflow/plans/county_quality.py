@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.county_stats import with_measures
+from ..operators.ordering import DAY_US
 from ..session import new_run_dir
 from ..sources.collections import read_collection, replace_collection
 from ..tables import bounded_broadcast, read_table
 
 CATEGORIES = ("<1%", "1-5%", ">5%")
 TRACKED = ("county_name", "asd_cases", "population", "prevalence", "map_category")
+COUNTY_YEAR = ["code5", "survey_year"]
 
 
 def county_issues(docs: DataFrame, fips_states: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def validate_county_docs(spark: SparkSession, data_dir: str, out_root: str | Non
     return read_collection(spark, root, "county_quarantine").select("_id", "issues")
 
 
-def history_versions(docs: DataFrame, block_us: int = 86_400_000_000) -> DataFrame:
+def history_versions(docs: DataFrame, block_us: int = DAY_US) -> DataFrame:
     """Versions of each (code5, survey_year) record with validity intervals.
 
     Documents are ordered by storing time, then id; one starts a new version when its
@@ -55,9 +59,18 @@ def history_versions(docs: DataFrame, block_us: int = 86_400_000_000) -> DataFra
     version numbers are a per-block running count plus the counts of earlier blocks,
     and each version's end is found by joining version v with version v + 1.
     """
-    key = ["code5", "survey_year"]
-    m = with_measures(docs).where(F.col("code5").isNotNull() & F.col("survey_year").isNotNull())
-    m = m.select(*key, *TRACKED, "ingested_at", "_id", F.floor(F.unix_micros("ingested_at") / F.lit(block_us)).alias("_b"))
+    return _versions(_tracked(docs), block_us)
+
+
+def _tracked(docs: DataFrame) -> DataFrame:
+    """Documents with a key: its tracked values, storing order, and 1 as its number of documents."""
+    keyed = with_measures(docs).where(F.col("code5").isNotNull() & F.col("survey_year").isNotNull())
+    return keyed.select(*COUNTY_YEAR, *TRACKED, "ingested_at", "_id", F.lit(1).cast("bigint").alias("docs"))
+
+
+def _versions(tracked: DataFrame, block_us: int) -> DataFrame:
+    key = COUNTY_YEAR
+    m = tracked.withColumn("_b", F.floor(F.unix_micros("ingested_at") / F.lit(block_us)))
     order = F.struct("ingested_at", "_id")
     values = F.struct(*TRACKED)
     blocks = m.groupBy(*key, "_b").agg(F.max_by(values, order).alias("_last"))
@@ -67,7 +80,7 @@ def history_versions(docs: DataFrame, block_us: int = 86_400_000_000) -> DataFra
     prev = F.coalesce(F.lag(values).over(w), F.col("_carry"))
     first_overall = F.lag("_id").over(w).isNull() & F.col("_carry").isNull()
     flagged = m.join(carry, [*key, "_b"]).select(
-        *key, *TRACKED, "ingested_at", "_id", "_b",
+        *key, *TRACKED, "ingested_at", "_id", "_b", "docs",
         F.when(first_overall | ~values.eqNullSafe(prev), 1).otherwise(0).alias("_start"),
     )
     local = flagged.withColumn(
@@ -81,7 +94,7 @@ def history_versions(docs: DataFrame, block_us: int = 86_400_000_000) -> DataFra
     versions = numbered.groupBy(*key, "version").agg(
         F.min_by(values, order).alias("_v"),
         F.min("ingested_at").alias("valid_from"),
-        F.count("*").alias("docs"),
+        F.sum("docs").alias("docs"),
     )
     nxt = versions.select(*key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     out = versions.join(nxt, [*key, "version"], "left")
@@ -96,7 +109,7 @@ def history_versions(docs: DataFrame, block_us: int = 86_400_000_000) -> DataFra
     )
 
 
-def merge_history(history: DataFrame, new_docs: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame, new_docs: DataFrame, block_us: int = DAY_US) -> DataFrame:
     """Extend a history table with newly stored documents.
 
     Keys without new documents keep their rows untouched. For keys with new documents,
@@ -104,45 +117,25 @@ def merge_history(history: DataFrame, new_docs: DataFrame) -> DataFrame:
     that key's versions are recomputed from there on; closed versions stay as they are.
     New documents must be stored after the current version started.
     """
-    m = with_measures(new_docs).where(F.col("code5").isNotNull() & F.col("survey_year").isNotNull())
-    touched = m.select("code5", "survey_year").distinct()
-    key = ["code5", "survey_year"]
-    hist_touched = history.join(touched, key, "left_semi")
-    untouched = history.join(touched, key, "left_anti")
-    closed = hist_touched.where(~F.col("is_current"))
-    current = hist_touched.where(F.col("is_current"))
-    seed = current.select(
-        *key,
-        *TRACKED,
-        F.col("valid_from").alias("ingested_at"),
-        F.lit("").alias("_id"),
-        F.col("version").alias("_base"),
-        F.col("docs").alias("_docs"),
-    )
-    fresh = m.select(*key, *TRACKED, "ingested_at", "_id", F.lit(None).cast("int").alias("_base"), F.lit(1).cast("bigint").alias("_docs"))
-    both = seed.unionByName(fresh)
-    w = Window.partitionBy(*key).orderBy("ingested_at", "_id")
-    same = None
-    for c in TRACKED:
-        t = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = t if same is None else same & t
-    started = F.when(F.lag("_id").over(w).isNull() | ~same, 1).otherwise(0)
-    base = F.coalesce(F.max("_base").over(Window.partitionBy(*key)), F.lit(0)) - F.lit(1)
-    base = F.when(F.max("_base").over(Window.partitionBy(*key)).isNull(), F.lit(0)).otherwise(base)
-    numbered = both.withColumn("_start", started).withColumn(
-        "version",
-        (base + F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("int"),
-    )
-    versions = numbered.groupBy(*key, "version").agg(
-        *[F.first(c).alias(c) for c in TRACKED],
-        F.min("ingested_at").alias("valid_from"),
-        F.sum("_docs").alias("docs"),
-    )
-    v = Window.partitionBy(*key).orderBy("version")
-    recomputed = versions.withColumn("valid_to", F.lead("valid_from").over(v)).select(
-        *key, "version", *TRACKED, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "docs"
-    )
-    return untouched.unionByName(closed).unionByName(recomputed)
+    key, fresh = COUNTY_YEAR, _tracked(new_docs)
+    touched = fresh.select(*key).distinct()
+    current = history.where("is_current").join(touched, key, "left_semi")
+    kept = history.where(~F.col("is_current")).unionByName(history.where("is_current").join(touched, key, "left_anti"))
+    replayed = current.select(*key, *TRACKED, F.col("valid_from").alias("ingested_at"), F.lit("").alias("_id"), "docs")
+    earlier = current.select(*key, (F.col("version") - 1).alias("_earlier"))
+    recomputed = _versions(replayed.unionByName(fresh), block_us).join(earlier, key, "left")
+    version = F.col("version") + F.coalesce("_earlier", F.lit(0))
+    return kept.unionByName(recomputed.withColumn("version", version).drop("_earlier"))
+
+
+def changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions of the history ``after`` that ``before`` lacks ('added') or holds with other
+    values ('updated')."""
+    key = [*COUNTY_YEAR, "version"]
+    values = F.struct(*[c for c in after.columns if c not in key])
+    joined = after.join(before.select(*key, values.alias("_before")), key, "left")
+    change = F.when(F.col("_before").isNull(), "added").otherwise("updated")
+    return joined.where(~values.eqNullSafe(F.col("_before"))).select(*after.columns, change.alias("change"))
 
 
 HISTORY = "county_history"
@@ -167,13 +160,24 @@ def maintain_history(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
         fresh = docs.where(after)
         history = merge_history(read_collection(spark, root, HISTORY), fresh)
     top = fresh.select(F.max(F.struct(us.alias("us"), F.col("_id").alias("_id"))).alias("m")).first()["m"]
-    if top is None:
-        return read_collection(spark, root, HISTORY)
-    replace_collection(history, root, HISTORY, allow_empty=True)
-    replace_collection(spark.createDataFrame([(top["us"], top["_id"])], "us bigint, _id string"), root, HISTORY_MARK)
+    if top is not None or committed_version(spark, root, HISTORY) is None:
+        replace_collection(history, root, HISTORY, allow_empty=True)
+    if top is not None:
+        replace_collection(spark.createDataFrame([(top["us"], top["_id"])], "us bigint, _id string"), root, HISTORY_MARK)
     return read_collection(spark, root, HISTORY)
 
 
+def county_history_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None, since: dt.datetime = dt.datetime(2031, 12, 1, tzinfo=dt.UTC)
+) -> DataFrame:
+    """Merge the documents stored from ``since`` on into the history of the earlier ones, and
+    return only the versions that this added or updated. A repeated merge returns none."""
+    root = root or new_run_dir(spark, "history")
+    docs = read_table(spark, data_dir, "county_docs")
+    before = maintain_history(spark, docs.where(F.col("ingested_at") < F.lit(since)), root)
+    return changed_versions(before, maintain_history(spark, docs, root))
+
+
 def county_history_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Versioned history of every county-year record, kept as a table under ``root``
     (a new folder by default) and merged with newly stored documents on each run."""

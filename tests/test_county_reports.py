@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from countyflow.plans import county_quality, county_reports
 from countyflow.plans import county_reports_sql as sql
+from countyflow.tables import read_table
 
 from .helpers import assert_same_rows
 
@@ -42,8 +44,6 @@ def test_history_versions_do_not_depend_on_block_size(spark, data_dir):
 def test_merge_history_equals_full_rebuild(spark, data_dir):
     import os
 
-    from pyspark.sql import functions as F
-
     docs = spark.read.parquet(os.path.join(data_dir, "county_docs.parquet"))
     median = docs.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
     early = docs.where(F.unix_micros("ingested_at") <= median)
@@ -69,8 +69,6 @@ def test_find_without_limit_numbers_every_row_in_order(spark, data_dir):
 def test_maintained_history_equals_full_rebuild(spark, data_dir, tmp_path):
     import os
 
-    from pyspark.sql import functions as F
-
     docs = spark.read.parquet(os.path.join(data_dir, "county_docs.parquet"))
     median = docs.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
     root = str(tmp_path / "h")
@@ -184,3 +182,14 @@ def test_survey_beside_stream(spark):
         "01001": ("2030", 0.01, None, None, None),
         "00007": (None, None, at, None, None),
     }
+
+
+def test_history_changes_bring_the_earlier_history_up_to_date(spark, data_dir, tmp_path):
+    docs = read_table(spark, data_dir, "county_docs")
+    since = docs.select(F.timestamp_micros(F.percentile_approx(F.unix_micros("ingested_at"), 0.7))).first()[0].astimezone()
+    rows = lambda df: {(r.code5, r.survey_year, r.version): tuple(r) for r in df.collect()}
+    before = rows(county_quality.history_versions(docs.where(F.col("ingested_at") < F.lit(since))))
+    changes = rows(county_quality.county_history_merge(spark, data_dir, str(tmp_path), since))
+    assert all(row[-1] == ("updated" if key in before else "added") and row[:-1] != before.get(key) for key, row in changes.items())
+    assert before | {key: row[:-1] for key, row in changes.items()} == rows(county_quality.history_versions(docs))
+    assert changes and not rows(county_quality.county_history_merge(spark, data_dir, str(tmp_path), since))
