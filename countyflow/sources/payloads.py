@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LATIN1_NAMES = ("iso-8859-1", "iso8859-1", "iso_8859-1", "latin-1", "latin1", "l1", "cp819")
+WINDOWS_NAMES = ("windows-1252", "cp1252", "cp-1252", "x-cp1252")
+
+# Where Windows-1252 differs from Latin-1: bytes 80 to 9F, five of them without a character.
+LATIN1_CONTROLS = bytes(range(0x80, 0xA0)).decode("latin-1")
+WINDOWS_SIGNS = bytes(range(0x80, 0xA0)).decode("cp1252", "replace")
 
 
 def charset_of(content_type) -> Column:
@@ -15,17 +20,28 @@ def charset_of(content_type) -> Column:
     return F.when(cs != "", cs)
 
 
+def utf8_text(body="body") -> Column:
+    """The body as UTF-8, with invalid sequences replaced by U+FFFD."""
+    b = F.col(body) if isinstance(body, str) else body
+    return F.call_function("make_valid_utf8", b.cast("string"))
+
+
 def decoded_text(body="body", content_type="content_type") -> tuple[Column, Column]:
     """(text, bad_bytes): the body decoded by its declared charset, UTF-8 by default.
 
-    Invalid UTF-8 sequences become U+FFFD instead of failing the task; Latin-1 bodies
-    decode byte for byte.
+    Latin-1 and Windows-1252 bodies decode byte for byte; any other charset reads as
+    UTF-8. Invalid bytes become U+FFFD instead of failing the task.
     """
     b = F.col(body) if isinstance(body, str) else body
-    latin = F.coalesce(charset_of(content_type).isin(*LATIN1_NAMES), F.lit(False))
-    raw = b.cast("string")
-    text = F.when(latin, F.decode(b, "ISO-8859-1")).otherwise(F.call_function("make_valid_utf8", raw))
-    bad = F.when(latin, F.lit(False)).otherwise(~F.call_function("is_valid_utf8", raw))
+    charset = charset_of(content_type)
+    latin = F.decode(b, "ISO-8859-1")
+    windows = F.translate(latin, LATIN1_CONTROLS, WINDOWS_SIGNS)
+    text = F.when(charset.isin(*LATIN1_NAMES), latin).when(charset.isin(*WINDOWS_NAMES), windows).otherwise(utf8_text(b))
+    bad = (
+        F.when(charset.isin(*LATIN1_NAMES), F.lit(False))
+        .when(charset.isin(*WINDOWS_NAMES), F.contains(windows, F.lit("\ufffd")))
+        .otherwise(~F.call_function("is_valid_utf8", b.cast("string")))
+    )
     return text, bad
 
 

@@ -4,6 +4,7 @@ from countyflow.plans.landing import page_columns_from_log, typed_from_log
 from countyflow.sources.collections import collection_versions, replace_collection
 from countyflow.sources.html_tables import column_names
 from countyflow.sources.messages import MESSAGE_SCHEMA, landed_message_stream, read_messages
+from countyflow.sources.payloads import scan_payloads
 from countyflow.streaming import jobs
 
 DAY = dt.datetime(2031, 6, 1, tzinfo=dt.UTC)
@@ -61,3 +62,12 @@ def test_landing_audit(spark, tmp_path):
     write([message(12, b"{}")])  # arrives after the landing ran
     found = sorted(tuple(r)[2:] for r in jobs.audit_landing(read_messages(spark, log), out).collect())
     assert found == [(dt.date(2031, 3, 3), 1, 0, 1, 0, 0, 4), (dt.date(2031, 6, 1), 3, 1, 1, 1, 1, 2)]
+
+
+def test_payload_charsets(spark):
+    bodies = [("windows-1252", b"\x80 \x93caf\xe9\x94"), ("cp1252", b"a\x81"), ("latin-1", b"caf\xe9"), ("utf-8", b"caf\xe9"), ("utf-8", "caf\u00e9".encode())]
+    rows = [(i, "s", "u", DAY, 200, f"text/html; charset={charset}", body) for i, (charset, body) in enumerate(bodies)]
+    found = scan_payloads(spark.createDataFrame(rows, LOG_SCHEMA)).orderBy("fetch_id").collect()
+    assert [(r.body_text, r.bad_bytes) for r in found] == [
+        ("\u20ac \u201ccaf\u00e9\u201d", False), ("a\ufffd", True), ("caf\u00e9", False), ("caf\ufffd", True), ("caf\u00e9", False),
+    ]
