@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from .. import presets
 from ..functions.codes import strip_footnotes, utc_date
 from ..sources import county_api, fips_listing, html_tables
-from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads
+from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads, utf8_text
 from ..session import new_run_dir, shared_dir
 from ..sources.collections import read_collection_or, replace_collection
 from ..operators.ordering import time_block, with_previous, with_running_count
@@ -21,8 +21,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(fetch_log: DataFrame, source: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    text, _ = decoded_text()
-    return accepted(fetch_log, source).select("fetch_id", "url", "fetched_at", *extra, text.alias("body_text"))
+    """Accepted bodies of the county API or the code listing, which are UTF-8 whatever they declare."""
+    return accepted(fetch_log, source).select("fetch_id", "url", "fetched_at", *extra, utf8_text().alias("body_text"))
 
 
 # ---------------------------------------------------------------- payloads
@@ -120,8 +120,7 @@ def county_page_coverage(spark: SparkSession, data_dir: str, page_size: int = 50
     """Per page offset from 0 to the greatest seen: fetches, good fetches and the record
     count of the newest good fetch."""
     log = _log(spark, data_dir).where(F.col("source") == presets.SOURCE_COUNTY_API)
-    text, _ = decoded_text()
-    arr = county_api.json_array(text)
+    arr = county_api.json_array(utf8_text())
     ok = (F.col("status") == 200) & F.col("body").isNotNull() & arr.isNotNull()
     per_fetch = one_copy(
         log.select(
