@@ -6,44 +6,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyflow.llm.source_mix import WORD
-from countyflow.llm.staging import staged
+from countyflow.llm.staging import staged, with_ids
 
 
 def line_runs(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
     """The lines that repeat an earlier run: id, first line, last line (from 0), words.
 
-    Every stretch of lines from some line on that holds ``least_words`` words selects the line
-    of least hash as a fingerprint. Two equal runs of that many words hence share one.
+    A stretch is the fewest lines from some line on, or up to some line, that hold
+    ``least_words`` words. Its line of least hash is its fingerprint. Only stretches whose
+    fingerprint stands in two places are compared as a whole, and a run is made of stretches
+    that each stand, line by line, in one earlier place.
     """
     lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("line", "text"))
     trimmed = F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
     coded = lines.select("id", "line", F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"), F.xxhash64(trimmed).alias("code")).where("words > 0")
-    in_text = Window.partitionBy("id").orderBy("line")
-    placed = (
-        coded.withColumn("after", F.sum("words").over(in_text))
-        .withColumn("next", F.lead("code").over(in_text))
-        .withColumn("place", F.row_number().over(in_text))
-        .withColumn("from", F.col("after") - F.col("words"))
+    placed = coded.withColumn("after", F.sum("words").over(Window.partitionBy("id").orderBy("line"))).withColumn("from", F.col("after") - F.col("words"))
+    line = F.struct("line", "code", "from", "after")
+    onward = Window.partitionBy("id").orderBy("from").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy("id").orderBy("after").rangeBetween(1 - least_words, 0)
+    both = placed.withColumn("onward", F.collect_list(line).over(onward)).withColumn("back", F.collect_list(line).over(back))
+    held = lambda s, to: F.element_at(s, to)["after"] - s[0]["from"]
+    # a stretch back that is long enough without its last line isn't among those onward
+    more = F.when(F.size("back") > 1, held(F.col("back"), -2) >= least_words)
+    found = both.select("id", F.explode(F.array(F.col("onward"), F.when(more, F.col("back")))).alias("lines")).where(held(F.col("lines"), -1) >= least_words)
+    least = F.array_min(F.transform("lines", lambda x: F.struct(x["code"], x["line"])))
+    stretches = staged(
+        found.select(
+            "id",
+            F.col("lines")[0]["line"].alias("first"),
+            F.element_at("lines", -1)["line"].alias("last"),
+            F.col("lines")[0]["from"].alias("from"),
+            F.element_at("lines", -1)["after"].alias("after"),
+            F.xxhash64(F.transform("lines", lambda x: x["code"])).alias("code"),
+            least.alias("print"),
+        ).select("id", "first", "last", "from", "after", "code", F.col("print.code").alias("print"), F.col("print.line").alias("print_line")),
+        "line-stretches",
     )
-    stretch = Window.partitionBy("id").orderBy("from").rangeBetween(0, least_words - 1)
-    chosen = placed.withColumn("choice", F.min(F.struct("code", "line")).over(stretch)).withColumn("held", F.max("after").over(stretch) - F.col("from"))
-    rows = staged(chosen.select("id", "line", "place", "words", "code", "next", "choice", "held"), "line-codes")
 
-    position = F.struct("id", "line")
-    prints = rows.where(F.col("held") >= least_words).select("id", F.col("choice.line").alias("line"), F.col("choice.code").alias("code")).distinct()
-    first_print = prints.groupBy("code").agg(F.min(position).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = prints.join(first_print, "code").where(position > F.col("first")).select("id", "line", F.lit(True).alias("seed"))
-    # a match goes on to a neighbouring line when both lines stood side by side before
-    pairs = rows.where("next is not null").groupBy("code", "next").agg(F.min(position).alias("first_pair"), F.count("*").alias("n")).where("n > 1").drop("n")
-    followed = rows.join(pairs, ["code", "next"], "left").join(later, ["id", "line"], "left")
-    joined = F.coalesce(position > F.col("first_pair"), F.lit(False))
-    in_order = Window.partitionBy("id").orderBy("place")
-    runs = followed.withColumn("goes_on", joined).withColumn("breaks", (~F.coalesce(F.lag("goes_on").over(in_order), F.lit(False))).cast("long"))
-    numbered = runs.withColumn("run", F.sum("breaks").over(in_order))
+    print_at, position = F.struct("id", "print_line"), F.struct("id", "first")
+    shared = stretches.groupBy("print").agg(F.min(print_at).alias("least"), F.max(print_at).alias("most")).where("least < most").select("print")
+    likely = with_ids(stretches, "print", shared)
+    earliest = likely.groupBy("code").agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = likely.join(earliest, "code").where(position > F.col("earliest"))
+    in_text = Window.partitionBy("id").orderBy("first", "last")
+    gap = F.col("first") > F.coalesce(F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    numbered = repeated.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_text))
     return (
         numbered.groupBy("id", "run")
-        .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"), F.max("seed").alias("seed"))
-        .where(F.col("seed") & (F.col("words") >= least_words))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), (F.max("after") - F.min("from")).alias("words"))
         .select("id", "first", "last", "words")
     )
 
@@ -51,7 +61,7 @@ def line_runs(docs: DataFrame, id_column: str, text_column: str, least_words: in
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 50) -> DataFrame:
     """Documents without the runs of lines that an earlier document, or the same one, has.
 
-    A run counts from ``least_words`` words on; lines are equal when they are after trimming
+    A run counts from ``least_words`` words on, all in one earlier place; lines are equal when they are after trimming
     ASCII white space, and blank lines don't break a run. Earlier means a smaller id, then a
     smaller line, so each text stays once. Returns all columns of ``docs`` with the shortened
     text, and removed_lines and removed_words. A text that repeats as a whole becomes empty.
