@@ -2,9 +2,10 @@
 
 Only suffixes that begin at minimisers are kept: of every 31 neighbouring 20-word stretches,
 the one with the least hash. A passage of 50 words holds such a place, with 15 more words of
-the passage before or behind it. Suffixes that share these 35 words are sorted, neighbours are
-compared, and their match is extended to the left and right. A suffix found in very many
-places isn't sorted in one task: there, the 50-word windows around it are counted instead.
+the passage before or behind it. A window of 50 words can lie over these 35 words in 16 ways.
+For each way, suffixes that share the 35 words are sorted by the other 15, so that those with
+an equal window become neighbours. A suffix found in very many places isn't sorted in one
+task: there, the 50-word windows around it are counted instead.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from countyflow.llm.word_codes import WordCoder, Words, runs_of
 STRETCH, NEAR = 20, 31
 SIDE = 15
 SHARED = STRETCH + SIDE
-REACH = 30
 LEAST = 50
 CROWD = 20_000
 TASK_PLACES = 500_000
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def least_in_reach(values: np.ndarray, width: int, least=np.minimum) -> np.ndarray:
@@ -104,12 +105,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 row, start = places_in(batch, words)
                 codes = runs_of(words.codes, SHARED)
                 small = (words.codes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                small = np.concatenate([np.zeros(REACH, np.uint32), small, np.zeros(REACH, np.uint32)])
-                step = np.arange(REACH)
+                small = np.concatenate([np.zeros(SIDE, np.uint32), small, np.zeros(SIDE, np.uint32)])
+                step = np.arange(SIDE)
                 before, behind = start[:, None] - 1 - step, start[:, None] + SHARED + step
-                left = np.where(before >= words.at[row][:, None], small[before + REACH], 0).astype(np.uint32)
-                right = np.where(behind < words.at[row + 1][:, None], small[np.minimum(behind + REACH, len(small) - 1)], 0).astype(np.uint32)
-                binary = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * REACH), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
+                left = np.where(before >= words.at[row][:, None], small[before + SIDE], 0).astype(np.uint32)
+                right = np.where(behind < words.at[row + 1][:, None], small[np.minimum(behind + SIDE, len(small) - 1)], 0).astype(np.uint32)
+                binary = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SIDE), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(codes[start].view(np.int64)),
@@ -144,23 +145,29 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         code, start = table["code"].to_numpy(), table["start"].to_numpy()
         ids = table["id"].combine_chunks()
         ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-        sides = [np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(-1, REACH) for c in ("left", "right")]
-        most, other = np.full((2, len(code)), -1), np.zeros(len(code), np.int64)
-        for first, then in ((1, 0), (0, 1)):
-            order = np.lexsort([start, *[sides[then][:, i] for i in (2, 1, 0)], *[sides[first][:, i] for i in range(REACH)][::-1], code])
-            a, b = order[:-1], order[1:]
-            same = code[a] == code[b]
+        left, right = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(-1, SIDE).T.astype(np.uint64) for c in ("left", "right"))
+        n = len(code)
+        none, behind = np.zeros(n, np.uint64), np.zeros((SIDE + 1, n), np.uint64)
+        for i in range(SIDE):
+            behind[i + 1] = behind[i] * MIX[0] + right[i]
+        before = none
+        least, most, other = np.full(n, SIDE + 1), np.full(n, -1), np.zeros(n, np.int64)
+        for i in range(SIDE + 1):  # words of the window before the suffix
+            before = before * MIX[0] + left[i - 1] if i else none
+            fits = np.flatnonzero((left[i - 1] != 0 if i else True) & (right[SIDE - i - 1] != 0 if i < SIDE else np.ones(n, bool)))
+            window = (code.view(np.uint64) * MIX[1] + before * MIX[2] + behind[SIDE - i])[fits]
+            order = np.argsort(window, kind="stable")
+            a, b = fits[order[:-1]], fits[order[1:]]
+            same = window[order[:-1]] == window[order[1:]]
             a, b = a[same], b[same]
-            reach = np.stack([np.cumprod((s[a] == s[b]) & (s[a] != 0), axis=1).sum(axis=1) for s in sides])
             for x, y in ((a, b), (b, a)):
-                better = reach.sum(axis=0) > most[:, x].sum(axis=0)
-                most[:, x[better]], other[x[better]] = reach[:, better], y[better]
-        long = np.flatnonzero(most.sum(axis=0) + SHARED >= LEAST)
+                least[x], most[x], other[x] = np.minimum(least[x], i), i, y
+        long = np.flatnonzero(most >= 0)
         return pa.table(
             {
                 "id": ids.take(pa.array(long)),
-                "first": pa.array((start - most[0])[long].astype(np.int32)),
-                "last": pa.array((start + SHARED + most[1] - 1)[long].astype(np.int32)),
+                "first": pa.array((start - most)[long].astype(np.int32)),
+                "last": pa.array((start - least + LEAST - 1)[long].astype(np.int32)),
                 "other": ids.take(pa.array(other[long])),
             }
         )
