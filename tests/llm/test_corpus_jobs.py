@@ -111,6 +111,21 @@ def test_perspectives(spark):
     assert rotate_perspectives(df.limit(0)).count() == 0
 
 
+def test_perspectives_of_a_conversation_in_parts(spark):
+    # chat turns made up for this test
+    turns = [(1, 0, "system", "be kind"), *[(1, i, "Ann" if i % 2 else "Bo", f"t{i}") for i in range(1, 8)], (1, 21, "Cy", "late"), (1, 30, "system", "be brief")]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = {(r.part, r.participant): r for r in rotate_perspectives(df, turns_per_part=4, turns_before=2).collect()}
+    assert set(found) == {(part, name) for part in (0, 1, 5, 7) for name in ("Ann", "Bo", "Cy")}
+    shown = {k: re.findall(r"\|>([^<]+)<", r.rendered) for k, r in found.items()}
+    assert shown[1, "Bo"] == ["be kind", "t2", "t3", "t4", "t5", "t6", "t7"]
+    assert shown[5, "Ann"] == ["be kind", "t6", "t7", "late"]
+    assert shown[7, "Cy"] == ["be kind", "t7", "late", "be brief"]
+    learned = {k: [r.rendered[m.start : m.end - 7] for m in r.masks] for k, r in found.items()}
+    assert learned[1, "Bo"] == ["t4", "t6"] and learned[5, "Cy"] == ["late"] and learned[5, "Ann"] == learned[7, "Cy"] == []
+    assert (found[1, "Bo"].n_turns, found[1, "Bo"].n_learned) == (4, 2)
+
+
 def test_perspectives_keep_every_turn(spark, tiny_dir):
     turns = read_table(spark, tiny_dir, "conversations")
     said = defaultdict(list)
