@@ -3,12 +3,14 @@
 The index lists, for every notice template, its words of highest inverse document frequency
 and their positions. Where a file has such words at the same relative positions as a
 template, the template is laid over the file there: it counts when enough of its words stand
-in place and its key phrase is complete.
+in place and its key phrase is complete. Of key phrases that begin at the same word, the
+longest counts, so "CC BY-NC" isn't read as "CC BY".
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,22 @@ from pyspark.sql import functions as F
 
 from countyflow.llm.word_codes import WordCoder, Words
 
+CONDITIONS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "no derivatives", "noderivs", "no derivs"),
+}
+
+
+def creative_commons() -> Iterator[tuple[str, str, str]]:
+    """Notices of the attribution licences, in short and in full, of any version."""
+    for kind in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        names = [" ".join(("cc by", *kind)), *(" ".join(("creative commons attribution", *x)) for x in product(*(CONDITIONS[k] for k in kind)))]
+        for name in names:
+            for start in ("licensed under", "licensed under a"):
+                yield "-".join(("cc-by", *kind)), f"{start} {name}", name
+
+
 # Label, wording of the notice, phrase that must be complete.
 NOTICES = (
     ("mit", "released under the mit license", "mit license"),
@@ -24,9 +42,20 @@ NOTICES = (
     ("apache", "licensed under the apache license version 2 0", "apache license"),
     ("gpl", "licensed under the gnu general public license version", "general public license"),
     ("gpl", "under the terms of the gnu general public license as published by the free software foundation", "general public license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    *creative_commons(),
+    ("cc0", "licensed under cc0", "cc0"),
+    ("cc0", "released under cc0", "cc0"),
+    ("cc0", "licensed under the cc0", "cc0"),
+    ("cc0", "released under the cc0", "cc0"),
+    ("cc0", "has waived all copyright and related or neighboring rights to", "waived all copyright and related"),
+    ("isc", "licensed under the isc license", "isc license"),
+    ("isc", "released under the isc license", "isc license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("unlicense", "released under the unlicense", "the unlicense"),
+    ("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    ("epl", "licensed under the eclipse public license", "eclipse public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("proprietary", "all rights reserved", "all rights reserved"),
@@ -119,8 +148,14 @@ def scan_licenses(
                     for r in np.unique(row):
                         named[r].add(label)
                 score[n_base > 0] = 1.0
+                posting: dict[int, np.ndarray] = {}
+                longest: dict[tuple[int, int], tuple[int, float, set[str]]] = {}
                 for label, wording, key_at, key_length, rare in index:
-                    posted = [np.flatnonzero(words.codes == wording[i]) for i in rare]
+                    for code in {int(c) for c in wording} - posting.keys():
+                        posting[code] = np.flatnonzero(words.codes == np.uint64(code))
+                    if not all(len(posting[int(c)]) for c in wording[key_at : key_at + key_length]):
+                        continue
+                    posted = [posting[int(wording[i])] for i in rare]
                     rows = np.concatenate([row_of(x) for x in posted])
                     starts = np.concatenate([x - i for x, i in zip(posted, rare, strict=True)])
                     (pairs, votes) = np.unique(np.stack([rows, starts]), axis=1, return_counts=True)
@@ -130,8 +165,15 @@ def scan_licenses(
                         same = np.zeros(len(wording), bool)
                         same[inside] = words.codes[here[inside]] == wording[inside]
                         if same[key_at : key_at + key_length].all() and same.mean() >= in_place:
-                            labels[row].add(label)
-                            score[row] = max(score[row], same.mean())
+                            key = (row, start + key_at)
+                            length, share, found_here = longest.get(key, (0, 0.0, set()))
+                            if key_length > length:
+                                longest[key] = (key_length, same.mean(), {label})
+                            elif key_length == length:
+                                longest[key] = (length, max(share, same.mean()), found_here | {label})
+                for (row, _), (_, share, found_here) in longest.items():
+                    labels[row] |= found_here
+                    score[row] = max(score[row], share)
                 none = n_base == 0
                 parts.append(
                     pa.RecordBatch.from_arrays(

@@ -65,6 +65,24 @@ def test_licenses(spark, tiny_dir, odd_documents, no_documents):
     assert scan_licenses(no_documents).count() == 0
 
 
+def test_licenses_of_any_version_and_wording(spark):
+    texts = {
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "It is licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+        "licensed under CC BY 3.0": "cc-by",
+        "licensed under a CC BY-SA 2.5 license": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License": "cc-by-nc-nd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under CC0 1.0": "cc0",
+        "made available under the terms of the Eclipse Public License 2.0": "epl",
+        "we stand by a creative attribution": "",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found, key=lambda r: r.doc_id)] == list(texts.values())
+
+
 def expected_targets(sizes):
     weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
     full: set = set()
