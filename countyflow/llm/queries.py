@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from countyflow.llm.exact_copies import exact_copies
 from countyflow.llm.language_codes import fit_language_codes, identify_languages
 from countyflow.llm.license_scan import scan_licenses
 from countyflow.llm.line_runs import drop_repeated_lines
+from countyflow.llm.merge_tokens import merge_tokens
+from countyflow.llm.middle_fill import fill_in_middle, original_text
 from countyflow.llm.near_duplicates import join_near_duplicates
 from countyflow.llm.perspectives import rotate_perspectives
 from countyflow.llm.recurrent_scores import recurrent_scores
@@ -75,3 +79,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of equal documents stays."""
     return exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Tokens of documents, as digests of the token numbers and of the text they decode to.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = merge_tokens(read_table(spark, data_dir, "documents"), model_path)
+    return rows.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def documents_with_moved_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for learning to fill in the middle, as digests of the new texts
+    and of the texts rebuilt from them."""
+    rows = fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
