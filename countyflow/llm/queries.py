@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyflow.llm.decontaminate import benchmark_leaks
 from countyflow.llm.exact_copies import exact_copies
+from countyflow.llm.hash_tree import digest, folded_root, path_digest, row_proofs
 from countyflow.llm.language_codes import fit_language_codes, identify_languages
 from countyflow.llm.license_scan import scan_licenses
 from countyflow.llm.line_runs import drop_repeated_lines
@@ -111,3 +113,19 @@ def documents_with_moved_middle(spark: SparkSession, data_dir: str) -> DataFrame
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs that documents belong to the corpus, tried on changed texts.
+
+    A third of the documents, by a checksum of their ids, are checked with A-Z in lower case:
+    their proofs must fail if that changes the text.
+    """
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    leaf = lambda text: digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    rows = row_proofs(read_table(spark, data_dir, "documents"), leaf(F.col("text")), "lang", checked=leaf(changed))
+    folded = rows.withColumn("folded_root", folded_root(F.col("checked"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
