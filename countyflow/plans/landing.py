@@ -95,7 +95,8 @@ def newest_county_pages(fetch_log: DataFrame) -> DataFrame:
     read again, and a fetch landed twice is kept once.
     """
     texts = _texts(fetch_log, presets.SOURCE_COUNTY_API)
-    parsable = texts.where(county_api.json_array("body_text").isNotNull()).select("url", "fetched_at", "fetch_id")
+    arrays = county_api.with_array(texts.select("url", "fetched_at", "fetch_id", "body_text"))
+    parsable = arrays.where(F.col("_arr").isNotNull()).select("url", "fetched_at", "fetch_id")
     winners = latest_fetch_ids(parsable).select("fetch_id")
     return one_copy(texts.join(winners, "fetch_id", "left_semi"))
 
@@ -120,27 +121,27 @@ def county_page_coverage(spark: SparkSession, data_dir: str, page_size: int = 50
     """Per page offset from 0 to the greatest seen: fetches, good fetches and the record
     count of the newest good fetch."""
     log = _log(spark, data_dir).where(F.col("source") == presets.SOURCE_COUNTY_API)
-    arr = county_api.json_array(utf8_text())
-    ok = (F.col("status") == 200) & F.col("body").isNotNull() & arr.isNotNull()
+    good = F.when((F.col("status") == 200) & F.col("body").isNotNull(), utf8_text())
+    pages = county_api.with_array(log.select("fetch_id", "fetched_at", "url", good.alias("body_text")))
     per_fetch = one_copy(
-        log.select(
+        pages.select(
             "fetch_id",
             "fetched_at",
-            F.regexp_extract("url", r"\$offset=([0-9]+)", 1).alias("_off"),
-            F.coalesce(ok, F.lit(False)).alias("ok"),
-            F.when(ok, F.size(arr)).alias("n"),
+            F.regexp_extract("url", r"\$offset=([0-9]+)", 1).try_cast("bigint").alias("page_offset"),
+            F.col("_arr").isNotNull().alias("ok"),
+            F.when(F.col("_arr").isNotNull(), F.size("_arr")).alias("n"),
         )
-    ).where(F.col("_off") != "").withColumn("page_offset", F.col("_off").cast("bigint"))
+    ).where(F.col("page_offset").isNotNull())
     per_offset = per_fetch.groupBy("page_offset").agg(
         F.count("*").alias("fetches"),
         F.count(F.when(F.col("ok"), 1)).alias("ok_fetches"),
         F.max_by("n", F.when(F.col("ok"), F.struct("fetched_at", "fetch_id"))).cast("bigint").alias("records"),
     )
-    grid = per_fetch.agg(F.max("page_offset").alias("_m")).select(
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m"), F.lit(page_size).cast("bigint"))).alias(
-            "page_offset"
-        )
-    )
+    # every thousandth step first, so that no task builds the steps up to a mistaken huge offset alone
+    far = F.lit(1000 * page_size).cast("bigint")
+    blocks = per_fetch.agg(F.max("page_offset").alias("last")).select("last", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last"), far)).alias("block"))
+    steps = F.sequence("block", F.least(F.col("block") + far - page_size, "last"), F.lit(page_size).cast("bigint"))
+    grid = blocks.repartition("block").select(F.explode(steps).alias("page_offset"))
     out = grid.join(per_offset, "page_offset", "left")
     return out.select(
         "page_offset",
@@ -173,8 +174,7 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     divided by its number of copies instead of shuffling the bodies to drop copies.
     """
     texts = _texts(_log(spark, data_dir), presets.SOURCE_COUNTY_API)
-    arr = texts.select("fetch_id", county_api.json_array("body_text").alias("_arr")).where(F.col("_arr").isNotNull())
-    items = arr.select("fetch_id", F.explode("_arr").alias("_v")).where(county_api.is_object(F.col("_v")))
+    items = county_api.with_array(texts.select("fetch_id", "body_text")).select("fetch_id", F.explode("_arr").alias("_v")).where(county_api.is_object(F.col("_v")))
     kv = items.select(
         "fetch_id",
         F.explode(F.call_function("try_variant_get", F.col("_v"), F.lit("$"), F.lit("map<string,variant>"))).alias(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json_text import strict_json
+from ..functions.json_text import with_json
 
 MESSAGE_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary"
@@ -55,9 +55,7 @@ def parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_v`` (the value as VARIANT, NULL when it does not parse) and ``reason``
     (NULL for a JSON object, else why the message is rejected)."""
     raw = F.col(value_col)
-    text = F.call_function("make_valid_utf8", raw.cast("string"))
-    v = strict_json(text)
-    out = df.withColumn("_v", v)
+    out = with_json(df, F.call_function("make_valid_utf8", raw.cast("string")), "_v")
     reason = (
         F.when(raw.isNull(), "null_value")
         .when(F.octet_length(raw) == 0, "empty")
