@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import utc_date
 from ..operators.enrich import latest_lookup, state_dimension
-from ..operators.ordering import with_previous
+from ..operators.ordering import DAY_US, with_previous
 from ..plans.county_reports import compare_survey_and_stream
 from ..session import new_run_dir
 from ..sources.messages import MESSAGE_KEY, accepted_messages, landed_message_stream, read_messages, rejected_messages
@@ -24,6 +24,8 @@ from .sinks import append_parquet, await_caught_up, folder_exists, read_keyed_ta
 # Offsets that one task orders when looking for gaps.
 OFFSET_BLOCK = 1_000_000
 
+SEEN_SCHEMA = "topic string, partition int, offset bigint, us bigint, digest string"
+
 
 def unique_messages(stream: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once. No message is too late: the keys stay in the
@@ -274,63 +276,69 @@ def stream_enriched_messages(spark: SparkSession, data_dir: str, out_root: str |
 # ---------------------------------------------------------------- retries
 
 
-def retry_flags(rows: DataFrame, window_us: int, chunk_us: int = 86_400_000_000) -> DataFrame:
-    """Adds ``_retry``: an earlier-offset message of the same topic and partition has the
-    same non-NULL value and a timestamp at most ``window_us`` earlier.
+def retries(rows: DataFrame, window_us: int) -> DataFrame:
+    """The keys of messages that repeat one of smaller offset, up to ``window_us`` earlier, in
+    the same topic and partition.
 
-    Rows are grouped by (topic, partition, value digest, event-time chunk); each row is
-    also copied, as context only, into the next chunk when it lies within the window of
-    that chunk's start. A range frame over the event time then finds the smallest offset
-    among the candidates. No pairs are formed and a repeated value is split by time.
+    ``rows`` have the message key, ``us`` (time in microseconds) and ``digest`` (of the value).
+    Time is cut into chunks as long as the window, so what a message may repeat lies before it
+    in its own chunk, or at the end of the one before. The least offset of both parts comes
+    from running minima, whose work doesn't grow with the number of equal values.
     """
-    us = F.unix_micros("timestamp")
-    base = rows.withColumn("_us", us).withColumn("_digest", F.sha2("value", 256)).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(chunk_us))
+    chunk = F.floor(F.col("us") / window_us)
+    own = rows.select("*", chunk.alias("chunk"), F.col("offset").alias("here"), F.lit(None).cast("bigint").alias("before"))
+    # a message of the chunk before, moved by the window, is in reach of all that come no later
+    moved = rows.select(*MESSAGE_KEY, (F.col("us") + window_us).alias("us"), "digest", (chunk + 1).alias("chunk"), F.lit(None).cast("bigint").alias("here"), F.col("offset").alias("before"))
+    equal = Window.partitionBy("topic", "partition", "digest", "chunk")
+    reach = (Window.unboundedPreceding, Window.currentRow)
+    least = F.least(
+        F.min("here").over(equal.orderBy("us").rangeBetween(*reach)), F.min("before").over(equal.orderBy(F.desc("us")).rangeBetween(*reach))
     )
-    with_value = base.where(F.col("value").isNotNull())
-    spill = with_value.where(F.col("_us") >= (F.col("_chunk") + 1) * F.lit(chunk_us) - F.lit(window_us)).withColumn(
-        "_chunk", F.col("_chunk") + 1
-    ).withColumn("_context", F.lit(True))
-    cand = with_value.withColumn("_context", F.lit(False)).unionByName(spill)
-    w = Window.partitionBy("topic", "partition", "_digest", "_chunk").orderBy("_us").rangeBetween(-window_us, 0)
-    flagged = cand.withColumn("_retry", F.min("offset").over(w) < F.col("offset")).where(~F.col("_context"))
-    nulls = base.where(F.col("value").isNull()).withColumn("_retry", F.lit(False)).withColumn("_context", F.lit(False))
-    return flagged.unionByName(nulls).drop("_digest", "_chunk", "_context")
+    return own.unionByName(moved).withColumn("least", least).where(F.col("here") > F.col("least")).select(*MESSAGE_KEY)
 
 
 def dedup_retries_batch(batch: DataFrame, batch_id: int, out_root: str, window_us: int) -> None:
-    """Write the batch's messages that are neither copies nor retries.
+    """Write the batch's new messages, and which messages it shows to be retries.
 
-    Earlier batches' messages within ``window_us`` of their partition's newest event time are
-    kept as a small tail table and take part as candidates; older state is not kept.
-    Output and tail are written per batch id, so a replayed batch rewrites them.
+    A small row for each message with a value, its digest and time, stays in ``_seen`` by day.
+    A batch reads those of its own days, so it finds a retry however old the original is, and
+    also a retry that landed before its original. All is written by batch id, so a repeated
+    batch leaves the same tables.
     """
     spark = batch.sparkSession
-    cols = ["topic", "partition", "offset", "timestamp", "value"]
-    tail_path = f"{out_root}/_tail/batch={batch_id - 1}"
-    tail = spark.read.parquet(tail_path).select(*cols) if batch_id else batch.select(*cols).where(F.lit(False))
-    mine = new_messages(batch.select(*cols), batch_id, out_root)
-    both = mine.withColumn("_prior", F.lit(False)).unionByName(tail.withColumn("_prior", F.lit(True)))
-    flagged = retry_flags(both, window_us).cache()
-    kept = flagged.where(~F.col("_prior") & ~F.col("_retry")).select(*cols)
-    kept.write.mode("overwrite").parquet(f"{out_root}/kept/batch={batch_id}")
-    place = ["topic", "partition"]
-    newest = flagged.groupBy(*place).agg(F.max("_us").alias("_newest"))
-    new_tail = flagged.join(newest, place).where(F.col("_us") >= F.col("_newest") - window_us).select(*cols)
-    new_tail.write.mode("overwrite").parquet(f"{out_root}/_tail/batch={batch_id}")
-    flagged.unpersist()
+    rows = new_messages(batch.select(*MESSAGE_KEY, "timestamp", "value"), batch_id, out_root)
+    rows.write.mode("overwrite").parquet(f"{out_root}/messages/batch={batch_id}")
+    landed = spark.read.parquet(f"{out_root}/messages/batch={batch_id}").where(F.col("value").isNotNull())
+    day = lambda us: F.floor(us / DAY_US).cast("int")
+    own = landed.select(*MESSAGE_KEY, F.unix_micros("timestamp").alias("us"), F.sha2("value", 256).alias("digest"))
+    # one file for a day, or several for a large one
+    own.withColumn("day", day(F.col("us"))).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out_root}/_seen/batch={batch_id}")
+    near = own.select(F.explode(F.array(day(F.col("us") - window_us), day(F.col("us") + window_us))).alias("day")).distinct()
+    days = [r.day for r in near.collect()]
+    known = own
+    if batch_id and days:
+        seen = spark.read.schema(f"{SEEN_SCHEMA}, batch bigint, day int").parquet(f"{out_root}/_seen")
+        earlier = seen.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select(*own.columns)
+        known = own.unionByName(earlier.join(own.select("digest").distinct(), "digest", "left_semi").select(*own.columns))
+    retries(known, window_us).write.mode("overwrite").parquet(f"{out_root}/retries/batch={batch_id}")
+
+
+def dedup_messages(stream: DataFrame, out_root: str, window_minutes: int = 10) -> None:
+    """Land a message stream under ``out_root``, with its copies removed and its retries marked."""
+    window_us = window_minutes * 60 * 1_000_000
+    writer = stream.writeStream.option("checkpointLocation", f"{out_root}/_chk/dedup")
+    await_caught_up(writer.foreachBatch(lambda df, bid: dedup_retries_batch(df, bid, out_root, window_us)).trigger(availableNow=True).start())
+
+
+def read_without_retries(spark: SparkSession, out_root: str) -> DataFrame:
+    """The landed messages that are no retries."""
+    marked = spark.read.parquet(f"{out_root}/retries").select(*MESSAGE_KEY).distinct()
+    messages = spark.read.parquet(f"{out_root}/messages")
+    return messages.join(marked, MESSAGE_KEY, "left_anti").select(*MESSAGE_KEY, "timestamp", "value")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str, out_root: str | None = None, window_minutes: int = 10) -> DataFrame:
     """Land the message log with landed copies and producer retries removed."""
     out_root = out_root or new_run_dir(spark, "stream-dedup")
-    window_us = window_minutes * 60 * 1_000_000
-    q = (
-        landed_message_stream(spark, data_dir)
-        .writeStream.option("checkpointLocation", f"{out_root}/_chk/dedup")
-        .foreachBatch(lambda df, bid: dedup_retries_batch(df, bid, out_root, window_us))
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_caught_up(q)
-    return spark.read.parquet(f"{out_root}/kept").drop("batch")
+    dedup_messages(landed_message_stream(spark, data_dir), out_root, window_minutes)
+    return read_without_retries(spark, out_root)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -245,13 +246,13 @@ def test_stream_dedup_drops_copies_and_retries(spark, data_dir, tmp_path):
     assert len(got) == len(set(got)) and set(got) == want
 
 
-def test_retry_flags_split_by_chunks_match_unsplit(spark, tiny_dir):
-    log = spark.read.parquet(os.path.join(tiny_dir, "county_messages.parquet")).dropDuplicates(
-        ["topic", "partition", "offset"]
-    )
-    a = {r.offset: r._retry for r in streams.retry_flags(log, 600_000_000).collect()}
-    b = {r.offset: r._retry for r in streams.retry_flags(log, 600_000_000, chunk_us=900_000_000).collect()}
-    assert a == b
+def test_retries_match_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [("t", i % 2, i, rng.randrange(3_000), rng.choice("aab")) for i in range(400)]
+    want = {b[2] for b in rows for a in rows if a[1] == b[1] and a[4] == b[4] and a[2] < b[2] and 0 <= b[3] - a[3] <= 100}
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, us long, digest string")
+    got = [r.offset for r in streams.retries(df, 100).collect()]
+    assert len(got) == len(want) and set(got) == want
 
 
 def test_published_messages_decode_to_accepted_rows(spark, data_dir, tmp_path):
@@ -279,20 +280,15 @@ def _split_log(spark, tmp_path, data_dir):
 def test_dedup_stream_resumes_across_restart(spark, data_dir, tmp_path):
     log, src, cut = _split_log(spark, tmp_path, data_dir)
     out = str(tmp_path / "dedup")
-    window_us = 600_000_000
 
     def run():
-        q = (spark.readStream.schema(log.schema).parquet(str(src / "*"))
-             .writeStream.option("checkpointLocation", f"{out}/_chk")
-             .foreachBatch(lambda df, bid: streams.dedup_retries_batch(df, bid, out, window_us))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+        streams.dedup_messages(spark.readStream.schema(log.schema).parquet(str(src / "*")), out)
 
     run()
     log.where(f"offset > {cut}").write.parquet(str(src / "b"))
     run()
     run()
-    two = sorted(r.offset for r in spark.read.parquet(f"{out}/kept").collect())
+    two = sorted(r.offset for r in streams.read_without_retries(spark, out).collect())
     one = sorted(r.offset for r in streams.stream_dedup_messages(spark, data_dir, str(tmp_path / "one")).collect())
     assert two == one
 

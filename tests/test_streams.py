@@ -46,6 +46,21 @@ def test_retries_and_copies_across_batches(spark, tmp_path):
     assert offsets(jobs.stream_dedup_messages(spark, log, out)) == [(0, 1), (0, 5), (0, 6), (1, 9)]
 
 
+def test_retries_however_late(spark, tmp_path):
+    log, out, months, years = str(tmp_path / "log"), str(tmp_path / "out"), -60 * 24 * 60, 60 * 24 * 365 * 60
+    portions = [
+        [message(1, b"a"), message(3, b"m", months), message(4, b"f", years), message(20, b"l", 30)],
+        [message(5, b"a", 1), message(6, b"m", months + 10), message(7, b"m", months + 10.1)],
+        [message(8, b"a", 11), message(9, b"a", 22), message(10, b"l", 21), message(11, None), message(12, None)],
+    ]
+    for portion in portions:
+        arrive(spark, log, portion)
+        jobs.stream_dedup_messages(spark, log, out)
+    kept = [(0, i) for i in (1, 3, 4, 9, 10, 11, 12)]
+    assert offsets(jobs.stream_dedup_messages(spark, log, out)) == kept
+    assert offsets(jobs.stream_dedup_messages(spark, log, str(tmp_path / "at once"))) == kept
+
+
 def test_emptied_bucket_and_unreadable_table(spark, tmp_path):
     root = str(tmp_path)
     rows = lambda *x: spark.createDataFrame(x, "k long, v string")
