@@ -20,14 +20,18 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; texts without any letters go."""
-    return without(docs, identify_languages(docs, fit_language_codes(docs)).where(F.col("lang_pred") == UNKNOWN))
+    """Documents in a language; texts without any letters go. Where no document has a ``lang`` to
+    learn from, every text with letters stays."""
+    model = fit_language_codes(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return without(docs, identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the runs of lines that earlier ones have; those left empty go."""
     cut = drop_repeated_lines(docs)
-    return cut.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +45,10 @@ def keep_clear_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the mix of sources takes, with the number of words taken."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken", "first_shard")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken", "first_shard")
+    """Documents that the mix of sources takes, with the number of words taken. Repeated rows of
+    a document become one, with the words of all."""
+    taken = mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.min("first_shard").alias("first_shard"))
+    return docs.dropDuplicates(["doc_id"]).join(taken, "doc_id").select(*docs.columns, "taken", "first_shard")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from countyflow.llm.decontaminate import benchmark_leaks
 from countyflow.llm.gated_network import GatedNetwork, start_parameters, word_classes
 from countyflow.llm.language_codes import codewords, fit_language_codes, identify_languages
@@ -13,7 +14,7 @@ from countyflow.llm.license_scan import PHRASES, scan_licenses
 from countyflow.llm.perspectives import rotate_perspectives
 from countyflow.llm.queries import document_languages, document_likelihoods
 from countyflow.llm.recurrent_scores import recurrent_scores
-from countyflow.llm.source_mix import mix_sources
+from countyflow.llm.source_mix import mix_sources, shard_quotas
 from countyflow.tables import read_table
 
 
@@ -115,6 +116,45 @@ def test_source_mix(spark, tiny_dir, odd_documents, no_documents):
     assert mix_sources(no_documents).count() == 0
 
 
+def plain_quotas(targets, block_words, shards):
+    """Blocks dealt one by one to the highest quotient."""
+    held, out, total = dict.fromkeys(targets, 0), [], sum(targets.values())
+    for shard in range(shards):
+        while sum(held.values()) < math.floor(total * (shard + 1) / (shards * block_words) + 0.5):
+            held[max(sorted(targets, key=lambda s: (s is None, s or "")), key=lambda s: targets[s] / (2 * held[s] + 1))] += 1
+        out.append(dict(held))
+    return {source: [step[source] for step in out] for source in targets}
+
+
+def test_quotas_of_shards(spark):
+    rng = random.Random(8)
+    for targets in ({"a": 24.0, "b": 24.0, "c": 24.0}, {"a": 0.0}, {None: 9_000.0, "b": 3.0} | {f"s{i}": rng.random() * 10 ** rng.randrange(1, 5) for i in range(30)}):
+        df = spark.createDataFrame([(s, 1, t) for s, t in targets.items()], "source string, source_size long, target double")
+        assert {r.source: r.upto for r in shard_quotas(df, 16, 7).collect()} == plain_quotas(targets, 16, 7)
+
+
+def test_mix_does_not_depend_on_partitions(spark, tiny_dir):
+    docs, found = read_table(spark, tiny_dir, "documents"), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("4", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append(sorted(map(tuple, mix_sources(docs).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_pipeline_on_odd_corpora(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(1, "some words of a text", None, "a", 20), (1, "some words of a text", None, "a", 20), (2, "12 34", None, "a", 5), (3, None, None, "b", 0)]
+    docs = spark.createDataFrame(rows, schema)
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1, 1]
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in mixed) == [1, 2]
+    lines = "\n".join(f"line {i} of eight words that stand in both" for i in range(9)) + "\n"
+    copies = spark.createDataFrame([(i, lines, "en", "a", len(lines)) for i in (1, 2)], schema)
+    assert [r.doc_id for r in corpus_pipeline.keep_new_lines(spark, copies, "").collect()] == [1]
+
+
 def test_perspectives(spark):
     # chat turns made up for this test
     turns = [(1, 2, "Ann", "b"), (1, 1, "Bo", "a<|end|>"), (1, 0, "system", "be kind"), (1, 3, None, None), (1, 2, "Ann", "b"), (2, 0, "system", "x"), (None, 300, "Ann", "z")]
