@@ -224,6 +224,14 @@ def state_abbr_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_usable_code(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Stored documents with ``columns``, ``code5`` and ``_state``: its state part if the state
+    code collection has it, else NULL."""
+    known = read_table(spark, data_dir, "fips_states").select(F.col("fips_code").alias("_state")).distinct()
+    docs = _docs(spark, data_dir).select(*columns, code5("fips_county").alias("code5"))
+    return docs.join(bounded_broadcast(known), F.substring("code5", 1, 2) == F.col("_state"), "left")
+
+
 def repair_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes for documents whose own one is missing or of no known state.
 
@@ -231,9 +239,7 @@ def repair_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     they agree on one, it is the repaired code. Names are compared per distinct spelling, so
     a hot county is reduced before it is shuffled.
     """
-    known = read_table(spark, data_dir, "fips_states").select(F.col("fips_code").alias("_state")).distinct()
-    docs = _docs(spark, data_dir).select("_id", "fips_county", "county_name", "state_abbr", code5("fips_county").alias("code5"))
-    docs = docs.join(bounded_broadcast(known), F.substring("code5", 1, 2) == F.col("_state"), "left")
+    docs = with_usable_code(spark, data_dir, "_id", "fips_county", "county_name", "state_abbr")
     place = [
         F.nullif(norm_name("county_name"), F.lit("")).alias("_name"),
         F.nullif(F.upper(F.trim("state_abbr")), F.lit("")).alias("_abbr"),

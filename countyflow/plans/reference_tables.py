@@ -3,11 +3,15 @@ populations and the peer map."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import collapse_spaces, compared_name
+from ..functions.codes import collapse_spaces, compared_name, nfc
+from ..operators.near_names import join_near
 from ..tables import read_table
+from .county_reports import repair_county_codes, with_usable_code
 
 
 def fips_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +125,30 @@ def peer_pair_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
         "us_state", "us_pop", F.col("_c.name").alias("peer_state"), F.col("_c.pop").alias("peer_pop"),
         F.abs(F.col("us_pop") - F.col("_c.pop")).alias("diff"),
     )
+
+
+def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names without an exact partner, with the names that are at most two typing errors away.
+
+    ``population``: current state names among the population table's regions; ``peer``: peer
+    regions of the peer map among those with a population; ``county``: county names of records
+    whose code can't be repaired, among names of the same state that have a code.
+    """
+    t = lambda name: read_table(spark, data_dir, name)
+    codes = t("fips_states").groupBy("fips_code").agg(F.max_by("state_name", "line_no").alias("name"))
+    lookups = {
+        "population": (codes, t("state_population").select(F.col("region").alias("target"))),
+        "peer": (t("state_peers").select(F.col("peer_state").alias("name")), t("peer_population").select(F.col("territorial_unit").alias("target"))),
+    }
+    names, targets = [], []
+    for lookup, (own, others) in lookups.items():
+        missed = own.join(others, F.upper("name") == F.upper("target"), "left_anti")
+        names.append(missed.select(F.lit(lookup).alias("lookup"), F.lit(None).cast("string").alias("state"), "name"))
+        targets.append(others.select(F.lit(lookup).alias("lookup"), F.lit(None).cast("string").alias("state"), "target"))
+    docs = with_usable_code(spark, data_dir, "_id", "county_name", "state_abbr").withColumn("state", F.nullif(F.upper(F.trim("state_abbr")), F.lit("")))
+    lost = repair_county_codes(spark, data_dir).where("candidates = 0").select("_id")
+    county = lambda rows, column: rows.where("state is not null").select(F.lit("county").alias("lookup"), "state", F.col("county_name").alias(column)).distinct()
+    names.append(county(docs.where("_state is null").join(lost, "_id", "left_semi"), "name"))
+    targets.append(county(docs.where("_state is not null"), "target"))
+    clean = lambda tables, column: reduce(DataFrame.unionByName, tables).withColumn(column, nfc(compared_name(column))).where(F.col(column).isNotNull())
+    return join_near(clean(names, "name"), clean(targets, "target"), ["lookup", "state"])

@@ -24,6 +24,9 @@ CELL_SCHEMA = (
 CELL_COLUMNS = [field.split()[0] for field in CELL_SCHEMA.split(", ")]
 _SPACES = re.compile(r"\s+")
 
+# As browsers do, a cell spans at most this many columns; rows end with the table.
+MOST_COLUMNS = 1000
+
 
 def _span(value) -> int:
     try:
@@ -77,7 +80,7 @@ class _TableParser(HTMLParser):
             self.cell = {
                 "th": tag == "th",
                 "rowspan": _span(a.get("rowspan", 1)),
-                "colspan": _span(a.get("colspan", 1)),
+                "colspan": min(_span(a.get("colspan", 1)), MOST_COLUMNS),
                 "parts": [],
             }
         elif tag == "br" and self.cell is not None:
@@ -185,24 +188,21 @@ def table_grid(html: str, css_class: str = presets.TABLE_CLASS) -> tuple[int, li
                 break
     ordered = head + body + foot
     out = []
-    pending: dict[tuple[int, int], str] = {}
+    pending: dict[int, dict[int, str]] = {}
     for r_idx, cells in enumerate(ordered):
         is_header = r_idx < n_header
-        filled: dict[int, str] = {c: t for (rr, c), t in pending.items() if rr == r_idx}
+        filled = pending.pop(r_idx, {})
         col = 0
         for cell in cells:
             while col in filled:
                 col += 1
             for dc in range(cell["colspan"]):
-                for dr in range(cell["rowspan"]):
-                    if dr == 0:
-                        filled[col + dc] = cell["text"]
-                    else:
-                        pending[(r_idx + dr, col + dc)] = cell["text"]
+                filled[col + dc] = cell["text"]
+                for below in range(r_idx + 1, min(r_idx + cell["rowspan"], len(ordered))):
+                    pending.setdefault(below, {})[col + dc] = cell["text"]
             col += cell["colspan"]
         for c in sorted(filled):
             out.append((r_idx, c, is_header, filled[c]))
-        pending = {k: v for k, v in pending.items() if k[0] > r_idx}
     return n_header, out
 
 
