@@ -1,5 +1,6 @@
 """Keeping the stored county collection current from the county API landing:
-a keyed merge of the newest records, and an incremental ingest with a high-water mark."""
+a keyed merge of the newest records, an incremental ingest with a high-water mark, and the
+differences of a copy kept elsewhere."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets
+from ..operators.differences import differences
 from ..session import new_run_dir
 from ..sources import county_api
 from ..sources.collections import committed_version, read_collection, read_collection_or, replace_collection
@@ -134,3 +136,16 @@ def incremental_county_ingest(spark: SparkSession, data_dir: str, root: str | No
         return county_api.explode_records(empty)
     out = read_keyed_table(spark, root, INCREMENTAL)
     return out.select("fetch_id", "item_no", *FIELDS, "geo")
+
+
+# ---------------------------------------------------------------- copies elsewhere
+
+
+def collection_differences(spark: SparkSession, data_dir: str, copied_at: str = "2031-10-01 00:00:00") -> DataFrame:
+    """Records in which a copy of the county collection, taken at ``copied_at`` (UTC), differs
+    from the current one. A record is known by the URL of its page and its place there."""
+    log = read_table(spark, data_dir, "fetch_log")
+    # compared as microseconds, so that the session's time zone doesn't matter
+    before = F.unix_micros("fetched_at") < F.unix_micros(F.to_timestamp(F.lit(f"{copied_at}+00:00")))
+    records = lambda fetches: county_api.explode_records(landing.newest_county_pages(fetches), keep=("url",))
+    return differences(records(log.where(before)), records(log), "url", "item_no")
