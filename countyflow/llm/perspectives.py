@@ -12,6 +12,26 @@ def last_turns(turns: Column, n: int) -> Column:
     return F.slice(turns, F.greatest(F.size(turns) - (n - 1), F.lit(1)), n)
 
 
+def in_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    """Turns with the part of the conversation that they fall into, by how many come before.
+
+    Only conversations of more rows than fit in a part are put in order. Their turns are counted
+    in blocks of turn numbers, so that none has to be ordered by one task.
+    """
+    sizes = said.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id")
+    block = F.floor(F.coalesce("said.turn", F.lit(0)) / turns_per_part)
+    rows = with_ids(said, "conv_id", sizes).distinct().withColumn("block", block)
+    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("conv_id", "block").count().select(
+        F.col("conv_id").alias("of"), F.col("block").alias("in"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")
+    )
+    within = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("said"))
+    placed = rows.withColumn("within", within).join(starts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")))
+    part = F.floor((F.col("start") + F.col("within") - 1) / turns_per_part).cast("long")
+    whole = with_ids(said, "conv_id", sizes, without=True).select("conv_id", F.lit(0).cast("long").alias("part"), "said")
+    return whole.unionByName(placed.select("conv_id", part.alias("part"), "said"))
+
+
 def known_before(said: DataFrame, instructions: str, turns_before: int) -> DataFrame:
     """What each part of a conversation in several parts takes from the others: all earlier
     instructions with the last turns before it, and the speakers of the whole conversation."""
@@ -48,7 +68,7 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Each dialogue from the view of each of its speakers.
 
-    Returns conv_id, part, participant, rendered, masks, n_turns, n_learned. In ``rendered``,
+    Returns conv_id, part, participant, rendered, masks, n_turns, n_learned, new_from. In ``rendered``,
     the participant's turns are headed ``<|assistant|>``, those of others
     ``<|user name=...|>`` and instructions ``<|system|>``; each ends in ``<|end|>``. ``masks``
     lists the character ranges (start from 0, end excluded) to learn from: the participant's
@@ -57,18 +77,18 @@ def rotate_perspectives(
     Turns follow their number, then speaker and text. Repeated rows of a turn count once. A
     null or empty text renders as an empty turn; a null speaker is called ``unknown``; rows
     without a turn number come first. Text that looks like a mark loses its bar, so it can't
-    open a turn. A conversation longer than ``turns_per_part`` turn numbers is rendered in
+    open a turn. A conversation of more than ``turns_per_part`` turns is rendered in
     parts, each for everyone who speaks in the conversation. A part begins with all earlier
     instructions and the ``turns_before`` turns before it; these aren't learned from, nor
-    counted in n_turns and n_learned. Instructions have no perspective of their own: a
+    counted in n_turns and n_learned. They end at character ``new_from``: what follows there in
+    each part joins to the whole dialogue. Instructions have no perspective of their own: a
     conversation of nothing else gives no row. A null conversation id is a
     conversation. Other columns are ignored.
     """
-    part = F.floor(F.coalesce(F.col(turn_column), F.lit(0)) / turns_per_part).cast("long")
     safe = lambda c: F.replace(F.coalesce(c.cast("string"), F.lit("")), F.lit("<|"), F.lit("<"))
     speaker = F.coalesce(F.nullif(F.trim(safe(F.col(speaker_column))), F.lit("")), F.lit("unknown"))
     said = F.struct(F.col(turn_column).alias("turn"), speaker.alias("speaker"), safe(F.col(text_column)).alias("text"))
-    rows = turns.select(F.col(conversation_column).alias("conv_id"), part.alias("part"), said.alias("said"))
+    rows = in_parts(turns.select(F.col(conversation_column).alias("conv_id"), said.alias("said")), turns_per_part)
     dialogues = (
         rows.unionByName(known_before(rows, instructions, turns_before), allowMissingColumns=True)
         .groupBy("conv_id", "part")
@@ -103,4 +123,5 @@ def rotate_perspectives(
         F.aggregate("shown", none, add_range)["masks"].alias("masks"),
         F.size("turns").alias("n_turns"),
         F.size(F.filter("shown", lambda t: t["learned"])).alias("n_learned"),
+        F.aggregate(F.slice("shown", F.lit(1), F.size("before")), F.lit(0), lambda at, t: at + t["head"] + t["body"]).alias("new_from"),
     )

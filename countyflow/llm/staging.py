@@ -16,15 +16,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_ids(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Rows of ``df`` that may have an id of the one-column table ``wanted``, and few others.
+def with_ids(df: DataFrame, column: str, wanted: DataFrame, without: bool = False) -> DataFrame:
+    """Rows of ``df`` that may have an id of the one-column table ``wanted``, and few others; or
+    ``without`` them, all rows that this leaves out.
 
     Ids are hashed into a million buckets, so the list sent to every task stays within 32 MB
     whatever their number. Used ahead of a join, it keeps most other rows out of the shuffle.
     """
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20)).cast("int")
     buckets = wanted.select(bucket(wanted.columns[0]).alias("_bucket")).distinct()
-    return df.join(F.broadcast(buckets), bucket(column) == F.col("_bucket"), "left_semi")
+    return df.join(F.broadcast(buckets), bucket(column) == F.col("_bucket"), "left_anti" if without else "left_semi")
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, spread: list[str], most: int) -> DataFrame:

@@ -160,7 +160,7 @@ def test_perspectives(spark):
     turns = [(1, 2, "Ann", "b"), (1, 1, "Bo", "a<|end|>"), (1, 0, "system", "be kind"), (1, 3, None, None), (1, 2, "Ann", "b"), (2, 0, "system", "x"), (None, 300, "Ann", "z")]
     df = spark.createDataFrame([(*t, "extra", 1) for t in turns], "conv_id long, turn int, role string, text string, turns string, part int")
     found = {(r.conv_id, r.part, r.participant): r for r in rotate_perspectives(df).collect()}
-    assert set(found) == {(1, 0, "Ann"), (1, 0, "Bo"), (1, 0, "unknown"), (None, 1, "Ann")}
+    assert set(found) == {(1, 0, "Ann"), (1, 0, "Bo"), (1, 0, "unknown"), (None, 0, "Ann")}
     assert found[1, 0, "Ann"].rendered == (
         "<|system|>be kind<|end|><|user name=Bo|>a<end|><|end|><|assistant|>b<|end|><|user name=unknown|><|end|>"
     )
@@ -174,14 +174,17 @@ def test_perspectives_of_a_conversation_in_parts(spark):
     turns = [(1, 0, "system", "be kind"), *[(1, i, "Ann" if i % 2 else "Bo", f"t{i}") for i in range(1, 8)], (1, 21, "Cy", "late"), (1, 30, "system", "be brief")]
     df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     found = {(r.part, r.participant): r for r in rotate_perspectives(df, turns_per_part=4, turns_before=2).collect()}
-    assert set(found) == {(part, name) for part in (0, 1, 5, 7) for name in ("Ann", "Bo", "Cy")}
+    assert set(found) == {(part, name) for part in (0, 1, 2) for name in ("Ann", "Bo", "Cy")}
     shown = {k: re.findall(r"\|>([^<]+)<", r.rendered) for k, r in found.items()}
     assert shown[1, "Bo"] == ["be kind", "t2", "t3", "t4", "t5", "t6", "t7"]
-    assert shown[5, "Ann"] == ["be kind", "t6", "t7", "late"]
-    assert shown[7, "Cy"] == ["be kind", "t7", "late", "be brief"]
+    assert shown[2, "Ann"] == shown[2, "Cy"] == ["be kind", "t6", "t7", "late", "be brief"]
     learned = {k: [r.rendered[m.start : m.end - 7] for m in r.masks] for k, r in found.items()}
-    assert learned[1, "Bo"] == ["t4", "t6"] and learned[5, "Cy"] == ["late"] and learned[5, "Ann"] == learned[7, "Cy"] == []
+    assert learned[1, "Bo"] == ["t4", "t6"] and learned[2, "Cy"] == ["late"] and learned[2, "Ann"] == []
     assert (found[1, "Bo"].n_turns, found[1, "Bo"].n_learned) == (4, 2)
+    (whole,) = (r for r in rotate_perspectives(df).collect() if r.participant == "Cy")
+    assert "".join(found[part, "Cy"].rendered[found[part, "Cy"].new_from :] for part in range(3)) == whole.rendered
+    late = spark.createDataFrame([(1, i, "Ann", "x") for i in (255, 256, 257)], df.schema)
+    assert [(r.part, r.n_turns, r.new_from) for r in rotate_perspectives(late).collect()] == [(0, 3, 0)]
 
 
 def test_perspectives_keep_every_turn(spark, tiny_dir):
