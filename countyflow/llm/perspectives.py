@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyflow.llm.staging import with_ids
+from countyflow.llm.staging import staged, with_ids
 
 
 def last_turns(turns: Column, n: int) -> Column:
@@ -29,7 +29,8 @@ def in_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
     placed = rows.withColumn("within", within).join(starts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")))
     part = F.floor((F.col("start") + F.col("within") - 1) / turns_per_part).cast("long")
     whole = with_ids(said, "conv_id", sizes, without=True).select("conv_id", F.lit(0).cast("long").alias("part"), "said")
-    return whole.unionByName(placed.select("conv_id", part.alias("part"), "said"))
+    # used twice below
+    return whole.unionByName(staged(placed.select("conv_id", part.alias("part"), "said"), "long-dialogues"))
 
 
 def known_before(said: DataFrame, instructions: str, turns_before: int) -> DataFrame:
