@@ -8,6 +8,7 @@ contents, because every stored id and time is derived from the input.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,8 @@ def ingest_sources_into(
     def run(name: str) -> tuple[str, int]:
         try:
             return name, int(replace_collection(jobs[name](), root, name))
-        except Exception:  # a failed source keeps its old collection
+        except Exception as error:  # a failed source keeps its old collection
+            logging.getLogger(__name__).warning("collection %s stays as it was: %s", name, error)
             return name, int(collection_rows(spark, root, name))
 
     # the four sources are independent; submitting them together lets the small page
