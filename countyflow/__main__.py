@@ -17,18 +17,23 @@ from .plans import (
     county_reports,
     county_sync,
     enrichment,
+    final_changes,
     landing,
     messages,
+    page_edits,
+    page_headers,
+    past_tables,
     reference_tables,
     refresh,
     synthetic,
 )
 from .session import build_session
+from .streaming import gaps
 from .streaming import jobs as streams
 
 MODULES = (
     enrichment, refresh, county_reports, county_quality, county_models, county_sync, landing, messages,
-    reference_tables, synthetic, streams,
+    reference_tables, synthetic, streams, past_tables, page_headers, page_edits, final_changes, gaps,
 )
 NAMES = {"scan_payloads_job": "scan_payloads"}
 

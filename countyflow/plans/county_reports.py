@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -371,3 +373,45 @@ def find_one_county(
     if where is None:
         where = {"fips_county": "27053"}
     return find_one(_docs(spark, data_dir), where, list(order_by))
+
+
+def state_hidden_case_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least and greatest total cases of each state and survey year, with suppressed counts
+    bounded by the prevalence published beside them."""
+    return hidden_case_bounds(_docs(spark, data_dir))
+
+
+def hidden_case_bounds(docs: DataFrame) -> DataFrame:
+    """Bounds of the cases of each (state_code, survey_year) over documents with a code and a
+    population.
+
+    A missing count is a whole number whose percentage of the population rounds to the published
+    one, both ends included. Where there is no such number, or no percentage, the document counts
+    as unbounded and adds nothing to the totals. Decimals keep the bounds exact.
+    """
+    usable = with_measures(distinct_documents(docs)).where(F.col("code5").isNotNull() & (F.col("pop") > 0))
+    percent = F.trim("prevalence")
+    share = F.when(percent.rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.concat(percent, F.lit("E-2")).try_cast("decimal(18,17)"))
+    half_step = F.lit(Decimal("0.0005"))
+    people = F.col("pop").cast("decimal(19,0)")
+    of_people = lambda part: people * part.try_cast("decimal(18,17)")
+    bounded = usable.withColumn("_share", share).select(
+        "state_code",
+        "survey_year",
+        "cases",
+        "pop",
+        F.col("_share").isNotNull().alias("_readable"),
+        F.greatest(F.ceil(of_people(F.col("_share") - half_step)).cast("bigint"), F.lit(0)).alias("_low"),
+        F.least(F.floor(of_people(F.least(F.col("_share") + half_step, F.lit(Decimal(1))))).cast("bigint"), F.col("pop")).alias("_high"),
+    )
+    known = F.col("cases").isNotNull()
+    fits = ~known & F.col("_readable") & (F.col("_low") <= F.col("_high"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return bounded.groupBy("state_code", "survey_year").agg(
+        F.count_if(known).alias("known"),
+        F.count_if(fits).alias("bounded"),
+        F.count_if(~known & ~fits).alias("unbounded"),
+        total(F.when(known | fits, F.col("pop"))).alias("pop_total"),
+        total(F.when(known, F.col("cases")).when(fits, F.col("_low"))).alias("cases_low"),
+        total(F.when(known, F.col("cases")).when(fits, F.col("_high"))).alias("cases_high"),
+    )

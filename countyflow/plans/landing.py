@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import presets
 from ..functions.codes import strip_footnotes, utc_date
-from ..sources import county_api, fips_listing, html_tables
+from ..sources import body_pieces, county_api, fips_listing, html_tables
 from ..sources.payloads import accepted, decoded_text, latest_fetch_ids, one_copy, scan_payloads, utf8_text
 from ..session import new_run_dir, shared_dir
 from ..sources.collections import read_collection_or, replace_collection
@@ -486,3 +486,15 @@ def page_columns_from_log(fetch_log: DataFrame, names: dict[str, str] = presets.
         (F.col("body_rows") - F.col("present")).alias("missing"),
         "numeric",
     )
+
+
+def payload_chunk_savings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the accepted bodies of each URL as shared pieces, below ``root`` or in a new folder,
+    and report the space saved. Fails if a body can't be rebuilt from its pieces."""
+    root, log = root or new_run_dir(spark, "body-pieces"), accepted(_log(spark, data_dir))
+    body_pieces.store_bodies(log, root)
+    rebuilt = body_pieces.rebuilt_bodies(spark, root).select("fetch_id", F.col("body").alias("_rebuilt"))
+    lost = log.select("fetch_id", "body").join(rebuilt, "fetch_id", "left").where(~F.col("body").eqNullSafe(F.col("_rebuilt")))
+    if not lost.isEmpty():
+        raise ValueError(f"bodies under {root} differ from those fetched")
+    return body_pieces.space_saved(spark, root)
