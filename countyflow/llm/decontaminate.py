@@ -1,13 +1,15 @@
 """Benchmark items found in documents by SimHash, with built-in functions only.
 
 Windows as long as an item are laid wherever shared shingles line up with it. Their SimHash
-is looked up in an index of the items' by blocks of bits: with one block more than the
-radius, every pair within the radius agrees in some block. The exact weighted similarity of
-the shingles decides.
+is looked up in an index of the items of that length by blocks of bits: two prints within the
+radius differ by three bits at most in some block, and the index holds each block with up to
+three bits changed. The exact weighted similarity of the shingles decides.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from countyflow.llm.staging import staged, with_ids
 from countyflow.tables import bounded_broadcast
 
 SHINGLE = 5
-RADIUS = 15
+# Of near copies with a similarity of 0.8 or more, 0.02 % are further apart.
+RADIUS = 19
+BITS_OFF = 3
 
 
 def words_of(text: str) -> Column:
@@ -52,11 +56,20 @@ def simhash(shingles: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda x, i: x.bitwiseOR(F.when(bit(i), F.call_function("shiftleft", one, i)).otherwise(F.lit(0).cast("long"))))
 
 
-def block_masks(radius: int) -> list[int]:
-    """Signed 64-bit masks that cut 64 bits into ``radius + 1`` blocks."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def signed(bits: int) -> int:
+    """64 bits as a signed number."""
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def bit_blocks(radius: int) -> list[list[int]]:
+    """64 bits in so few blocks that prints within ``radius`` differ by ``BITS_OFF`` bits at most in one."""
+    count = radius // (BITS_OFF + 1) + 1
+    return [[1 << i for i in range(64 * b // count, 64 * (b + 1) // count)] for b in range(count)]
+
+
+def changes(block: list[int]) -> list[int]:
+    """Masks that change up to ``BITS_OFF`` bits of a block."""
+    return [signed(sum(bits)) for n in range(BITS_OFF + 1) for bits in combinations(block, n)]
 
 
 def benchmark_leaks(
@@ -97,27 +110,36 @@ def benchmark_leaks(
         starts.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest("start", F.lit(0)).alias("start"), "length")).alias("places")),
         "benchmark-places",
     )
+    laid = lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length"), F.slice("words", p["start"] + 1, p["length"]).alias("window"))
     windows = (
         with_ids(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "doc_id", places.select("doc_id"))
         .join(places, "doc_id")
-        .select("doc_id", words_of("text").alias("words"), F.explode("places").alias("place"))
-        .select("doc_id", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("window"))
+        .select("doc_id", "places", words_of("text").alias("words"))
+        .select("doc_id", F.inline(F.transform("places", laid)))
         .where(F.size("window") >= SHINGLE)
         .withColumn("shingles", weighted_shingles(F.col("window")))
         .withColumn("print", simhash(F.col("shingles")))
     )
-    fingerprints = staged(windows.select("doc_id", "start", F.size("window").alias("n_words"), "shingles", "print"), "benchmark-windows")
-
-    masks = block_masks(radius)
-    blocks = lambda x: F.posexplode(F.array(*[F.col(x).bitwiseAND(F.lit(m)) for m in masks])).alias("block", "bits")
+    fingerprints = staged(windows.select("doc_id", "start", "length", F.size("window").alias("n_words"), "shingles", "print"), "benchmark-windows")
+
+    blocks = bit_blocks(radius)
+    masks = [F.lit(signed(sum(block))) for block in blocks]
+    in_blocks = lambda x: F.array(*[F.col(x).bitwiseAND(mask) for mask in masks])
+    index = (
+        known.select("item_id", "item_print", "length", in_blocks("item_print").alias("own"), F.posexplode(F.array(*[F.lit(changes(b)) for b in blocks])).alias("block", "changes"))
+        .select("item_id", "item_print", "length", "block", F.get("own", F.col("block")).alias("bits"), F.explode("changes").alias("change"))
+        .withColumn("bits", F.col("bits").bitwiseXOR(F.col("change")))
+        .drop("change")
+    )
     differ = F.col("print").bitwiseXOR(F.col("item_print"))
-    first_equal = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(m)) == 0, F.lit(i)) for i, m in enumerate(masks)])
-    index = known.select("item_id", "item_shingles", "item_print", blocks("item_print"))
-    near = (
-        fingerprints.select("*", blocks("print"))
-        .join(bounded_broadcast(index), ["block", "bits"])
-        .where((F.bit_count(differ) <= radius) & (F.col("block") == first_equal))
+    first_near = F.coalesce(*[F.when(F.bit_count(differ.bitwiseAND(mask)) <= BITS_OFF, F.lit(i)) for i, mask in enumerate(masks)])
+    candidates = (
+        fingerprints.select("doc_id", "start", "length", "print", F.posexplode(in_blocks("print")).alias("block", "bits"))
+        .join(bounded_broadcast(index), ["length", "block", "bits"])
+        .where((F.bit_count(differ) <= radius) & (F.col("block") == first_near))
+        .select("doc_id", "start", "length", "item_id")
     )
+    near = candidates.join(fingerprints.drop("print"), ["doc_id", "start", "length"]).join(known.select("item_id", "item_shingles"), "item_id")
     shared = total(F.array_intersect("shingles", "item_shingles"))
     alike = shared / (total(F.col("shingles")) + total(F.col("item_shingles")) - shared)
     found = near.select("doc_id", "item_id", alike.alias("similarity"), F.col("start").alias("first_word"), F.col("n_words")).where(F.col("similarity") >= similarity)

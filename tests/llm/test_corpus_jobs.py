@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import re
@@ -7,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from countyflow.llm.decontaminate import benchmark_leaks
+from countyflow.llm.decontaminate import BITS_OFF, benchmark_leaks, bit_blocks, changes
 from countyflow.llm.gated_network import GatedNetwork, start_parameters, word_classes
 from countyflow.llm.language_codes import codewords, fit_language_codes, identify_languages
 from countyflow.llm.license_scan import PHRASES, scan_licenses
@@ -220,6 +221,40 @@ def test_benchmark_leaks(spark, tiny_dir, odd_documents, no_documents):
     assert whole and whole <= got
 
 
+def test_benchmark_leaks_like_all_windows(spark):
+    """Items made up for the test, planted with up to three words changed."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 9)))
+    items = [[word() for _ in range(rng.randint(12, 70))] for _ in range(40)]
+    docs = []
+    for item in items * 5:
+        copy = list(item)
+        for at in rng.sample(range(len(copy)), rng.randint(0, 3)):
+            copy[at] = word()
+        docs.append([*[word() for _ in range(rng.randint(0, 9))], *copy, *[word() for _ in range(rng.randint(0, 9))]])
+
+    shingles = lambda words: {tuple(words[i : i + 5]): sum(map(len, words[i : i + 5])) for i in range(len(words) - 4)}
+    want = set()
+    for (i, doc), (j, item) in itertools.product(enumerate(docs), enumerate(items)):
+        if not set(shingles(doc)) & set(shingles(item)):
+            continue
+        for start in range(max(1, len(doc) - len(item) + 1)):
+            a, b = shingles(doc[start : start + len(item)]), shingles(item)
+            if sum(v for k, v in a.items() if k in b) >= 0.8 * sum((a | b).values()):
+                want.add((i, j))
+    table = lambda texts, name: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{name} long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert len(want) > 60 and found == want
+
+
+def test_bit_blocks():
+    for radius in (0, 3, 15, 19, 23):
+        blocks = bit_blocks(radius)
+        assert sorted(bit for block in blocks for bit in block) == [1 << i for i in range(64)]
+        assert len(blocks) * (BITS_OFF + 1) > radius
+    assert len(set(changes(bit_blocks(19)[4]))) == 1 + 13 + 78 + 286
+
+
 def test_network_gradients_and_shares():
     counts = np.array([5.0, 9, 4, 3, 2, 1])
     bounds = word_classes(counts, 3)
