@@ -60,6 +60,8 @@ NOTICES = (
     ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("proprietary", "all rights reserved", "all rights reserved"),
 )
+# Stands in many notices that do grant rights, so it counts only where nothing else is found.
+NO_GRANT = "proprietary"
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 NOT_WORDS = bytes(c for c in range(128) if not chr(c).isalnum())
 
@@ -174,6 +176,9 @@ def scan_licenses(
                 for (row, _), (_, share, found_here) in longest.items():
                     labels[row] |= found_here
                     score[row] = max(score[row], share)
+                for own, stated in zip(labels, named, strict=True):
+                    if len(own | stated) > 1:
+                        own.discard(NO_GRANT)
                 none = n_base == 0
                 parts.append(
                     pa.RecordBatch.from_arrays(

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyflow.llm.source_mix import WORD
-from countyflow.llm.staging import staged, with_ids
+from countyflow.llm.staging import join_counted, staged, with_ids
+
+# Places of one stretch that a task compares with its first.
+STRETCH_PLACES = 2_000
 
 
 def line_runs(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
@@ -19,9 +22,12 @@ def line_runs(docs: DataFrame, id_column: str, text_column: str, least_words: in
     """
     lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("line", "text"))
     trimmed = F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    coded = lines.select("id", "line", F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"), F.xxhash64(trimmed).alias("code")).where("words > 0")
+    # two hashes with different seeds, so that even trillions of lines don't clash by chance
+    codes = [F.xxhash64(trimmed).alias("code"), F.xxhash64(F.lit(1), trimmed).alias("check")]
+    # equal rows are one text
+    coded = lines.select("id", "line", F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"), *codes).where("words > 0").repartition("id").distinct()
     placed = coded.withColumn("after", F.sum("words").over(Window.partitionBy("id").orderBy("line"))).withColumn("from", F.col("after") - F.col("words"))
-    line = F.struct("line", "code", "from", "after")
+    line = F.struct("line", "code", "check", "from", "after")
     onward = Window.partitionBy("id").orderBy("from").rangeBetween(0, least_words - 1)
     back = Window.partitionBy("id").orderBy("after").rangeBetween(1 - least_words, 0)
     both = placed.withColumn("onward", F.collect_list(line).over(onward)).withColumn("back", F.collect_list(line).over(back))
@@ -37,7 +43,7 @@ def line_runs(docs: DataFrame, id_column: str, text_column: str, least_words: in
             F.element_at("lines", -1)["line"].alias("last"),
             F.col("lines")[0]["from"].alias("from"),
             F.element_at("lines", -1)["after"].alias("after"),
-            F.xxhash64(F.transform("lines", lambda x: x["code"])).alias("code"),
+            F.struct(F.xxhash64(F.col("lines.code")).alias("code"), F.xxhash64(F.lit(1), F.col("lines.check")).alias("check")).alias("code"),
             least.alias("print"),
         ).select("id", "first", "last", "from", "after", "code", F.col("print.code").alias("print"), F.col("print.line").alias("print_line")),
         "line-stretches",
@@ -46,8 +52,8 @@ def line_runs(docs: DataFrame, id_column: str, text_column: str, least_words: in
     print_at, position = F.struct("id", "print_line"), F.struct("id", "first")
     shared = stretches.groupBy("print").agg(F.min(print_at).alias("least"), F.max(print_at).alias("most")).where("least < most").select("print")
     likely = with_ids(stretches, "print", shared)
-    earliest = likely.groupBy("code").agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeated = likely.join(earliest, "code").where(position > F.col("earliest"))
+    earliest = likely.groupBy("code").agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    repeated = join_counted(likely, earliest, "code", ["id", "first"], STRETCH_PLACES).where(position > F.col("earliest"))
     in_text = Window.partitionBy("id").orderBy("first", "last")
     gap = F.col("first") > F.coalesce(F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     numbered = repeated.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(in_text))
@@ -65,8 +71,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     ASCII white space, and blank lines don't break a run. Earlier means a smaller id, then a
     smaller line, so each text stays once. Returns all columns of ``docs`` with the shortened
     text, and removed_lines and removed_words. A text that repeats as a whole becomes empty.
-    Null texts stay null. Ids are unique and not null: rows that share one are read as one text
-    and lose the same line numbers.
+    Null texts stay null. Ids are not null. Equal rows are cut alike; different texts that
+    share an id are read as one and lose the same line numbers.
     """
     runs = line_runs(docs, id_column, text_column, least_words)
     cuts = runs.groupBy("id").agg(

@@ -80,6 +80,9 @@ def test_licenses_of_any_version_and_wording(spark):
         "Licensed under CC0 1.0": "cc0",
         "made available under the terms of the Eclipse Public License 2.0": "epl",
         "we stand by a creative attribution": "",
+        "Copyright 2031. All rights reserved.": "proprietary",
+        "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "All rights reserved. See the MIT License": "mit",
     }
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.labels for r in sorted(found, key=lambda r: r.doc_id)] == list(texts.values())
