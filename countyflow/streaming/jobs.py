@@ -2,7 +2,7 @@
 
 Every job reads the log as a stream, drops landed copies of a message (equal topic,
 partition and offset), however late either arrives, and runs until it has caught up
-(``availableNow``). Checkpoints live in the shared folder, so a
+(``availableNow``). Aggregates and enrichment read the rows that landed. Checkpoints live in the shared folder, so a
 restart resumes where the last committed batch ended.
 """
 
@@ -27,26 +27,24 @@ OFFSET_BLOCK = 1_000_000
 SEEN_SCHEMA = "topic string, partition int, offset bigint, us bigint, digest string"
 
 
-def unique_messages(stream: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once. No message is too late: the keys stay in the
-    state store, which should be the RocksDB one for a long log."""
-    return stream.dropDuplicates(MESSAGE_KEY)
-
-
 def new_messages(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
     """The batch's messages that no earlier batch had, each once.
 
-    The keys of every batch are written to ``<out_root>/_offsets``; a batch reads those of
-    earlier ones within its own range of offsets.
+    ``<out_root>/_offsets`` keeps one bit for each message of every batch, by stretches of 32,768
+    offsets of a partition; a batch reads the stretches that its own offsets lie in.
     """
-    spark, path = batch.sparkSession, f"{out_root}/_offsets"
-    own = batch.dropDuplicates(MESSAGE_KEY)
+    spark, path, stretch = batch.sparkSession, f"{out_root}/_offsets", ["topic", "partition", "stretch"]
+    own = batch.dropDuplicates(MESSAGE_KEY).withColumn("stretch", F.bitmap_bucket_number("offset"))
+    place = F.bitmap_bit_position("offset")
     if batch_id and folder_exists(spark, path):
-        ends = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-        earlier = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col("offset").between(F.lit(ends.low), F.lit(ends.high)))
-        own = own.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*batch.columns)
-    own.select(*MESSAGE_KEY).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return own
+        ends = own.agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).first()
+        earlier = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col("stretch").between(F.lit(ends.low), F.lit(ends.high)))
+        bits = earlier.groupBy(*stretch).agg(F.bitmap_or_agg("bits").alias("bits"))
+        byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+        landed = F.getbit(byte, (place % 8).cast("int")) == 1
+        own = own.join(bits, stretch, "left").where(~F.coalesce(landed, F.lit(False))).select(*batch.columns, "stretch")
+    own.groupBy(*stretch).agg(F.bitmap_construct_agg(place).alias("bits")).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return own.drop("stretch")
 
 
 # ---------------------------------------------------------------- landing
@@ -83,6 +81,19 @@ def read_landed(spark: SparkSession, out_root: str, table: str = "county_measure
     return spark.read.parquet(f"{out_root}/{table}").drop("batch")
 
 
+def landed_since(stream: DataFrame, out_root: str) -> DataFrame:
+    """Land ``stream`` under ``out_root``, then give the landed measures as a stream.
+
+    Landed rows are free of copies, so jobs that read them keep no message keys in their state,
+    and several jobs can share one landing. Landing is over before the rows are read: a batch
+    that a failure makes it write again is seen once.
+    """
+    land_messages(stream, out_root)
+    spark = stream.sparkSession
+    schema = read_landed(spark, out_root).schema
+    return spark.readStream.schema(schema).parquet(f"{out_root}/county_measures").select(*schema.names)
+
+
 def ingest_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Land the message log as typed rows; returns the landed measures table."""
     out_root = out_root or new_run_dir(spark, "stream-landing")
@@ -140,7 +151,7 @@ def latest_per_county(stream: DataFrame, out_root: str) -> None:
     The aggregation state keeps, per code, the message with the greatest (timestamp,
     partition, offset), so a late message never replaces a newer one.
     """
-    acc = accepted_messages(unique_messages(stream)).where(F.col("fips_county").isNotNull())
+    acc = landed_since(stream, out_root).where(F.col("fips_county").isNotNull())
     fields = ["county_name", "cases_asd", "pop", "prevalence_asd", "prevalence_asd_ci", "map_category"]
     agg = acc.groupBy("fips_county").agg(
         F.max_by(F.struct(*fields, "timestamp", "partition", "offset"), F.struct("timestamp", "partition", "offset")).alias(
@@ -166,7 +177,7 @@ def survey_stream_comparison(spark: SparkSession, data_dir: str, out_root: str |
 
 def daily_category_counts(stream: DataFrame, out_root: str) -> None:
     """Upsert daily counts per map category (by event time) into ``<out_root>/daily``."""
-    acc = accepted_messages(unique_messages(stream))
+    acc = landed_since(stream, out_root)
     agg = acc.groupBy(F.window("timestamp", "1 day").alias("w"), "map_category").agg(
         F.count("*").alias("messages"),
         F.coalesce(F.sum("cases_asd"), F.lit(0)).cast("bigint").alias("cases_total"),
@@ -189,7 +200,7 @@ def county_name_totals(stream: DataFrame, out_root: str) -> None:
     be read from the table, with no unbounded set of names held for any code; partial
     aggregation combines a hot code's messages before they are shuffled.
     """
-    acc = accepted_messages(unique_messages(stream))
+    acc = landed_since(stream, out_root)
     agg = acc.groupBy("fips_county", "county_name").agg(
         F.count("*").alias("messages"),
         F.coalesce(F.sum("cases_asd"), F.lit(0)).cast("bigint").alias("cases_total"),
@@ -226,7 +237,7 @@ def _code_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_daily_prevalence(stream: DataFrame, codes: DataFrame, out_root: str) -> None:
     """Upsert daily per-state totals (state looked up from the code) into ``<out_root>/state_daily``."""
-    acc = accepted_messages(unique_messages(stream))
+    acc = landed_since(stream, out_root)
     acc = acc.withColumn("_fips_state", F.substring(F.col("fips_county").cast("string"), 1, 2))
     joined = acc.join(bounded_broadcast(codes), acc._fips_state == F.col("fips_code"), "left")
     both = F.col("cases_asd").isNotNull() & F.col("pop").isNotNull()
@@ -249,10 +260,9 @@ def stream_state_daily_prevalence(spark: SparkSession, data_dir: str, out_root:
 # ---------------------------------------------------------------- enrichment
 
 
-def enrich_messages(stream: DataFrame, dim: DataFrame) -> DataFrame:
-    """Messages joined with the state dimension by the first two digits of the code."""
-    acc = accepted_messages(unique_messages(stream))
-    acc = acc.withColumn("fips_state", F.substring(F.col("fips_county").cast("string"), 1, 2))
+def enrich_messages(measures: DataFrame, dim: DataFrame) -> DataFrame:
+    """Landed measures joined with the state dimension by the first two digits of the code."""
+    acc = measures.withColumn("fips_state", F.substring(F.col("fips_county").cast("string"), 1, 2))
     joined = acc.join(bounded_broadcast(dim), acc.fips_state == F.col("fips_code"), "left")
     return joined.select(
         "topic", "partition", "offset", "fips_county", "cases_asd", "pop", "fips_state",
@@ -268,7 +278,8 @@ def stream_enriched_messages(spark: SparkSession, data_dir: str, out_root: str |
         read_table(spark, data_dir, "state_peers"),
         read_table(spark, data_dir, "peer_population"),
     )
-    q = append_parquet(enrich_messages(landed_message_stream(spark, data_dir), dim), f"{out_root}/enriched", f"{out_root}/_chk/enriched")
+    measures = landed_since(landed_message_stream(spark, data_dir), out_root)
+    q = append_parquet(enrich_messages(measures, dim), f"{out_root}/enriched", f"{out_root}/_chk/enriched")
     await_caught_up(q)
     return spark.read.parquet(f"{out_root}/enriched")
 

@@ -100,3 +100,23 @@ assert landing.html_table_cells(spark, {tiny_dir!r}).count() > 0
 """
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=300)
+
+
+def test_messages_of_earlier_batches_are_known_by_offset(spark, tmp_path):
+    """Batches made up for the test: offsets at the ends of stored stretches, copies within and
+    across batches, a second partition, and a batch that runs twice."""
+    offsets = [0, 1, 7, 8, 9, 32767, 32768, 32769, 65536, 65537, 10**12]
+    batches = [
+        [(0, o) for o in offsets[::2] * 2],
+        [(0, o) for o in offsets] + [(1, 0), (1, 32768)],
+        [(0, o) for o in (0, 2, 32768, 10**12, 10**12 + 1)] + [(1, 0), (1, 1)],
+    ]
+    seen = set()
+    for number in (0, 1, 1, 2):
+        rows = [("t", p, o, b"x") for p, o in batches[number]]
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+        got = sorted((r.partition, r.offset) for r in jobs.new_messages(batch, number, str(tmp_path)).collect())
+        before = {m for b in batches[:number] for m in b}
+        assert got == sorted(set(batches[number]) - before)
+        seen.update(got)
+    assert seen == {m for b in batches for m in b}
