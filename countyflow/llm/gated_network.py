@@ -38,7 +38,7 @@ def start_parameters(counts: np.ndarray, bounds: np.ndarray, units: int, seed: i
     return {
         "read": rng.normal(0, 0.3, (len(counts), 3 * units)).astype(np.float32),
         "turn": rng.normal(0, 0.3, (units, 3 * units)).astype(np.float32),
-        "class": np.zeros((units, len(bounds) - 1), np.float32),
+        "class": np.zeros((len(bounds) - 1, units), np.float32),
         "class_share": np.log(np.add.reduceat(counts / counts.sum(), bounds[:-1])).astype(np.float32),
         "word": np.zeros((len(counts), units), np.float32),
         "word_share": share.astype(np.float32),
@@ -63,14 +63,14 @@ class GatedNetwork:
         the gradients of the output layer and returns those of the states."""
         p, of = self.p, self.class_of[words]
         each = np.arange(len(words))
-        scores, shares, total = softmax(states @ p["class"] + p["class_share"])
+        scores, shares, total = softmax(states @ p["class"].T + p["class_share"])
         out = scores[each, of] - np.log(total[:, 0])
         back = None
         if slopes is not None:
             shares /= total
             shares[each, of] -= 1
-            slopes["class"], slopes["class_share"] = states.T @ shares, shares.sum(axis=0)
-            back = shares @ p["class"].T
+            slopes["class"], slopes["class_share"] = shares.T @ states, shares.sum(axis=0)
+            back = shares @ p["class"]
             slopes["word"], slopes["word_share"] = np.zeros_like(p["word"]), np.zeros_like(p["word_share"])
         order = np.argsort(of.astype(np.uint16), kind="stable")
         cuts = np.searchsorted(of[order], np.arange(len(self.bounds)))

@@ -1,7 +1,9 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-Spark counts the words of all training texts. The most frequent ones are the network's
-vocabulary; any other word is predicted as such and then by its share of the counts. Every
+Spark counts the words of all training texts. The network knows the most frequent ones each
+by itself and all others by groups, into which a hash deals them; a word of a group is
+predicted by its group and then by its share of the group's counts. Both grow with the number
+of different words. Every
 partition trains a copy of the network on its own texts, and Spark averages the copies after
 each round. A last pass reads every document from its first word to its end.
 """
@@ -19,26 +21,40 @@ from countyflow.llm.gated_network import GatedNetwork, start_parameters, word_cl
 from countyflow.llm.staging import staged
 from countyflow.llm.word_codes import WordCoder, Words
 
-END, OTHER = 0, 1
+END = 0
 WAITING = 4_000_000
 
 
 class Vocabulary:
-    """Ranks of the most frequent words, given by descending count: 0 is the end of a text, 1 any
-    word beyond the network's ``size``."""
+    """The network's entry of each word: 0 is the end of a text, then come the ``own`` most
+    frequent words, given by descending count, then ``groups`` (a power of 2) of all others."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, size: int):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, own: int, groups: int):
         order = np.argsort(codes)
-        self.codes, self.counts = codes[order], counts[order]
-        self.ranks = np.where(order < size - 2, order + 2, OTHER)
+        self.codes, self.counts, self.own, self.groups = codes[order], counts[order], own, groups
+        self.ranks = order + 1
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The network's rank of each word, and the word's count or 0 if it isn't listed."""
+        """The network's entry of each word, and the word's count or 0 if it isn't listed."""
+        group = self.own + 1 + ((words >> np.uint64(32)) & np.uint64(self.groups - 1)).astype(np.int64)
         if not len(self.codes):
-            return np.full(len(words), OTHER), np.zeros(len(words))
+            return group, np.zeros(len(words))
         at = np.minimum(np.searchsorted(self.codes, words), len(self.codes) - 1)
         known = self.codes[at] == words
-        return np.where(known, self.ranks[at], OTHER), np.where(known, self.counts[at], 0)
+        return np.where(known & (self.ranks[at] <= self.own), self.ranks[at], group), np.where(known, self.counts[at], 0)
+
+
+def group_counts(counts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of words, how often they occur and how many they are."""
+    group = F.shiftrightunsigned("code", 32).bitwiseAND(F.lit(vocabulary.groups - 1))
+    sums = counts.groupBy(group.alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    n, words = np.zeros(vocabulary.groups, np.int64), np.zeros(vocabulary.groups, np.int64)
+    n[sums["group"]], words[sums["group"]] = sums["n"], sums["words"]
+    single = vocabulary.ranks <= vocabulary.own
+    own = ((vocabulary.codes[single] >> np.uint64(32)) & np.uint64(vocabulary.groups - 1)).astype(np.int64)
+    np.subtract.at(n, own, vocabulary.counts[single])
+    np.subtract.at(words, own, 1)
+    return n, words
 
 
 def with_ends(words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +130,6 @@ def train(training: DataFrame, listed: tuple, parameters: dict, bounds: np.ndarr
         own = training.where(F.pmod(F.xxhash64("id"), F.lit(rounds)) == number).select("text")
         copies = own.mapInArrow(learn, "name string, row int, values array<double>, weight double")
         width = 3 * parameters["turn"].shape[0]
-        width = max(width, parameters["class"].shape[1])
         sums = copies.groupBy("name", "row").agg(F.sum("weight").alias("weight"), *[F.sum(F.get("values", F.lit(i))).alias(f"v{i}") for i in range(width)])
         table = sums.toPandas()
         if len(table):
@@ -133,10 +148,9 @@ def recurrent_scores(
     training: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    vocabulary_size: int = 1024,
+    growth: float = 4.0,
     listed_words: int = 200_000,
-    classes: int = 32,
-    units: int = 8,
+    units: int = 16,
     rounds: int = 2,
     rate: float = 0.3,
     seed: int = 1,
@@ -146,7 +160,9 @@ def recurrent_scores(
     Tokens are words after lower-casing A-Z, and one end for each text; null reads as empty.
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens, base_score
     (log10 of the tokens' smoothed shares in training), score (log10 of the network's
-    probability of the whole text). ``listed_words`` counts travel to every task, those of other
+    probability of the whole text). The network has ``growth`` times the root of the number of
+    different training words as own words, at least as many groups for the others, and a class
+    for about each root of all these. ``listed_words`` counts travel to every task, those of other
     words through a join. Without training texts all scores rest on smoothing alone. Every row
     gives one row; rows that repeat an id must repeat the text. Other columns are ignored.
     """
@@ -158,15 +174,15 @@ def recurrent_scores(
     tokens, distinct = totals.n + ends, totals.words + (ends > 0)
     listed = most_frequent(counts, listed_words).toPandas().sort_values(["n", "code"], ascending=[False, True])
     codes, n = listed["code"].to_numpy(np.int64).view(np.uint64), listed["n"].to_numpy(np.int64)
-    vocabulary = codes, n, vocabulary_size
-
-    inside = n[: vocabulary_size - 2]
-    others, other_words = int(totals.n - inside.sum()), int(totals.words - len(inside))
-    shares = np.concatenate([[ends + 0.1, others + 0.1], inside])
-    bounds = np.unique(np.concatenate([[0, 1], 1 + word_classes(shares[1:], classes)]))
+    own = min(len(n), int(np.ceil(growth * np.sqrt(totals.words))))
+    vocabulary = codes, n, own, 1 << int(np.ceil(np.log2(max(own, 1))))
+    group_n, group_words = group_counts(counts, Vocabulary(*vocabulary))
+    group_total = group_n + 0.1 * (group_words + 1)
+    shares = np.concatenate([[ends + 0.1], n[:own], group_total])
+    bounds = np.unique(np.concatenate([[0], 1 + word_classes(shares[1:], int(np.ceil(np.sqrt(len(shares)))))]))
     start = start_parameters(shares, bounds, units, seed)
     parameters = train(lessons, vocabulary, start, bounds, rounds, rate)
-    base_total, other_total = tokens + 0.1 * (distinct + 1), others + 0.1 * (other_words + 1)
+    base_total, group_logs = tokens + 0.1 * (distinct + 1), np.log10(group_total)
     sent = spark.sparkContext.broadcast((vocabulary, parameters, bounds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +203,7 @@ def recurrent_scores(
             for words in coder.words(batch["text"]):
                 ranks, n = known.look_up(words.codes)
                 stream, at = with_ends(words, ranks)
-                found, rows, texts = n > 0, words.rows, len(at) - 1
+                found, rows, texts, grouped = n > 0, words.rows, len(at) - 1, ranks > known.own
                 logs = np.log10(np.maximum(n, 1) + 0.1)
                 add = lambda chosen, x=None, r=rows, t=texts: np.bincount(r[chosen], None if x is None else x[chosen], t)
                 end = np.log10((ends if ends else 0) + 0.1)
@@ -197,7 +213,7 @@ def recurrent_scores(
                         np.diff(at),
                         add(found).astype(np.int64) + (ends > 0),
                         add(found, logs) + end - np.diff(at) * np.log10(base_total),
-                        add(found & (ranks == OTHER), logs) - add(ranks == OTHER) * np.log10(other_total),
+                        add(found & grouped, logs) - add(grouped, group_logs[np.maximum(ranks - known.own - 1, 0)]),
                         add(~found).astype(np.int64),
                         words.codes[~found],
                         batch["id"].slice(words.first_row, texts),

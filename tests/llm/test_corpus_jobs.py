@@ -307,7 +307,7 @@ def test_scores(spark, tiny_dir, odd_documents, no_documents):
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
     held_out = [r for r in found if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
-    odd = recurrent_scores(odd_documents, odd_documents, listed_words=3, vocabulary_size=4)
+    odd = recurrent_scores(odd_documents, odd_documents, listed_words=3)
     assert odd.count() == odd_documents.count() and odd.where("score is null or score > 0 or isnan(score)").count() == 0
     assert recurrent_scores(odd_documents, no_documents).where("n_known > 0 or train_tokens > 0 or isnan(score)").count() == 0
     assert recurrent_scores(no_documents, odd_documents).count() == 0
