@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import heapq
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -203,23 +204,27 @@ class MergeTokenizer:
         except pa.ArrowInvalid:
             return pa.array([text.decode("utf-8", "each_byte") for text in joined.to_pylist()], pa.string())
 
-    def same_as_library(self, texts: list[str], tokens: list[list[int]], decoded: list[str]) -> list[bool]:
-        expected = self.library.encode(texts, num_threads=1)
-        back = self.library.decode(expected, num_threads=1) if expected else []
-        return [a == b and c == d for a, b, c, d in zip(tokens, expected, decoded, back, strict=True)]
+    def same_as_library(self, texts: pa.Array, tokens: pa.ListArray, decoded: pa.Array) -> pa.Array:
+        """For each text, whether the library gives the same tokens and the same text back."""
+        expected = self.library.encode(texts.to_pylist(), num_threads=1)
+        sizes = np.fromiter(map(len, expected), np.int64, len(expected))
+        flat = np.fromiter(chain.from_iterable(expected), np.int32, sizes.sum())
+        if np.array_equal(sizes, np.diff(tokens.offsets)) and np.array_equal(flat, tokens.values):
+            same = pa.array(np.ones(len(texts), bool))
+        else:
+            same = pa.array([a == b for a, b in zip(tokens.to_pylist(), expected, strict=True)], pa.bool_())
+        back = pa.array(self.library.decode(expected, num_threads=1) if expected else [], pa.string())
+        return pc.and_(same, pc.equal(decoded, back))
 
 
-def merge_tokens(
-    docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", check_every: int = 8
-) -> DataFrame:
+def merge_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokens of every whole text, and the text that they decode to.
 
     ``model_path`` names a SentencePiece model of the merge type with byte pieces. The file is
     read where this is called and travels with the tasks. Returns doc_id, tokens, decoded and
-    agrees: whether the library encodes and decodes the text alike. The library reads one of
-    ``check_every`` texts of each Arrow batch; for the others agrees is null. Null counts as the
-    empty text, which has no tokens. Every row gives one row, repeated ones too; other columns
-    are ignored, and an empty table gives none.
+    agrees: whether the library encodes and decodes the text alike, told for every text. Null
+    counts as the empty text, which has no tokens. Every row gives one row, repeated ones too;
+    other columns are ignored, and an empty table gives none.
     """
     with open(model_path, "rb") as file:
         tokenizer = MergeTokenizer(file.read())
@@ -238,10 +243,8 @@ def merge_tokens(
                 texts = batch["text"].slice(row, end - row)
                 tokens = tokenizer.encode(texts)
                 decoded = tokenizer.decode(tokens)
-                checked = pa.array(range(0, len(texts), check_every))
-                agrees = [None] * len(texts)
-                agrees[::check_every] = tokenizer.same_as_library(*(x.take(checked).to_pylist() for x in (texts, tokens, decoded)))
-                columns = [batch["id"].slice(row, end - row), tokens, decoded, pa.array(agrees, pa.bool_())]
+                agrees = tokenizer.same_as_library(texts, tokens, decoded)
+                columns = [batch["id"].slice(row, end - row), tokens, decoded, agrees]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     text = F.call_function("make_valid_utf8", F.coalesce(F.col(text_column), F.lit("")))
