@@ -62,31 +62,34 @@ class GatedNetwork:
         """Natural log-probability of each word after each state; with ``slopes``, also adds up
         the gradients of the output layer and returns those of the states."""
         p, of = self.p, self.class_of[words]
-        each = np.arange(len(words))
-        scores, shares, total = softmax(states @ p["class"].T + p["class_share"])
-        out = scores[each, of] - np.log(total[:, 0])
-        back = None
-        if slopes is not None:
-            shares /= total
-            shares[each, of] -= 1
-            slopes["class"], slopes["class_share"] = shares.T @ states, shares.sum(axis=0)
-            back = shares @ p["class"]
-            slopes["word"], slopes["word_share"] = np.zeros_like(p["word"]), np.zeros_like(p["word_share"])
+        # rows of one class lie together, so that each softmax works on a small stretch of memory
         order = np.argsort(of.astype(np.uint16), kind="stable")
         cuts = np.searchsorted(of[order], np.arange(len(self.bounds)))
-        for k in range(len(self.bounds) - 1):
-            rows, low, high = order[cuts[k] : cuts[k + 1]], self.bounds[k], self.bounds[k + 1]
-            if not len(rows) or high - low == 1:
-                continue
-            own, place, here = states[rows], words[rows] - low, np.arange(len(rows))
-            scores, shares, total = softmax(own @ p["word"][low:high].T + p["word_share"][low:high])
-            out[rows] += scores[here, place] - np.log(total[:, 0])
+        states, words, found = states.take(order, axis=0), words[order], np.zeros(len(words), np.float32)
+        if slopes is not None:
+            slopes |= {name: np.zeros_like(p[name]) for name in ("class", "class_share", "word", "word_share")}
+            back = np.zeros_like(states)
+
+        def add(own: slice, kind: str, among: slice, place: int | np.ndarray) -> None:
+            here = np.arange(own.stop - own.start)
+            scores, shares, total = softmax(states[own] @ p[kind][among].T + p[kind + "_share"][among])
+            found[own] += scores[here, place] - np.log(total[:, 0])
             if slopes is not None:
                 shares /= total
                 shares[here, place] -= 1
-                slopes["word"][low:high], slopes["word_share"][low:high] = shares.T @ own, shares.sum(axis=0)
-                back[rows] += shares @ p["word"][low:high]
-        return out, back
+                slopes[kind][among] += shares.T @ states[own]
+                slopes[kind + "_share"][among] += shares.sum(axis=0)
+                back[own] += shares @ p[kind][among]
+
+        for k, (low, high) in enumerate(zip(self.bounds[:-1], self.bounds[1:], strict=True)):
+            own = slice(cuts[k], cuts[k + 1])
+            if own.start < own.stop:
+                add(own, "class", slice(None), k)
+                if high - low > 1:
+                    add(own, "word", slice(low, high), words[own] - low)
+        placed = np.empty_like(order)
+        placed[order] = np.arange(len(order))
+        return found[placed], None if slopes is None else back.take(placed, axis=0)
 
     def learn(self, stream: np.ndarray, rate: float) -> None:
         """One pass over texts laid end to end, each ended by word 0, by truncated
@@ -103,7 +106,7 @@ class GatedNetwork:
             kept, states = [], []
             for t in range(len(now)):
                 old = state * (last[t] != 0)[:, None]
-                state, keep, reset, fresh = self.step(self.p["read"][last[t]], old)
+                state, keep, reset, fresh = self.step(self.p["read"].take(last[t], axis=0), old)
                 kept.append((old, keep, reset, fresh))
                 states.append(state)
             there = (now >= 0).reshape(-1)
@@ -112,22 +115,22 @@ class GatedNetwork:
             if not there.any():
                 break
             back[there] = self.log_shares(np.concatenate(states)[there], now.reshape(-1)[there], slopes)[1]
-            back, read = back.reshape(len(now), lanes, u), np.zeros((len(now), lanes, 3 * u), np.float32)
-            turn, later = np.zeros_like(self.p["turn"]), np.zeros((lanes, u), np.float32)
+            back, read = back.reshape(len(now), lanes, u), np.empty((3 * u, len(now), lanes), np.float32)
+            turn, later, gates = np.zeros_like(self.p["turn"]), np.zeros((lanes, u), np.float32), np.empty((lanes, 2 * u), np.float32)
             for t in range(len(now) - 1, -1, -1):
                 old, keep, reset, fresh = kept[t]
                 d = back[t] + later
                 d_fresh = d * (1 - keep) * (1 - fresh * fresh)
                 d_inner = d_fresh @ self.p["turn"][:, 2 * u :].T
-                read[t, :, :u] = d * (old - fresh) * keep * (1 - keep)
-                read[t, :, u : 2 * u] = d_inner * old * reset * (1 - reset)
-                read[t, :, 2 * u :] = d_fresh
-                turn[:, : 2 * u] += old.T @ read[t, :, : 2 * u]
+                gates[:, :u] = d * (old - fresh) * keep * (1 - keep)
+                gates[:, u:] = d_inner * old * reset * (1 - reset)
+                read[: 2 * u, t], read[2 * u :, t] = gates.T, d_fresh.T
+                turn[:, : 2 * u] += old.T @ gates
                 turn[:, 2 * u :] += (reset * old).T @ d_fresh
-                later = (d * keep + d_inner * reset + read[t, :, : 2 * u] @ self.p["turn"][:, : 2 * u].T) * (last[t] != 0)[:, None]
+                later = (d * keep + d_inner * reset + gates @ self.p["turn"][:, : 2 * u].T) * (last[t] != 0)[:, None]
             slopes["turn"] = turn
-            flat, at_word = read.reshape(-1, 3 * u), last.reshape(-1)
-            slopes["read"] = np.stack([np.bincount(at_word, flat[:, i], len(self.p["read"])) for i in range(3 * u)], axis=1).astype(np.float32)
+            at_word = last.reshape(-1)
+            slopes["read"] = np.stack([np.bincount(at_word, row.reshape(-1), len(self.p["read"])) for row in read], axis=1).astype(np.float32)
             for name, slope in slopes.items():
                 slope /= len(now)
                 seen[name] += slope * slope
@@ -143,7 +146,7 @@ class GatedNetwork:
         for t in range(int(lengths[0]) if len(lengths) else 0):
             open_ = int(np.searchsorted(-lengths, -t))  # texts longer than t come first
             state, last = state[:open_], last[:open_]
-            state = self.step(self.p["read"][last], state)[0]
+            state = self.step(self.p["read"].take(last, axis=0), state)[0]
             last = texts[start[:open_] + t]
             states.append(state)
             words.append(last)

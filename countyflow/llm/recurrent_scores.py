@@ -181,7 +181,8 @@ def recurrent_scores(
     shares = np.concatenate([[ends + 0.1], n[:own], group_total])
     bounds = np.unique(np.concatenate([[0], 1 + word_classes(shares[1:], int(np.ceil(np.sqrt(len(shares)))))]))
     start = start_parameters(shares, bounds, units, seed)
-    parameters = train(lessons, vocabulary, start, bounds, rounds, rate)
+    # to learn, the network needs no counts of words that it knows by group
+    parameters = train(lessons, (codes[:own], n[:own], own, vocabulary[3]), start, bounds, rounds, rate)
     base_total, group_logs = tokens + 0.1 * (distinct + 1), np.log10(group_total)
     sent = spark.sparkContext.broadcast((vocabulary, parameters, bounds))
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from countyflow.llm.gated_network import GatedNetwork, start_parameters
 from countyflow.llm.recurrent_scores import recurrent_scores
 
 
@@ -33,3 +34,26 @@ def test_training_tells_word_order(spark, growth):
     up, down = recurrent_scores(table(spark, [upwards[3], " ".join(reversed(upwards[3].split()))]), lessons, growth=growth).orderBy("doc_id").collect()
     assert up.base_score == pytest.approx(down.base_score)
     assert up.score > up.base_score and up.score > down.score
+
+
+def test_word_shares_are_those_of_the_class_and_within_it():
+    """Words of all classes in any order, beside plain softmaxes of one state at a time."""
+    rng = np.random.default_rng(2)
+    bounds = np.array([0, 1, 4, 9, 20])
+    parameters = start_parameters(np.arange(20.0, 0, -1), bounds, 3, 1)
+    parameters |= {k: rng.normal(size=parameters[k].shape).astype(np.float32) for k in ("class", "word")}
+    states, words = rng.normal(size=(60, 3)).astype(np.float32), rng.integers(0, 20, 60)
+
+    def log_share(state, word):
+        k = np.searchsorted(bounds, word, "right") - 1
+        parts = [("class", slice(None), k), ("word", slice(bounds[k], bounds[k + 1]), word - bounds[k])]
+        scores = [(parameters[name][among] @ state + parameters[f"{name}_share"][among], at) for name, among, at in parts]
+        return sum(x[at] - np.log(np.exp(x).sum()) for x, at in scores)
+
+    slopes = {}
+    found, back = GatedNetwork(parameters, bounds).log_shares(states, words, slopes)
+    assert found == pytest.approx([log_share(s, w) for s, w in zip(states, words)], abs=1e-4)
+    nudge = np.array([0.01, 0, 0])
+    steps = [(log_share(s - nudge, w) - log_share(s + nudge, w)) / 0.02 for s, w in zip(states, words)]
+    assert back[:, 0] == pytest.approx(steps, abs=1e-2)
+    assert slopes["class_share"].sum() == pytest.approx(0, abs=1e-4)
