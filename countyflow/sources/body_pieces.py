@@ -6,15 +6,20 @@ edit changes the pieces around it and no others, and each URL keeps a piece once
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..streaming.sinks import folder_exists
 from .payloads import accepted, one_copy
 
 WINDOW = 32
 DIVISOR = 251
+STEP_BYTES = 1 << 22
 
 
 def cut_body(body: bytes, window: int = WINDOW, divisor: int = DIVISOR) -> list[bytes]:
@@ -29,14 +34,18 @@ def cut_body(body: bytes, window: int = WINDOW, divisor: int = DIVISOR) -> list[
     return [body[a:b] for a, b in zip(starts, [*ends, len(body)]) if a < b]
 
 
-def _pieces(body: Column) -> Column:
-    cut = F.pandas_udf(lambda bodies: bodies.map(lambda b: cut_body(bytes(b))), "array<binary>")
-    return cut(body)
-
-
-def _joined(pieces: Column) -> Column:
-    join = F.pandas_udf(lambda lists: lists.map(lambda parts: b"".join(map(bytes, parts))), "binary")
-    return join(pieces)
+def cut_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column, the bodies, is replaced by lists of their pieces. A few megabytes
+    are cut and handed on at a time, so memory doesn't follow the size of a batch."""
+    for batch in batches:
+        lists, size = [], 0
+        for row, body in enumerate(batch.columns[-1], 1):
+            lists.append(cut_body(body.as_py()))
+            size += sum(map(len, lists[-1]))
+            if size >= STEP_BYTES or row == len(batch):
+                others = [column.slice(row - len(lists), len(lists)) for column in batch.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*others, pa.array(lists, pa.list_(pa.binary()))], [*batch.schema.names[:-1], "pieces"])
+                lists, size = [], 0
 
 
 def _stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -56,18 +65,14 @@ def store_bodies(fetch_log: DataFrame, root: str) -> None:
     new = accepted(fetch_log).select("fetch_id", "url", "body")
     if known is not None:
         new = new.join(known.select("fetch_id"), "fetch_id", "left_anti")
-    cut = one_copy(new).withColumn("pieces", _pieces(F.col("body")))
+    measured = one_copy(new).select("fetch_id", "url", F.octet_length("body").cast("long").alias("bytes"), F.sha2("body", 256).alias("digest"), "body")
+    cut = measured.mapInArrow(cut_bodies, T.StructType([*measured.schema.fields[:-1], T.StructField("pieces", T.ArrayType(T.BinaryType()))]))
     pieces = cut.select("url", F.explode("pieces").alias("piece")).select("url", F.sha2("piece", 256).alias("digest"), "piece")
     if kept is not None:
         pieces = pieces.join(kept.select("url", "digest"), ["url", "digest"], "left_anti")
     pieces.dropDuplicates(["url", "digest"]).write.mode("append").parquet(f"{root}/pieces")
-    cut.select(
-        "fetch_id",
-        "url",
-        F.octet_length("body").cast("long").alias("bytes"),
-        F.sha2("body", 256).alias("digest"),
-        F.transform("pieces", lambda p: F.sha2(p, 256)).alias("pieces"),
-    ).write.mode("append").parquet(f"{root}/bodies")
+    digests = F.transform("pieces", lambda p: F.sha2(p, 256))
+    cut.withColumn("pieces", digests).write.mode("append").parquet(f"{root}/bodies")
 
 
 def rebuilt_bodies(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +80,7 @@ def rebuilt_bodies(spark: SparkSession, root: str) -> DataFrame:
     bodies = spark.read.parquet(f"{root}/bodies")
     places = bodies.select("fetch_id", "url", F.posexplode("pieces").alias("place", "digest"))
     found = places.join(spark.read.parquet(f"{root}/pieces"), ["url", "digest"])
-    ordered = found.groupBy("fetch_id").agg(F.sort_array(F.collect_list(F.struct("place", "piece"))).alias("parts"))
-    whole = ordered.select("fetch_id", _joined(F.col("parts.piece")).alias("body"))
+    whole = found.groupBy("fetch_id").agg(F.expr("listagg(piece) WITHIN GROUP (ORDER BY place)").alias("body"))
     return bodies.select("fetch_id", "url").join(whole, "fetch_id", "left").withColumn("body", F.coalesce("body", F.lit(b"")))
 
 

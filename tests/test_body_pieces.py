@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+
 from countyflow.plans.landing import payload_chunk_savings
-from countyflow.sources.body_pieces import cut_body, rebuilt_bodies, space_saved, store_bodies
+from countyflow.sources.body_pieces import STEP_BYTES, cut_bodies, cut_body, rebuilt_bodies, space_saved, store_bodies
 from countyflow.sources.payloads import accepted
 
 
@@ -29,6 +31,16 @@ def test_an_edit_changes_few_pieces():
     assert len(set(cut_body(edited)) - set(cut_body(body))) <= 3
 
 
+def test_large_batches_are_handed_on_in_steps():
+    rng = random.Random(3)
+    bodies = [rng.randbytes(n) for n in (0, 3_000_000, 2_000_000, 10, 1_500_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(bodies)], ["fetch_id", "body"])
+    cut = list(cut_bodies(iter([batch, batch.slice(0, 0)])))
+    assert [b["fetch_id"].to_pylist() for b in cut] == [[0, 1, 2], [3, 4]]
+    assert all(b.nbytes < 2 * STEP_BYTES for b in cut)
+    assert [pieces for b in cut for pieces in b["pieces"].to_pylist()] == [cut_body(body) for body in bodies]
+
+
 def test_space_saved(spark, data_dir, tmp_path):
     log = spark.read.parquet(f"{data_dir}/fetch_log.parquet")
     bodies = {r.fetch_id: (r.url, bytes(r.body)) for r in accepted(log).collect()}
