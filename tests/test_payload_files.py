@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+from countyflow.sources import payload_files
 from countyflow.sources.payload_files import land_payload_files, read_payload_files
 
 
@@ -33,3 +34,18 @@ def test_downloads_wait_for_their_other_half(spark, tmp_path):
         first = rows.where("fetch_id = 1").first()
         assert (first.source, first.url, first.status, first.content_type) == (None, 'a "ü"\n', 200, "text/html")
         assert first.fetched_at == dt.datetime(2031, 1, 1, 1, 2, 3, 1)
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatch):
+    """Downloads made up for the test, without bodies."""
+    folder, runs, wait = tmp_path / "in", [], payload_files.await_caught_up
+    folder.mkdir()
+    for i in range(200):
+        (folder / f"{i}.json").write_text(json.dumps({"fetch_id": i}))
+    monkeypatch.setattr(payload_files, "await_caught_up", lambda query: (runs.append(str(query.runId)), wait(query)))
+    usual = spark.conf.get(payload_files.LOOK_UPS)
+    assert land_payload_files(spark, str(folder), str(tmp_path / "out")).count() == 200
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(runs[0]) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= payload_files.LOOK_UP_TASKS
+    assert spark.conf.get(payload_files.LOOK_UPS) == usual
