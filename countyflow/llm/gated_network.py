@@ -11,17 +11,18 @@ import numpy as np
 
 WINDOW = 16
 LANES = 1024
+BLOCK = 256
+SCORED = 1 << 16
+SUREST = 60
+LOG2_E = np.float32(np.log2(np.e))
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def softmax(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scores, their exponentials and each row's sum of these; 60 is as sure as a score gets."""
-    np.minimum(scores, 60, out=scores)
-    shares = np.exp(scores)
-    return scores, shares, shares @ np.ones((scores.shape[1], 1), scores.dtype)
+def sigmoid(x: np.ndarray) -> None:
+    """Computed in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
 
 
 def word_classes(counts: np.ndarray, classes: int) -> np.ndarray:
@@ -48,48 +49,72 @@ def start_parameters(counts: np.ndarray, bounds: np.ndarray, units: int, seed: i
 class GatedNetwork:
     def __init__(self, parameters: dict[str, np.ndarray], bounds: np.ndarray):
         self.p, self.bounds = parameters, bounds
-        self.class_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        self.class_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)).astype(np.uint16)
         self.units = parameters["turn"].shape[0]
 
-    def step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        u, turn = self.units, self.p["turn"]
-        gates = sigmoid(read[:, : 2 * u] + state @ turn[:, : 2 * u])
-        keep, reset = gates[:, :u], gates[:, u:]
-        fresh = np.tanh(read[:, 2 * u :] + (reset * state) @ turn[:, 2 * u :])
-        return keep * state + (1 - keep) * fresh, keep, reset, fresh
+    def step(self, last: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state of each text after its word ``last``, with the gates that led to it.
+        States and gates have a row for each unit and a column for each text."""
+        u, turn = self.units, self.p["turn"].T
+        read = np.ascontiguousarray(self.p["read"].take(last, axis=0).T)
+        gates = turn[: 2 * u] @ state
+        gates += read[: 2 * u]
+        sigmoid(gates)
+        keep, reset = gates[:u], gates[u:]
+        fresh = turn[2 * u :] @ (reset * state)
+        fresh += read[2 * u :]
+        np.tanh(fresh, out=fresh)
+        return fresh + keep * (state - fresh), keep, reset, fresh
 
     def log_shares(self, states: np.ndarray, words: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each word after each state; with ``slopes``, also adds up
         the gradients of the output layer and returns those of the states."""
-        p, of = self.p, self.class_of[words]
+        p, u, of = self.p, self.units, self.class_of[words]
         # rows of one class lie together, so that each softmax works on a small stretch of memory
-        order = np.argsort(of.astype(np.uint16), kind="stable")
-        cuts = np.searchsorted(of[order], np.arange(len(self.bounds)))
-        states, words, found = states.take(order, axis=0), words[order], np.zeros(len(words), np.float32)
+        order = np.argsort(of, kind="stable")
+        of, words, found = of[order].astype(np.int64), words[order], np.zeros(len(words), np.float32)
+        cuts = np.searchsorted(of, np.arange(len(self.bounds)))
+        # a unit that is always 1 brings in the shares
+        on = np.ones((len(words), u + 1), np.float32)
+        on[:, :u] = states.take(order, axis=0)
+        # scores are logarithms to base 2, whose powers numpy finds sooner than those of e
+        layers = {kind: np.concatenate([p[kind].T, p[kind + "_share"][None]]) * LOG2_E for kind in ("class", "word")}
+        most = np.abs(on).max(axis=0, initial=0)[:u]
+        steep = {kind: (most @ np.abs(layer[:u]) + layer[u]).max() > SUREST * LOG2_E for kind, layer in layers.items()}
         if slopes is not None:
-            slopes |= {name: np.zeros_like(p[name]) for name in ("class", "class_share", "word", "word_share")}
-            back = np.zeros_like(states)
-
-        def add(own: slice, kind: str, among: slice, place: int | np.ndarray) -> None:
-            here = np.arange(own.stop - own.start)
-            scores, shares, total = softmax(states[own] @ p[kind][among].T + p[kind + "_share"][among])
-            found[own] += scores[here, place] - np.log(total[:, 0])
-            if slopes is not None:
-                shares /= total
-                shares[here, place] -= 1
-                slopes[kind][among] += shares.T @ states[own]
-                slopes[kind + "_share"][among] += shares.sum(axis=0)
-                back[own] += shares @ p[kind][among]
-
-        for k, (low, high) in enumerate(zip(self.bounds[:-1], self.bounds[1:], strict=True)):
-            own = slice(cuts[k], cuts[k + 1])
-            if own.start < own.stop:
-                add(own, "class", slice(None), k)
-                if high - low > 1:
-                    add(own, "word", slice(low, high), words[own] - low)
+            sums, back = {kind: np.zeros_like(layer) for kind, layer in layers.items()}, np.zeros((len(words), u), np.float32)
+
+        def add(start: int, stop: int, kind: str, among: slice, places: np.ndarray) -> None:
+            layer, width = layers[kind][:, among], among.stop - among.start
+            ones, weights = np.ones((width, 1), np.float32), p[kind][among]
+            for first in range(start, stop, BLOCK):
+                own = slice(first, min(first + BLOCK, stop))
+                shares, here = on[own] @ layer, np.arange(own.stop - own.start) * width + places[own]
+                flat = shares.reshape(-1)
+                if steep[kind]:
+                    np.minimum(shares, SUREST * LOG2_E, out=shares)
+                found[own] += flat[here]
+                np.exp2(shares, out=shares)
+                total = shares @ ones
+                found[own] -= np.log2(total[:, 0])
+                if slopes is not None:
+                    # the gradient of each score is its share of the total, less 1 for the word that came
+                    flat[here] -= total[:, 0]
+                    sums[kind][:, among] += (on[own] / total).T @ shares
+                    back[own] += (shares @ weights) / total
+
+        add(0, len(words), "class", slice(0, len(self.bounds) - 1), of)
+        places = words - self.bounds[of]
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.bounds) > 1)):
+            add(cuts[k], cuts[k + 1], "word", slice(self.bounds[k], self.bounds[k + 1]), places)
+        found /= LOG2_E
         placed = np.empty_like(order)
         placed[order] = np.arange(len(order))
-        return found[placed], None if slopes is None else back.take(placed, axis=0)
+        if slopes is None:
+            return found[placed], None
+        for kind, slope in sums.items():
+            slopes |= {kind: np.ascontiguousarray(slope[:u].T), kind + "_share": slope[u]}
+        return found[placed], back.take(placed, axis=0)
 
     def learn(self, stream: np.ndarray, rate: float) -> None:
         """One pass over texts laid end to end, each ended by word 0, by truncated
@@ -98,61 +123,67 @@ class GatedNetwork:
         length = -(-len(stream) // lanes)
         words = np.full(lanes * length, -1)
         words[: len(stream)] = stream
-        words = words.reshape(lanes, length).T
+        words = np.ascontiguousarray(words.reshape(lanes, length).T)
         before = np.concatenate([np.zeros((1, lanes), np.int64), np.maximum(words[:-1], 0)])
-        state, seen, u = np.zeros((lanes, self.units), np.float32), {k: np.full_like(v, 1.0) for k, v in self.p.items()}, self.units
+        state, seen, u = np.zeros((self.units, lanes), np.float32), {k: np.full_like(v, 1.0) for k, v in self.p.items()}, self.units
         for at in range(0, length, WINDOW):
             now, last = words[at : at + WINDOW], before[at : at + WINDOW]
-            kept, states = [], []
+            there = np.flatnonzero(now >= 0)
+            if not len(there):
+                break
+            going, kept, states = (last != 0).astype(np.float32), [], np.empty((len(now), lanes, u), np.float32)
             for t in range(len(now)):
-                old = state * (last[t] != 0)[:, None]
-                state, keep, reset, fresh = self.step(self.p["read"].take(last[t], axis=0), old)
+                old = state * going[t]
+                state, keep, reset, fresh = self.step(last[t], old)
                 kept.append((old, keep, reset, fresh))
-                states.append(state)
-            there = (now >= 0).reshape(-1)
+                states[t] = state.T
             slopes: dict[str, np.ndarray] = {}
             back = np.zeros((now.size, u), np.float32)
-            if not there.any():
-                break
-            back[there] = self.log_shares(np.concatenate(states)[there], now.reshape(-1)[there], slopes)[1]
-            back, read = back.reshape(len(now), lanes, u), np.empty((3 * u, len(now), lanes), np.float32)
-            turn, later, gates = np.zeros_like(self.p["turn"]), np.zeros((lanes, u), np.float32), np.empty((lanes, 2 * u), np.float32)
+            back[there] = self.log_shares(states.reshape(-1, u).take(there, axis=0), now.take(there), slopes)[1]
+            back = np.ascontiguousarray(back.reshape(len(now), lanes, u).transpose(0, 2, 1))
+            turn, later, read = self.p["turn"], np.zeros((u, lanes), np.float32), np.empty((3 * u, len(now), lanes), np.float32)
             for t in range(len(now) - 1, -1, -1):
                 old, keep, reset, fresh = kept[t]
                 d = back[t] + later
                 d_fresh = d * (1 - keep) * (1 - fresh * fresh)
-                d_inner = d_fresh @ self.p["turn"][:, 2 * u :].T
-                gates[:, :u] = d * (old - fresh) * keep * (1 - keep)
-                gates[:, u:] = d_inner * old * reset * (1 - reset)
-                read[: 2 * u, t], read[2 * u :, t] = gates.T, d_fresh.T
-                turn[:, : 2 * u] += old.T @ gates
-                turn[:, 2 * u :] += (reset * old).T @ d_fresh
-                later = (d * keep + d_inner * reset + gates @ self.p["turn"][:, : 2 * u].T) * (last[t] != 0)[:, None]
-            slopes["turn"] = turn
-            at_word = last.reshape(-1)
-            slopes["read"] = np.stack([np.bincount(at_word, row.reshape(-1), len(self.p["read"])) for row in read], axis=1).astype(np.float32)
+                d_inner = turn[:, 2 * u :] @ d_fresh
+                read[:u, t] = d * (old - fresh) * keep * (1 - keep)
+                read[u : 2 * u, t] = d_inner * old * reset * (1 - reset)
+                read[2 * u :, t] = d_fresh
+                later = (d * keep + d_inner * reset + turn[:, : 2 * u] @ read[: 2 * u, t]) * going[t]
+            read = read.reshape(3 * u, -1)
+            olds, resets = (np.stack(x, axis=1).reshape(u, -1) for x in zip(*[(old, reset * old) for old, _, reset, _ in kept], strict=True))
+            slopes["turn"] = np.concatenate([olds @ read[: 2 * u].T, resets @ read[2 * u :].T], axis=1)
+            # of the words read, only those of this window have gradients
+            own, place = np.unique(last.reshape(-1), return_inverse=True)
+            slopes["read"] = np.stack([np.bincount(place, row, len(own)) for row in read], axis=1).astype(np.float32)
             for name, slope in slopes.items():
+                part = name == "read"
+                values, squares = (self.p[name][own], seen[name][own]) if part else (self.p[name], seen[name])
                 slope /= len(now)
-                seen[name] += slope * slope
-                self.p[name] -= rate * slope / np.sqrt(seen[name])
+                squares += slope * slope
+                slope *= rate
+                slope /= np.sqrt(squares)
+                values -= slope
+                if part:
+                    self.p[name][own], seen[name][own] = values, squares
 
     def score(self, texts: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Natural log-probability of each whole text: words texts[at[i]:at[i + 1]], word 0 last."""
         lengths = np.diff(at)
         order = np.argsort(-lengths, kind="stable")
         out, start, lengths = np.zeros(len(order)), at[:-1][order], lengths[order]
-        state, last = np.zeros((len(order), self.units), np.float32), np.zeros(len(order), np.int64)
+        state, last = np.zeros((self.units, len(order)), np.float32), np.zeros(len(order), np.int64)
         states, words, rows, waiting = [], [], [], 0
         for t in range(int(lengths[0]) if len(lengths) else 0):
             open_ = int(np.searchsorted(-lengths, -t))  # texts longer than t come first
-            state, last = state[:open_], last[:open_]
-            state = self.step(self.p["read"].take(last, axis=0), state)[0]
+            state = self.step(last[:open_], state[:, :open_])[0]
             last = texts[start[:open_] + t]
-            states.append(state)
+            states.append(state.T)
             words.append(last)
             rows.append(order[:open_])
             waiting += open_
-            if waiting >= WINDOW * LANES or t + 1 == lengths[0]:
+            if waiting >= SCORED or t + 1 == lengths[0]:
                 found, _ = self.log_shares(np.concatenate(states), np.concatenate(words))
                 out += np.bincount(np.concatenate(rows), found, len(out))
                 states, words, rows, waiting = [], [], [], 0

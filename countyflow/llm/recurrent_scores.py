@@ -39,7 +39,9 @@ class Vocabulary:
         group = self.own + 1 + ((words >> np.uint64(32)) & np.uint64(self.groups - 1)).astype(np.int64)
         if not len(self.codes):
             return group, np.zeros(len(words))
-        at = np.minimum(np.searchsorted(self.codes, words), len(self.codes) - 1)
+        # sorted words are found sooner, as their neighbours' places are still in the cache
+        order, at = np.argsort(words), np.empty(len(words), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.codes, words[order]), len(self.codes) - 1)
         known = self.codes[at] == words
         return np.where(known & (self.ranks[at] <= self.own), self.ranks[at], group), np.where(known, self.counts[at], 0)
 

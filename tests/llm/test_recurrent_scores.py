@@ -1,5 +1,7 @@
 """The recurrent language model on small made-up corpora."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -57,3 +59,33 @@ def test_word_shares_are_those_of_the_class_and_within_it():
     steps = [(log_share(s - nudge, w) - log_share(s + nudge, w)) / 0.02 for s, w in zip(states, words)]
     assert back[:, 0] == pytest.approx(steps, abs=1e-2)
     assert slopes["class_share"].sum() == pytest.approx(0, abs=1e-4)
+
+
+def test_softmaxes_over_many_states_take_little_memory():
+    """However many texts meet words of one class, only a block of their scores exists at a time."""
+    rng = np.random.default_rng(3)
+    parameters = start_parameters(np.arange(401.0, 0, -1), np.array([0, 1, 401]), 3, 1)
+    parameters["word"] = rng.normal(size=(401, 3)).astype(np.float32)
+    states, words = rng.uniform(-1, 1, (40_000, 3)).astype(np.float32), rng.integers(1, 401, 40_000)
+    network = GatedNetwork(parameters, np.array([0, 1, 401]))
+    tracemalloc.start()
+    found, _ = network.log_shares(states, words, {})
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40_000 * 401 * 4 / 4
+    some = np.arange(0, 40_000, 97)
+    scores = states[some].astype(float) @ parameters["word"][1:].T + parameters["word_share"][1:]
+    shares = scores[np.arange(len(some)), words[some] - 1] - np.log(np.exp(scores).sum(axis=1))
+    of_class = parameters["class_share"][1] - np.log(np.exp(parameters["class_share"].astype(float)).sum())
+    assert found[some] == pytest.approx(shares + of_class, abs=1e-4)
+
+
+def test_very_steep_scores_stay_finite():
+    """A score counts as 60 at most, so that its exponential is still a number."""
+    parameters = start_parameters(np.ones(4), np.array([0, 1, 4]), 1, 1)
+    parameters["word"] = np.array([[0], [500], [0], [0]], np.float32)
+    slopes = {}
+    found, back = GatedNetwork(parameters, np.array([0, 1, 4])).log_shares(np.ones((2, 1), np.float32), np.array([1, 2]), slopes)
+    other = parameters["word_share"][2] - 60
+    assert found == pytest.approx(parameters["class_share"][1] + np.array([0, other]), abs=1e-3)
+    assert np.isfinite(back).all() and all(np.isfinite(x).all() for x in slopes.values())
